@@ -165,9 +165,86 @@ def idle_alerts(spark: SparkSession, tables_dir: str, seconds: int = EVENTS_IDLE
     """Replay of the events in ``event_id`` order: updates whose running last activity is idle."""
     values = _activity(events(spark, tables_dir)).withColumn(
         "slice", F.floor(F.col("event_id") / F.lit(slice_width)).cast("bigint"))
-    running = running_by_key(values, "user_key", "slice", ["event_id"], "activity",
+    # Rows that share an event id are taken in order of their activity time,
+    # so the replay is deterministic.
+    running = running_by_key(values, "user_key", "slice", ["event_id", "activity"], "activity",
                              "running", how="max")
     last = F.greatest(F.col("running"), F.lit(0).cast("bigint"))
     return running.select(F.col("event_id").alias("seq"), "user_key", last.alias("last_activity")) \
         .where(is_idle(F.col("last_activity"), seconds, as_of)) \
         .withColumn("alert_value", alert_message(F.col("user_key"), F.col("last_activity")))
+
+
+# Reference SQL (DuckDB) for the events jobs, over views named after the
+# tables.  Used by the tests as an independent statement of each result.
+
+_LOG_TEXT_SQL = """'{"user":' || coalesce(CAST(user_id AS VARCHAR), 'null')
+    || ',"timestamp":' || coalesce(CAST(CAST(floor(epoch_us(ts) / 1000000) AS BIGINT) AS VARCHAR), 'null')
+    || ',"event_type":' || coalesce(to_json(event_type)::VARCHAR, 'null')
+    || ',"amount":' || coalesce(CAST(value AS VARCHAR), 'null')
+    || ',"props":' || coalesce(CASE WHEN json_valid(props) THEN json(props)::VARCHAR
+                                    ELSE to_json(props)::VARCHAR END, 'null') || '}'"""
+
+EVENTS_AS_LOGS_SQL = f"SELECT event_id AS seq, {_LOG_TEXT_SQL} AS msg_value FROM events"
+
+PURCHASE_LOGS_SQL = (f"SELECT event_id AS seq, {_LOG_TEXT_SQL} AS msg_value FROM events "
+                     "WHERE event_type = 'purchase'")
+
+AMOUNT_ABOVE_100_LOGS_SQL = (f"SELECT event_id AS seq, {_LOG_TEXT_SQL} AS msg_value FROM events "
+                             "WHERE value > 100 AND NOT isnan(value) AND isfinite(value)")
+
+PROPS_K_AT_LEAST_50_SQL = """
+SELECT event_id, props FROM events
+WHERE json_valid(props) AND json_type(props) = 'OBJECT'
+  AND try_cast(trim(json_extract_string(props, '$.k')) AS DOUBLE) >= 50
+  AND isfinite(try_cast(trim(json_extract_string(props, '$.k')) AS DOUBLE))
+"""
+
+LATEST_SIGNUP_PROFILE_SQL = """
+SELECT coalesce(CAST(user_id AS VARCHAR), 'null') AS user_key,
+       arg_max(coalesce(CASE WHEN json_valid(props) AND json_type(props) = 'OBJECT'
+                             THEN json_extract_string(props, '$.k') END, 'null'), event_id) AS k,
+       max(event_id) AS event_id
+FROM events WHERE event_type = 'signup' GROUP BY 1
+"""
+
+SIGNUP_K_AS_OF_SQL = """
+WITH signups AS (
+  SELECT coalesce(CAST(user_id AS VARCHAR), 'null') AS user_key, event_id,
+         coalesce(CASE WHEN json_valid(props) AND json_type(props) = 'OBJECT'
+                       THEN json_extract_string(props, '$.k') END, 'null') AS k_text
+  FROM events WHERE event_type = 'signup'),
+logs AS (
+  SELECT event_id AS seq, coalesce(CAST(user_id AS VARCHAR), 'null') AS user_key
+  FROM events WHERE event_type IS DISTINCT FROM 'signup')
+SELECT l.seq, l.user_key, s.k_text
+FROM logs l ASOF LEFT JOIN signups s ON l.user_key = s.user_key AND l.seq > s.event_id
+"""
+
+CUSTOMER_SEGMENTS_SQL = """
+SELECT e.event_id AS seq, coalesce(CAST(e.user_id AS VARCHAR), 'null') AS user_key,
+       c.c_mktsegment AS segment
+FROM events e LEFT JOIN (SELECT * FROM customer WHERE c_custkey % 5 <> 0) c
+  ON CAST(c.c_custkey AS VARCHAR) = coalesce(CAST(e.user_id AS VARCHAR), 'null')
+"""
+
+IDLE_USERS_SQL = """
+SELECT coalesce(CAST(user_id AS VARCHAR), 'null') AS user_key,
+       greatest(0, coalesce(max(CAST(floor(epoch_us(ts) / 1000000) AS BIGINT)), 0)) AS last_activity
+FROM events GROUP BY 1
+HAVING 1706659200 - greatest(0, coalesce(max(CAST(floor(epoch_us(ts) / 1000000) AS BIGINT)), 0)) > 21600
+"""
+
+IDLE_ALERTS_SQL = """
+WITH running AS (
+  SELECT event_id AS seq, coalesce(CAST(user_id AS VARCHAR), 'null') AS user_key,
+         greatest(0, coalesce(max(CAST(floor(epoch_us(ts) / 1000000) AS BIGINT)) OVER (
+           PARTITION BY coalesce(CAST(user_id AS VARCHAR), 'null')
+           ORDER BY event_id, CAST(floor(epoch_us(ts) / 1000000) AS BIGINT) NULLS FIRST
+           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0)) AS last_activity
+  FROM events)
+SELECT seq, user_key, last_activity,
+       '{"user":' || to_json(user_key)::VARCHAR || ',"timestamp":' || CAST(last_activity AS VARCHAR) || '}'
+         AS alert_value
+FROM running WHERE 1706659200 - last_activity > 21600
+"""

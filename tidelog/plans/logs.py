@@ -248,3 +248,42 @@ def columns_to_add(spark: SparkSession, tables_dir: str,
     rows = keep_rows(rows, F.col("reason").isNull())
     incoming = tables.incoming_names(rows, "fields", seen="broker_ts")
     return tables.plan_new_columns(incoming, existing_columns(spark, tables_dir, table))
+
+
+# Reference SQL (DuckDB) for the consumer-position jobs, over views named
+# after the tables.  Used by the tests as an independent statement of each result.
+
+_POSITIONS_SQL = """
+WITH commits AS (SELECT DISTINCT * FROM committed_offsets),
+pos AS (
+  SELECT group_id, topic_name, partition_id,
+         arg_max(committed_offset, (commit_ts, committed_offset)) AS position,
+         max(commit_ts) AS last_commit_ts, count(*) AS commits
+  FROM commits GROUP BY ALL),
+ends AS (
+  SELECT 'main_logs' AS topic_name, partition_id, max(record_offset) + 1 AS log_end
+  FROM main_logs GROUP BY partition_id
+  UNION ALL
+  SELECT 'userInfo', partition_id, max(record_offset) + 1 FROM user_profiles GROUP BY partition_id)
+"""
+
+GROUP_POSITIONS_SQL = _POSITIONS_SQL + """
+SELECT p.group_id, p.topic_name, p.partition_id, p.position,
+       coalesce(e.log_end, 0) AS log_end, coalesce(e.log_end, 0) - p.position AS lag,
+       p.last_commit_ts, p.commits
+FROM pos p LEFT JOIN ends e USING (topic_name, partition_id)
+"""
+
+RESUME_POINTS_SQL = _POSITIONS_SQL + """,
+resume AS (
+  SELECT p.group_id, p.partition_id, least(p.position, coalesce(e.log_end, 0)) AS resume_offset,
+         coalesce(e.log_end, 0) AS log_end, p.position > coalesce(e.log_end, 0) AS reset_to_end
+  FROM pos p LEFT JOIN ends e USING (topic_name, partition_id)
+  WHERE p.topic_name = 'main_logs'),
+offsets AS (SELECT DISTINCT partition_id, record_offset FROM main_logs)
+SELECT r.group_id, r.partition_id, r.resume_offset, r.log_end, r.reset_to_end,
+       CASE WHEN r.reset_to_end THEN 0 ELSE
+         (SELECT count(*) FROM offsets o WHERE o.partition_id = r.partition_id
+                                           AND o.record_offset >= r.resume_offset) END AS pending
+FROM resume r
+"""
