@@ -56,7 +56,7 @@ def profile_value(kind: Column, fields: Column, field: str, version_ts: Column)
     )
 
 
-def _enriched_value(log_kind: Column, log_fields: Column, msg_value: Column,
+def enriched_body(log_kind: Column, log_fields: Column, msg_value: Column,
                     profile: Column, field: str) -> Column:
     """The log body with ``field`` set from ``profile`` (NULL means no profile).
 
@@ -89,7 +89,7 @@ def enrich_snapshot(logs: DataFrame, profiles: DataFrame, field: str,
     return joined.select(
         "partition_id", "record_offset", "user_key",
         F.col("profile").isNotNull().alias("matched"),
-        _enriched_value(F.col("body_kind"), F.col("fields"), F.col("msg_value"),
+        enriched_body(F.col("body_kind"), F.col("fields"), F.col("msg_value"),
                         F.col("profile"), field).alias("msg_value"),
     )
 
@@ -130,6 +130,6 @@ def enrich_asof(logs: DataFrame, profiles: DataFrame, field: str,
         "partition_id", "record_offset", "user_key",
         F.col("as_of.profile_ts").alias("profile_ts"),
         "msg_key",
-        _enriched_value(F.col("body_kind"), F.col("fields"), F.col("msg_value"),
+        enriched_body(F.col("body_kind"), F.col("fields"), F.col("msg_value"),
                         F.col("as_of"), field).alias("msg_value"),
     )

@@ -19,6 +19,7 @@ from tidelog.operators import activity, envelopes, fields, filters, keys, offset
 from tidelog.operators.quality import classify_records, quarantine_bad_records
 from tidelog.operators.requests import route_job_requests
 from tidelog.session import job_folder
+from tidelog.sources.live import start_positions
 from tidelog.sinks import tables
 from tidelog.sources.topics import (
     LOG_SCHEMA,
@@ -214,6 +215,13 @@ def resume_points(spark: SparkSession, tables_dir: str) -> DataFrame:
                                        logs(spark, tables_dir), LOG_TOPIC)
 
 
+def live_start_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ``startingOffsets`` option each consumer group resumes a live topic with."""
+    return start_positions(_table(spark, tables_dir, "committed_offsets"),
+                           {LOG_TOPIC: logs(spark, tables_dir),
+                            PROFILE_TOPIC: profile_records(spark, tables_dir)})
+
+
 def routed_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return route_job_requests(_table(spark, tables_dir, "job_requests"))
 

@@ -1,0 +1,333 @@
+"""Streaming forms of the log jobs (Structured Streaming).
+
+Each job reads a topic as a stream from its earliest record, transforms it
+with the same operators as the batch jobs and writes a derived stream.  The
+query's checkpoint records what was read and written, so a restarted job
+resumes after the last committed micro-batch without loss or repeats:
+
+* derived streams go to a Parquet file sink, which commits each
+  micro-batch exactly once;
+* per-user state (last activity, latest profile) lives in the state store
+  of ``applyInPandasWithState`` and survives restarts with the checkpoint;
+* continuously updated tables (update mode) and table exports are written
+  by ``foreachBatch`` into batch folders that a retried batch never
+  duplicates.
+
+Landed copies of a record share its ``broker_ts``; they are dropped with
+``dropDuplicatesWithinWatermark`` on ``(partition_id, record_offset)``, whose
+state is bounded by ``dedupe_delay`` of broker time.
+
+The ``*_catch_up`` functions run a job over everything available now
+(``trigger(availableNow=True)``) and return what it wrote, as a batch
+DataFrame.
+"""
+
+from __future__ import annotations
+
+from urllib.parse import quote
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tidelog.functions.json_fields import parse_body
+from tidelog.operators import fields, filters
+from tidelog.operators.activity import activity_values, alert_message, is_idle
+from tidelog.operators.keys import key_of
+from tidelog.operators.profiles import enriched_body, profile_value
+from tidelog.plans.exports import export_records, sink_envelopes
+from tidelog.session import job_folder
+from tidelog.sinks import tables
+from tidelog.sources.topics import LOG_TOPIC, topic_stream
+from tidelog.streaming import state
+
+DEFAULT_DEDUPE_DELAY = "1 hour"
+_OP_NAMES = {"=": "eq", ">": "gt", "<": "lt", ">=": "ge", "<=": "le"}
+
+
+# --- stream names ---------------------------------------------------------------
+
+def add_stream_name(field: str) -> str:
+    return f"add_stream_{quote(field, safe='')}"
+
+
+def delete_stream_name(field: str) -> str:
+    return f"delete_stream_{quote(field, safe='')}"
+
+
+def filter_stream_name(field: str, op: str, literal: str) -> str:
+    """Named after field, operator and literal, so different filters never share a stream."""
+    op_name = _OP_NAMES.get(op, quote(op, safe=""))
+    return f"filter_stream_{quote(field, safe='')}_{op_name}_{quote(literal, safe='')}"
+
+
+def breakaway_stream_name(seconds: int) -> str:
+    return f"breakaway_stream_{seconds}sec"
+
+
+# --- stream transformations ---------------------------------------------------------
+
+def once_per_offset(stream: DataFrame, identity: tuple[str, ...] = ("partition_id", "record_offset"),
+                    delay: str = DEFAULT_DEDUPE_DELAY) -> DataFrame:
+    """Drop landed copies of a record (they share ``broker_ts``) within ``delay`` of broker time."""
+    return stream.withWatermark("broker_ts", delay).dropDuplicatesWithinWatermark(list(identity))
+
+
+def drop_field_stream(records: DataFrame, field: str) -> DataFrame:
+    out = fields.drop_field(once_per_offset(records), field)
+    return out.select("partition_id", "record_offset", "broker_ts", "msg_key", "msg_value")
+
+
+def filter_field_stream(records: DataFrame, field: str, op: str, literal: str) -> DataFrame:
+    out = filters.filter_field(once_per_offset(records), field, op, literal)
+    return out.select("partition_id", "record_offset", "broker_ts", "msg_key", "msg_value")
+
+
+def activity_stream(records: DataFrame) -> DataFrame:
+    """Running last activity per user: one row per record, state kept across micro-batches.
+
+    Parsing and keying happen in Spark; the state function only carries the
+    running maximum from one micro-batch to the next.
+    """
+    values = activity_values(once_per_offset(records)).select(
+        "partition_id", "record_offset", "broker_ts", "user_key",
+        F.coalesce("activity", F.lit(int(state.NO_ACTIVITY)).cast("bigint")).alias("activity"))
+    return values.groupBy("user_key").applyInPandasWithState(
+        state.running_max_state, state.ACTIVITY_OUTPUT, state.ACTIVITY_STATE,
+        "append", "NoTimeout").withColumn(
+        "last_activity", F.greatest(F.col("last_activity"), F.lit(0).cast("bigint")))
+
+
+def breakaway_stream(records: DataFrame, seconds: int, as_of: int | None = None) -> DataFrame:
+    """Alerts for updates whose last activity is more than ``seconds`` before the clock.
+
+    ``as_of`` fixes the clock in epoch seconds; without it the clock is the
+    time of each micro-batch, as a live service sees it.
+    """
+    last = F.col("last_activity")
+    if as_of is not None:
+        idle = is_idle(last, seconds, as_of)
+    else:
+        idle = F.unix_seconds(F.current_timestamp()) - last > F.lit(seconds).cast("bigint")
+    return activity_stream(records).where(idle).withColumn(
+        "alert_value", alert_message(F.col("user_key"), F.col("last_activity")))
+
+
+def enrich_stream(logs: DataFrame, profiles: DataFrame, field: str) -> DataFrame:
+    """Logs with ``field`` set from the user's profile as it stood when the log arrived."""
+    versions = parse_body(profiles.where(F.col("msg_value").isNotNull()))
+    kind, flds = F.col("body_kind"), F.col("fields")
+    value = profile_value(kind, flds, field, F.col("broker_ts"))
+    versions = versions.select(
+        key_of(kind, flds).alias("user_key"), "broker_ts", F.lit(0).alias("side"),
+        "partition_id", "record_offset",
+        F.lit(None).cast("string").alias("msg_key"), F.lit(None).cast("string").alias("msg_value"),
+        value["is_object"].alias("p_is_object"), value["field"]["kind"].alias("p_kind"),
+        value["field"]["text"].alias("p_text"), value["field"]["json"].alias("p_json"),
+        value["profile_ts"].alias("p_ts"))
+    entries = parse_body(logs.where(F.col("msg_value").isNotNull())).select(
+        key_of(F.col("body_kind"), F.col("fields")).alias("user_key"), "broker_ts",
+        F.lit(1).alias("side"), "partition_id", "record_offset", "msg_key", "msg_value",
+        F.lit(None).cast("boolean").alias("p_is_object"), F.lit(None).cast("string").alias("p_kind"),
+        F.lit(None).cast("string").alias("p_text"), F.lit(None).cast("string").alias("p_json"),
+        F.lit(None).cast("timestamp").alias("p_ts"))
+    merged = once_per_offset(versions.unionByName(entries),
+                             identity=("side", "partition_id", "record_offset"))
+    as_of = merged.groupBy("user_key").applyInPandasWithState(
+        state.latest_version_state, state.ENRICH_OUTPUT, state.ENRICH_STATE, "append", "NoTimeout")
+    profile = F.when(F.col("has_profile"), F.struct(
+        F.col("p_is_object").alias("is_object"),
+        F.when(F.col("p_kind").isNotNull(), F.struct(
+            F.lit(field).alias("name"), F.col("p_kind").alias("kind"),
+            F.col("p_text").alias("text"), F.col("p_json").alias("json"))).alias("field"),
+        F.col("p_ts").alias("profile_ts")))
+    parsed = parse_body(as_of.withColumn("_tl_profile", profile))
+    return parsed.select(
+        "partition_id", "record_offset", "user_key", "msg_key",
+        enriched_body(F.col("body_kind"), F.col("fields"), F.col("msg_value"),
+                        F.col("_tl_profile"), field).alias("msg_value"),
+        F.col("p_ts").alias("profile_ts"))
+
+
+# --- sinks -------------------------------------------------------------------------
+
+def write_topic(stream: DataFrame, path: str, checkpoint: str, available_now: bool = True):
+    """Append a derived stream to a Parquet topic folder, exactly once per micro-batch."""
+    writer = stream.writeStream.format("parquet").option("path", path).option(
+        "checkpointLocation", checkpoint).outputMode("append")
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
+def write_kafka(stream: DataFrame, servers: str, topic: str, checkpoint: str, key: str):
+    """Append a derived stream to a Kafka topic (needs the Kafka connector on the classpath)."""
+    out = stream.select(F.col(key).alias("key"), F.col("msg_value").alias("value"))
+    return out.writeStream.format("kafka").option("kafka.bootstrap.servers", servers).option(
+        "topic", topic).option("checkpointLocation", checkpoint).start()
+
+
+def write_updates(stream: DataFrame, path: str, checkpoint: str, available_now: bool = True):
+    """Write the changed rows of an update-mode aggregate, one batch folder per micro-batch."""
+    spark = stream.sparkSession
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        if not tables.batch_committed(spark, path, batch_id):
+            batch.write.mode("append").parquet(f"{path}/{tables.BATCH_COLUMN}={batch_id}")
+
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint) \
+        .foreachBatch(each)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
+def read_latest_rows(spark: SparkSession, path: str, key: str) -> DataFrame:
+    """The current table behind an update changelog: each key's row from its latest batch."""
+    rows = spark.read.parquet(path)
+    data = [c for c in rows.columns if c not in (key, tables.BATCH_COLUMN)]
+    latest = F.max_by(F.struct(*data), F.col(tables.BATCH_COLUMN))
+    return rows.groupBy(key).agg(latest.alias("_tl_row")).select(key, "_tl_row.*")
+
+
+# --- jobs over landed topic folders ------------------------------------------------------
+
+def _logs(spark: SparkSession, tables_dir: str, max_files: int | None = None) -> DataFrame:
+    return topic_stream(spark, tables_dir, "main_logs.parquet", max_files_per_trigger=max_files)
+
+
+def _profiles(spark: SparkSession, tables_dir: str, max_files: int | None = None) -> DataFrame:
+    return topic_stream(spark, tables_dir, "user_profiles.parquet", max_files_per_trigger=max_files)
+
+
+def _run(query) -> None:
+    query.awaitTermination()
+    if query.exception():
+        raise query.exception()
+
+
+def drop_field_catch_up(spark: SparkSession, tables_dir: str, field: str = "price") -> DataFrame:
+    folder, name = job_folder(spark, "drop_field_job"), delete_stream_name(field)
+    _run(write_topic(drop_field_stream(_logs(spark, tables_dir), field), f"{folder}/{name}",
+                     f"{folder}/_checkpoints/{name}"))
+    return spark.read.parquet(f"{folder}/{name}").select(
+        "partition_id", "record_offset", "msg_key", "msg_value")
+
+
+def filter_field_catch_up(spark: SparkSession, tables_dir: str, field: str = "price",
+                          op: str = ">=", literal: str = "10") -> DataFrame:
+    folder, name = job_folder(spark, "filter_field_job"), filter_stream_name(field, op, literal)
+    _run(write_topic(filter_field_stream(_logs(spark, tables_dir), field, op, literal),
+                     f"{folder}/{name}", f"{folder}/_checkpoints/{name}"))
+    return spark.read.parquet(f"{folder}/{name}").select(
+        "partition_id", "record_offset", "msg_key", "msg_value")
+
+
+def enrich_field_catch_up(spark: SparkSession, tables_dir: str, field: str = "grade") -> DataFrame:
+    folder, name = job_folder(spark, "enrich_field_job"), add_stream_name(field)
+    stream = enrich_stream(_logs(spark, tables_dir), _profiles(spark, tables_dir), field)
+    _run(write_topic(stream, f"{folder}/{name}", f"{folder}/_checkpoints/{name}"))
+    return spark.read.parquet(f"{folder}/{name}").select(
+        "partition_id", "record_offset", "user_key", "msg_value")
+
+
+def breakaway_catch_up(spark: SparkSession, tables_dir: str, seconds: int = 21600,
+                       as_of: int = 1775001600) -> DataFrame:
+    folder, name = job_folder(spark, "breakaway_alert_job"), breakaway_stream_name(seconds)
+    stream = breakaway_stream(_logs(spark, tables_dir), seconds, as_of)
+    _run(write_topic(stream, f"{folder}/{name}", f"{folder}/_checkpoints/{name}"))
+    return spark.read.parquet(f"{folder}/{name}").select(
+        "partition_id", "record_offset", "user_key", "last_activity", "alert_value")
+
+
+def live_alerts_catch_up(spark: SparkSession, tables_dir: str, seconds: int = 21600) -> DataFrame:
+    """Alerts against the wall clock of each micro-batch, as the live service raises them."""
+    folder, name = job_folder(spark, "inactivity_alerts_live"), breakaway_stream_name(seconds)
+    stream = breakaway_stream(_logs(spark, tables_dir), seconds, as_of=None)
+    _run(write_topic(stream, f"{folder}/{name}", f"{folder}/_checkpoints/{name}"))
+    return spark.read.parquet(f"{folder}/{name}").select(
+        "partition_id", "record_offset", "user_key", "last_activity", "alert_value")
+
+
+def last_activity_updates(records: DataFrame) -> DataFrame:
+    """Update-mode aggregate: each micro-batch emits the users whose last activity changed.
+
+    No watermark and no state expiry: late records are accepted and never
+    lower a value, and copies of a record change nothing.
+    """
+    values = activity_values(records)
+    return values.groupBy("user_key").agg(
+        F.greatest(F.max("activity"), F.lit(0).cast("bigint")).alias("last_activity"))
+
+
+def latest_profile_updates(records: DataFrame) -> DataFrame:
+    """Update-mode aggregate: each micro-batch emits the users whose latest profile changed."""
+    parsed = parse_body(records.where(F.col("msg_value").isNotNull()))
+    keyed = parsed.withColumn("user_key", key_of(F.col("body_kind"), F.col("fields")))
+    order = F.struct("broker_ts", "partition_id", "record_offset")
+    latest = F.max_by(F.struct("msg_value", "broker_ts"), order)
+    return keyed.groupBy("user_key").agg(latest.alias("_tl_last")).select(
+        "user_key", F.col("_tl_last.msg_value").alias("msg_value"),
+        F.col("_tl_last.broker_ts").alias("broker_ts"))
+
+
+def last_activity_catch_up(spark: SparkSession, tables_dir: str) -> DataFrame:
+    folder = job_folder(spark, "last_activity_stream")
+    _run(write_updates(last_activity_updates(_logs(spark, tables_dir)), f"{folder}/updates",
+                       f"{folder}/_checkpoints/updates"))
+    return read_latest_rows(spark, f"{folder}/updates", "user_key")
+
+
+def latest_profiles_catch_up(spark: SparkSession, tables_dir: str) -> DataFrame:
+    folder = job_folder(spark, "latest_profiles_stream")
+    _run(write_updates(latest_profile_updates(_profiles(spark, tables_dir)), f"{folder}/updates",
+                       f"{folder}/_checkpoints/updates"))
+    return read_latest_rows(spark, f"{folder}/updates", "user_key")
+
+
+def export_stream(spark: SparkSession, records: DataFrame, table: str, rejects: str,
+                  checkpoint: str, available_now: bool = True):
+    """Export every micro-batch into a growing text table; rejects go to their own table."""
+    def each(batch: DataFrame, batch_id: int) -> None:
+        export_records(spark, batch, table, rejects, batch_id)
+
+    writer = once_per_offset(records).writeStream.option("checkpointLocation", checkpoint) \
+        .foreachBatch(each)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
+def export_topic_catch_up(spark: SparkSession, tables_dir: str, topic: str = LOG_TOPIC) -> DataFrame:
+    folder = job_folder(spark, f"{topic}_export")
+    stream = topic_stream(spark, tables_dir, f"{topic}.parquet")
+    _run(export_stream(spark, stream, f"{folder}/table", f"{folder}/rejects",
+                       f"{folder}/_checkpoints/export"))
+    return tables.read_text_table(spark, f"{folder}/table")
+
+
+def sink_envelopes_stream(spark: SparkSession, records: DataFrame, existing: DataFrame,
+                          table: str, rejects: str, checkpoint: str, available_now: bool = True):
+    """Unwrap envelopes of a processed topic into an existing table, batch by batch."""
+    def each(batch: DataFrame, batch_id: int) -> None:
+        sink_envelopes(spark, batch, existing, table, rejects, batch_id)
+
+    writer = once_per_offset(records).writeStream.option("checkpointLocation", checkpoint) \
+        .foreachBatch(each)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
+def sink_envelopes_catch_up(spark: SparkSession, tables_dir: str,
+                            target: str = "wrapped_records_sink") -> DataFrame:
+    """Unwrap the processed topic into ``target``, whose columns the catalog table lists."""
+    folder = job_folder(spark, target)
+    existing = spark.read.parquet(f"{tables_dir.rstrip('/')}/sink_columns.parquet").where(
+        F.col("table_name") == target).select("column_name").distinct()
+    stream = topic_stream(spark, tables_dir, "wrapped_records.parquet")
+    _run(sink_envelopes_stream(spark, stream, existing, f"{folder}/table", f"{folder}/rejects",
+                               f"{folder}/_checkpoints/sink"))
+    return tables.read_text_table(spark, f"{folder}/table")
+
+
+def landing_stream(records: DataFrame) -> DataFrame:
+    """The landed topic once per offset, unchanged, with the kind of each body."""
+    from tidelog.sources.topics import RECORD_COLUMNS, body_kind
+    return once_per_offset(records.select(*RECORD_COLUMNS)).withColumn(
+        "body_kind", body_kind(F.col("msg_value")))

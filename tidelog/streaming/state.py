@@ -1,0 +1,100 @@
+"""Per-user state carried across micro-batches, for the two stateful log streams.
+
+Spark does the parsing, keying and rendering; the functions here only carry
+one small value per user from one micro-batch to the next:
+
+* ``running_max_state``: the user's last activity time (a running maximum);
+* ``latest_version_state``: what the user's latest profile says about one field.
+
+Each is called by ``applyInPandasWithState`` with one user's rows of one
+micro-batch.  The rows are sorted into arrival order and handled with
+vectorised pandas operations (a cumulative maximum, a forward fill).
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+
+# Ship these functions to the Python workers by value, so executors need
+# only pandas and numpy, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+ORDER = ["broker_ts", "partition_id", "record_offset"]
+
+# Records without a timestamp carry this value, so activity stays an exact int64.
+NO_ACTIVITY = np.iinfo(np.int64).min
+
+ACTIVITY_OUTPUT = ("partition_id int, record_offset long, broker_ts timestamp, "
+                   "user_key string, last_activity long")
+ACTIVITY_STATE = "last_activity long"
+
+
+def running_max_state(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Raise the user's last activity with each record; emit its value after every record."""
+    rows = pd.concat(list(batches), ignore_index=True)
+    rows = rows.drop_duplicates(["partition_id", "record_offset"]).sort_values(ORDER, kind="stable")
+    start = np.int64(state.get[0] if state.exists else 0)
+    values = rows["activity"].to_numpy(dtype="int64")
+    running = np.maximum.accumulate(np.concatenate([[start], values]))[1:]
+    if len(running):
+        state.update((int(running[-1]),))
+    yield pd.DataFrame({
+        "partition_id": rows["partition_id"].to_numpy(),
+        "record_offset": rows["record_offset"].to_numpy(),
+        "broker_ts": rows["broker_ts"].to_numpy(),
+        "user_key": key[0],
+        "last_activity": running,
+    })
+
+
+PROFILE_COLUMNS = ["p_is_object", "p_kind", "p_text", "p_json", "p_ts"]
+ENRICH_OUTPUT = ("partition_id int, record_offset long, user_key string, msg_key string, "
+                 "msg_value string, has_profile boolean, p_is_object boolean, p_kind string, "
+                 "p_text string, p_json string, p_ts timestamp")
+ENRICH_STATE = ("has_profile boolean, p_is_object boolean, p_kind string, p_text string, "
+                "p_json string, p_ts timestamp")
+
+
+def latest_version_state(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Give every log the user's latest earlier profile version; remember the latest one.
+
+    Rows are profiles (``side`` 0) and logs (``side`` 1).  In arrival order a
+    profile replaces the user's previous one whole; a log takes the one in
+    force.  The profile in force at the start of the batch comes from state.
+    """
+    rows = pd.concat(list(batches), ignore_index=True)
+    rows = rows.drop_duplicates(["side", "partition_id", "record_offset"])
+    rows = rows.sort_values(["broker_ts", "side", "partition_id", "record_offset"], kind="stable")
+    rows = rows.reset_index(drop=True)
+    is_profile = rows["side"] == 0
+    marker = pd.Series(np.where(is_profile, np.arange(len(rows)), np.nan))
+    current = marker.ffill()
+    prior = state.get if state.exists else None
+
+    cols = {}
+    for c in PROFILE_COLUMNS:
+        vals = rows[c].where(is_profile)
+        picked = vals.reindex(current.fillna(-1).astype(int)).reset_index(drop=True)
+        picked[current.isna()] = None if prior is None or not prior[0] else prior[
+            1 + PROFILE_COLUMNS.index(c)]
+        cols[c] = picked
+    has = current.notna() | (prior is not None and bool(prior[0]))
+
+    if is_profile.any():
+        last = rows[is_profile].iloc[-1]
+        state.update((True, bool(last["p_is_object"]), last["p_kind"], last["p_text"],
+                      last["p_json"], last["p_ts"]))
+    logs = ~is_profile
+    out = pd.DataFrame({
+        "partition_id": rows["partition_id"], "record_offset": rows["record_offset"],
+        "user_key": key[0], "msg_key": rows["msg_key"], "msg_value": rows["msg_value"],
+        "has_profile": has,
+    })
+    for c in PROFILE_COLUMNS:
+        out[c] = cols[c]
+    yield out[logs.to_numpy()]
