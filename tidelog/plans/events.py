@@ -22,7 +22,7 @@ from tidelog.functions.json_fields import (
 from tidelog.operators import filters
 from tidelog.operators.activity import alert_message, is_idle
 from tidelog.operators.scan import running_by_key
-from tidelog.sources.topics import table_path
+from tidelog.sources.topics import spread, table_path
 
 EVENTS_CLOCK = 1706659200
 EVENTS_IDLE_SECONDS = 21600
@@ -32,7 +32,7 @@ EVENT_SLICE = 100_000
 
 
 def events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spark.read.parquet(table_path(tables_dir, "events"))
+    return spread(spark.read.parquet(table_path(tables_dir, "events")))
 
 
 def epoch_seconds(ts: Column) -> Column:

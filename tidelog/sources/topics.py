@@ -42,8 +42,22 @@ def table_path(tables_dir: str, table: str) -> str:
 
 
 def read_topic(spark: SparkSession, path: str, schema: T.StructType = RECORD_SCHEMA) -> DataFrame:
-    """Read a landed topic with a declared schema (no inference)."""
-    return spark.read.schema(schema).parquet(path)
+    """Read a landed topic with a declared schema (no inference), spread over the cores."""
+    return spread(spark.read.schema(schema).parquet(path))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch read over all cores when it has fewer input splits than cores.
+
+    Parsing JSON bodies is CPU-heavy.  A large topic has many more splits
+    than cores and is left as it is; a small one (a single Parquet row group
+    is a single task) is redistributed round-robin, which is cheap exactly
+    because the input is small.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def topic_stream(spark: SparkSession, folder: str, file_glob: str = "*",
@@ -52,12 +66,23 @@ def topic_stream(spark: SparkSession, folder: str, file_glob: str = "*",
     """Read landed topic files as a stream, from the earliest file onwards.
 
     Files already processed are recorded in the query's checkpoint, so a
-    restarted query resumes after the last committed micro-batch.
+    restarted query resumes after the last committed micro-batch.  Each
+    micro-batch is spread over the cores (``spread_stream``).
     """
     reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return spread_stream(reader.parquet(folder))
+
+
+def spread_stream(stream: DataFrame) -> DataFrame:
+    """Spread each micro-batch over all cores before parsing.
+
+    A micro-batch holds a few files or topic partitions, far fewer than the
+    cores that parse it; a round-robin exchange of the raw records is cheap
+    next to parsing them.
+    """
+    return stream.repartition(stream.sparkSession.sparkContext.defaultParallelism)
 
 
 def distinct_records(df: DataFrame) -> DataFrame:
