@@ -72,20 +72,20 @@ def unwrap_envelopes(records: DataFrame) -> DataFrame:
     staged = parse_body(staged, value="_tl_payload_json", kind_col="_tl_payload_kind",
                         fields_col="_tl_payload")
     sv = F.col("_tl_schema")
-    staged = staged.withColumn("_tl_declared", F.variant_get(sv, "$.fields", "array<variant>"))
+    staged = staged.withColumn("_tl_declared", F.try_variant_get(sv, "$.fields", "array<variant>"))
     declared = F.col("_tl_declared")
-    type_ok = (_variant_kind(F.variant_get(sv, "$.type", "variant")) == "STR") & (
-        F.variant_get(sv, "$.type", "string") == "struct")
+    type_ok = (_variant_kind(F.try_variant_get(sv, "$.type", "variant")) == "STR") & (
+        F.try_variant_get(sv, "$.type", "string") == "struct")
     element_ok = F.forall(declared, lambda e: (
-        (_variant_kind(F.variant_get(e, "$.type", "variant")) == "STR")
-        & (F.variant_get(e, "$.type", "string") == "string")
-        & (_variant_kind(F.variant_get(e, "$.field", "variant")) == "STR")))
+        (_variant_kind(F.try_variant_get(e, "$.type", "variant")) == "STR")
+        & (F.try_variant_get(e, "$.type", "string") == "string")
+        & (_variant_kind(F.try_variant_get(e, "$.field", "variant")) == "STR")))
     schema_ok = F.coalesce(
-        type_ok & (_variant_kind(F.variant_get(sv, "$.fields", "variant")) == "ARR") & element_ok,
+        type_ok & (_variant_kind(F.try_variant_get(sv, "$.fields", "variant")) == "ARR") & element_ok,
         F.lit(False),
     )
     staged = staged.withColumn("_tl_schema_ok", schema_ok).withColumn(
-        "_tl_names", F.transform(declared, lambda e: F.variant_get(e, "$.field", "string"))
+        "_tl_names", F.transform(declared, lambda e: F.try_variant_get(e, "$.field", "string"))
     ).withColumn("_tl_pnames", F.transform("_tl_payload", lambda f: f["name"]))
     matches = F.coalesce(
         (F.array_sort(F.array_distinct("_tl_names")) == F.array_sort("_tl_pnames"))
