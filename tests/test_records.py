@@ -242,3 +242,18 @@ def test_quarantine(records, bodies):
         if reason:
             want[k] = (reason, b)
     assert got == want
+
+
+def test_named_fields_equal_full_parse(records):
+    """Reading a few names directly gives what the full field list gives."""
+    from tidelog.functions.json_fields import field_of, parse_body, read_named_fields
+    names = ["user", "timestamp", "price", "Price", "device.os", "device", "absent", "한", "x"]
+    columns = {n: f"f{i}" for i, n in enumerate(names)}
+    lean = read_named_fields(records, columns)
+    full = parse_body(records).select(
+        "partition_id", "record_offset", "body_kind",
+        *[field_of(F.col("fields"), n).alias(f"f{i}") for i, n in enumerate(names)])
+    cols = ["partition_id", "record_offset", "body_kind"] + list(columns.values())
+    got = {(r.partition_id, r.record_offset): tuple(r[c] for c in cols) for r in lean.collect()}
+    want = {(r.partition_id, r.record_offset): tuple(r[c] for c in cols) for r in full.collect()}
+    assert got == want

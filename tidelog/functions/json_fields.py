@@ -25,6 +25,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Reader options that make Spark's JSON reader strict: no single quotes,
 # no NaN/Infinity literals, no comments, no leading zeros, no unquoted names
@@ -309,3 +310,65 @@ def with_field(fields: Column, new: Column) -> Column:
 
 def null_field(name: str) -> Column:
     return make_field(name, F.lit("null"), F.lit("null"), F.lit("null"))
+
+
+# ---------------------------------------------------------------------------
+# Reading a few named fields without listing all of them
+
+_CORRUPT = "_tl_corrupt"
+_OPENS_OBJECT = r"^[ \t\n\r]*\{"
+
+
+def read_named_fields(df: DataFrame, columns: dict[str, str], value: str = "msg_value",
+                      kind_col: str = "body_kind") -> DataFrame:
+    """Add ``body_kind`` and one field struct per requested name, NULL when absent.
+
+    ``columns`` maps a top-level field name to the column that receives its
+    ``struct<name, kind, text, json>``.  Each body is read twice with a
+    schema of just those names, once as text and once as variants; Spark's
+    reader skips every other field, and a corrupt-record column flags bodies
+    that are not strict JSON.  The results equal those of ``parse_body``
+    followed by ``field_of``; jobs that need one or two fields use this.
+    """
+    v = F.col(value)
+    names = list(columns)
+    text_schema = T.StructType([T.StructField(n, T.StringType()) for n in names]
+                               + [T.StructField(_CORRUPT, T.StringType())])
+    typed_schema = T.StructType([T.StructField(n, T.VariantType()) for n in names])
+    options = dict(STRICT_JSON_OPTIONS, columnNameOfCorruptRecord=_CORRUPT)
+    # Names may differ only by case, which Spark would not tell apart when
+    # resolving struct fields: a cast renames them by position.
+    slots = [f"n{i}" for i in range(len(names))]
+    text_slots = T.StructType([T.StructField(n, T.StringType()) for n in slots]
+                              + [T.StructField(_CORRUPT, T.StringType())])
+    typed_slots = T.StructType([T.StructField(n, T.VariantType()) for n in slots])
+    staged = df.withColumn("_tl_named_text",
+                           F.from_json(v, text_schema, options).cast(text_slots))
+    opens = v.rlike(_OPENS_OBJECT)
+    kind = (
+        F.when(v.isNull(), "null")
+        .when(~complete_json(v), "malformed")
+        .when(opens & F.col(f"_tl_named_text.{_CORRUPT}").isNull(), "object")
+        .when(opens, "malformed")
+        .when(F.try_parse_json(v).isNotNull(), "other")
+        .otherwise("malformed")
+    )
+    staged = staged.withColumn(kind_col, kind).withColumn(
+        "_tl_named_typed",
+        F.when(F.col(kind_col) == "object",
+               F.from_json(v, typed_schema, STRICT_JSON_OPTIONS).cast(typed_slots)))
+    for i, (name, out) in enumerate(columns.items()):
+        text = F.col("_tl_named_text").getField(slots[i])
+        typed = F.col("_tl_named_typed").getField(slots[i])
+        # A value with text but no variant is one whose nested object repeats
+        # a name; its kind then comes from the text, as in ``parse_body``.
+        present = typed.isNotNull() | text.isNotNull()
+        shape = F.substring(F.schema_of_variant(typed), 1, 3)
+        raw = F.struct(F.lit(name).alias("n"), text.alias("s"),
+                       _kind_of(text, shape).alias("kind"))
+        staged = staged.withColumn(f"_tl_named_{i}", F.when(
+            (F.col(kind_col) == "object") & present, raw))
+        staged = staged.withColumn(out, F.when(
+            F.col(f"_tl_named_{i}").isNotNull(), _typed_field(F.col(f"_tl_named_{i}"))))
+    return staged.drop("_tl_named_text", "_tl_named_typed",
+                       *[f"_tl_named_{i}" for i in range(len(columns))])

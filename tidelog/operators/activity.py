@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidelog.functions.json_fields import field_as_long, field_of, json_string, parse_body
-from tidelog.operators.keys import key_of
+from tidelog.functions.json_fields import field_as_long, json_string
+from tidelog.operators.keys import with_key
 from tidelog.operators.scan import running_by_key, time_slice
 
 ARRIVAL_ORDER = ["broker_ts", "partition_id", "record_offset"]
@@ -22,12 +22,10 @@ DEFAULT_SLICE_SECONDS = 60
 def activity_values(records: DataFrame, user_field: str = "user",
                     time_field: str = "timestamp") -> DataFrame:
     """Non-null records with ``user_key`` and ``activity`` (NULL without a timestamp)."""
-    parsed = parse_body(records.where(F.col("msg_value").isNotNull()))
-    kind, fields = F.col("body_kind"), F.col("fields")
-    activity = F.when(kind == "object", field_as_long(field_of(fields, time_field)))
-    return parsed.withColumn("user_key", key_of(kind, fields, user_field)).withColumn(
-        "activity", activity
-    ).drop("body_kind", "fields")
+    keyed = with_key(records.where(F.col("msg_value").isNotNull()), user_field,
+                     extra={time_field: "_tl_time"})
+    activity = F.when(F.col("body_kind") == "object", field_as_long(F.col("_tl_time")))
+    return keyed.withColumn("activity", activity).drop("body_kind", "_tl_time")
 
 
 def last_activity(records: DataFrame) -> DataFrame:

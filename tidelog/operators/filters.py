@@ -14,7 +14,7 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidelog.functions.json_fields import field_of, has_field, parse_body, text_as_double
+from tidelog.functions.json_fields import read_named_fields, text_as_double
 from tidelog.functions.rows import keep_rows
 
 log = logging.getLogger(__name__)
@@ -23,20 +23,22 @@ NUMERIC_OPERATORS = (">", "<", ">=", "<=")
 OPERATORS = ("=",) + NUMERIC_OPERATORS
 
 
-def _keep(records: DataFrame, condition) -> DataFrame:
+def _keep(records: DataFrame, name: str, condition) -> DataFrame:
+    """Records whose object body passes ``condition`` on the field struct of ``name``."""
     columns = records.columns
-    parsed = parse_body(records)
-    test = (F.col("body_kind") == "object") & condition(F.col("fields"))
-    return keep_rows(parsed, test).select(*columns)
+    read = read_named_fields(records, {name: "_tl_field"})
+    test = (F.col("body_kind") == "object") & condition(F.col("_tl_field"))
+    return keep_rows(read, test).select(*columns)
 
 
 def filter_has_field(records: DataFrame, name: str) -> DataFrame:
     """Records whose object body has ``name``; a JSON null value counts as present."""
-    return _keep(records, lambda fields: has_field(fields, name))
+    return _keep(records, name, lambda field: field.isNotNull())
 
 
-def text_equals(fields: Column, name: str, literal: str) -> Column:
-    return field_of(fields, name)["text"] == F.lit(literal)
+def text_equals(field: Column, literal: str) -> Column:
+    """The field struct's text equals ``literal`` exactly."""
+    return field["text"] == F.lit(literal)
 
 
 def filter_text_eq(records: DataFrame, name: str, literal: str) -> DataFrame:
@@ -46,10 +48,10 @@ def filter_text_eq(records: DataFrame, name: str, literal: str) -> DataFrame:
     ``'10.0'`` but not ``'10'``; JSON null reads ``'null'``; nested values
     read ``''``.
     """
-    return _keep(records, lambda fields: text_equals(fields, name, literal))
+    return _keep(records, name, lambda field: text_equals(field, literal))
 
 
-def numeric_compare(fields: Column, name: str, op: str, literal: str) -> Column:
+def numeric_compare(field: Column, op: str, literal: str) -> Column:
     """Numeric comparison of a field with a literal; false unless both are finite numbers.
 
     The literal is read by the same rule as the field and folded into a
@@ -57,7 +59,7 @@ def numeric_compare(fields: Column, name: str, op: str, literal: str) -> Column:
     """
     if op not in NUMERIC_OPERATORS:
         return F.lit(False)
-    value = text_as_double(field_of(fields, name)["text"])
+    value = text_as_double(field["text"])
     bound = text_as_double(F.lit(literal))
     return {">": value > bound, "<": value < bound, ">=": value >= bound, "<=": value <= bound}[op]
 
@@ -71,7 +73,7 @@ def filter_numeric(records: DataFrame, name: str, op: str, literal: str) -> Data
     if op not in NUMERIC_OPERATORS:
         log.warning("filter on %r with operator %r matches nothing", name, op)
         return records.where(F.lit(False))
-    return _keep(records, lambda fields: numeric_compare(fields, name, op, literal))
+    return _keep(records, name, lambda field: numeric_compare(field, op, literal))
 
 
 def filter_field(records: DataFrame, name: str, op: str, literal: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidelog.functions.json_fields import field_of, parse_body
+from tidelog.functions.json_fields import field_of, read_named_fields
 
 FALLBACK_KEY = "unknown"
 
@@ -24,8 +24,26 @@ def key_of(kind: Column, fields: Column, field: str = "user",
     return text if fallback is None else F.coalesce(text, F.lit(fallback))
 
 
+def key_from(kind: Column, field: Column, fallback: str | None = FALLBACK_KEY) -> Column:
+    """As ``key_of``, given the keying field's struct (NULL when absent)."""
+    text = F.when(kind == "object", field["text"])
+    return text if fallback is None else F.coalesce(text, F.lit(fallback))
+
+
+def with_key(records: DataFrame, field: str = "user", fallback: str | None = FALLBACK_KEY,
+             extra: dict[str, str] | None = None) -> DataFrame:
+    """Add ``body_kind`` and ``user_key``, reading only the keying field (and ``extra`` ones).
+
+    ``extra`` maps further top-level names to the columns that receive their
+    field structs.
+    """
+    wanted = {field: "_tl_key_field", **(extra or {})}
+    read = read_named_fields(records, wanted)
+    return read.withColumn("user_key", key_from(F.col("body_kind"), F.col("_tl_key_field"),
+                                                fallback)).drop("_tl_key_field")
+
+
 def rekey_by_field(records: DataFrame, field: str = "user",
                    fallback: str | None = FALLBACK_KEY) -> DataFrame:
     """Add ``user_key`` to every record, null bodies included."""
-    parsed = parse_body(records)
-    return parsed.withColumn("user_key", key_of(F.col("body_kind"), F.col("fields"), field, fallback))
+    return with_key(records, field, fallback).drop("body_kind")

@@ -12,13 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidelog.functions.json_fields import (
-    field_of,
     null_field,
     parse_body,
+    read_named_fields,
     render_object,
     with_field,
 )
-from tidelog.operators.keys import key_of
+from tidelog.operators.keys import key_of, with_key
 from tidelog.operators.scan import running_by_key, time_slice
 
 ARRIVAL_ORDER = ["broker_ts", "partition_id", "record_offset"]
@@ -39,7 +39,7 @@ def latest_by_key(profiles: DataFrame, user_field: str = "user") -> DataFrame:
     user and input split before the shuffle, so hot users cost nothing extra,
     and landed copies of a record cannot change the result.
     """
-    rows = keyed(profiles, user_field)
+    rows = with_key(profiles.where(F.col("msg_value").isNotNull()), user_field)
     latest = F.max_by(F.struct("msg_value", "broker_ts"),
                       F.struct(*[F.col(c) for c in ARRIVAL_ORDER]))
     return rows.groupBy("user_key").agg(latest.alias("_tl_last")).select(
@@ -47,15 +47,27 @@ def latest_by_key(profiles: DataFrame, user_field: str = "user") -> DataFrame:
     )
 
 
-def profile_value(kind: Column, fields: Column, field: str, version_ts: Column) -> Column:
+def profile_value(kind: Column, field: Column, version_ts: Column) -> Column:
     """What a log needs from one profile version: is it an object, its field, its time."""
     return F.struct(
         (kind == "object").alias("is_object"),
-        F.when(kind == "object", field_of(fields, field)).alias("field"),
+        F.when(kind == "object", field).alias("field"),
         version_ts.alias("profile_ts"),
     )
 
 
+def versions(profiles: DataFrame, field: str, user_field: str = "user") -> DataFrame:
+    """Non-null profiles with ``user_key`` and ``profile`` (see ``profile_value``).
+
+    Only the key and the copied field are read from each body.
+    """
+    rows = with_key(profiles.where(F.col("msg_value").isNotNull()), user_field,
+                    extra={field: "_tl_profile_field"})
+    return rows.withColumn("profile", profile_value(F.col("body_kind"), F.col("_tl_profile_field"),
+                                                    F.col("broker_ts"))).drop(
+        "body_kind", "_tl_profile_field")
+
+
 def enriched_body(log_kind: Column, log_fields: Column, msg_value: Column,
                     profile: Column, field: str) -> Column:
     """The log body with ``field`` set from ``profile`` (NULL means no profile).
@@ -79,18 +91,19 @@ def enrich_snapshot(logs: DataFrame, profiles: DataFrame, field: str,
     execution the profile side is broadcast when its measured size is small,
     and a hot user's partition is split when it stays a sort-merge join.
     """
-    latest = keyed(latest_by_key(profiles, user_field), user_field)
-    current = latest.select(
+    latest = latest_by_key(profiles, user_field)
+    current = read_named_fields(latest, {field: "_tl_profile_field"}).select(
         "user_key",
-        profile_value(F.col("body_kind"), F.col("fields"), field, F.col("broker_ts")).alias("profile"),
+        profile_value(F.col("body_kind"), F.col("_tl_profile_field"),
+                      F.col("broker_ts")).alias("profile"),
     )
-    rows = keyed(logs, user_field)
-    joined = rows.join(current, on="user_key", how="left")
+    rows = with_key(logs.where(F.col("msg_value").isNotNull()), user_field).drop("body_kind")
+    joined = parse_body(rows.join(current, on="user_key", how="left"))
     return joined.select(
         "partition_id", "record_offset", "user_key",
         F.col("profile").isNotNull().alias("matched"),
         enriched_body(F.col("body_kind"), F.col("fields"), F.col("msg_value"),
-                        F.col("profile"), field).alias("msg_value"),
+                      F.col("profile"), field).alias("msg_value"),
     )
 
 
@@ -109,17 +122,17 @@ def enrich_asof(logs: DataFrame, profiles: DataFrame, field: str,
     Returns ``partition_id, record_offset, user_key, profile_ts, msg_key,
     msg_value`` for every log with a non-null body.
     """
-    versions = keyed(profiles, user_field).select(
+    history = versions(profiles, field, user_field).select(
         "user_key", "broker_ts", F.lit(0).alias("side"), "partition_id", "record_offset",
-        profile_value(F.col("body_kind"), F.col("fields"), field, F.col("broker_ts")).alias("profile"),
+        "profile",
         F.lit(None).cast("string").alias("msg_key"), F.lit(None).cast("string").alias("msg_value"),
     )
-    entries = keyed(logs, user_field).select(
+    entries = with_key(logs.where(F.col("msg_value").isNotNull()), user_field).select(
         "user_key", "broker_ts", F.lit(1).alias("side"), "partition_id", "record_offset",
-        F.lit(None).cast(versions.schema["profile"].dataType).alias("profile"),
+        F.lit(None).cast(history.schema["profile"].dataType).alias("profile"),
         "msg_key", "msg_value",
     )
-    merged = versions.unionByName(entries).withColumn(
+    merged = history.unionByName(entries).withColumn(
         "slice", time_slice(F.col("broker_ts"), slice_seconds)
     )
     order = ["broker_ts", "side", "partition_id", "record_offset"]

@@ -18,6 +18,7 @@ from tidelog.functions.json_fields import (
     field_of,
     json_string,
     parse_body,
+    read_named_fields,
 )
 from tidelog.operators import filters
 from tidelog.operators.activity import alert_message, is_idle
@@ -105,9 +106,8 @@ def props_k_at_least(spark: SparkSession, tables_dir: str, bound: str = "50") ->
 def _signups(rows: DataFrame) -> DataFrame:
     """Signup events as profile versions: ``user_key, event_id, k`` (k as text)."""
     signups = rows.where(F.col("event_type") == "signup")
-    parsed = parse_body(signups.withColumnRenamed("props", "_tl_props_text"),
-                        value="_tl_props_text", kind_col="_tl_kind", fields_col="_tl_fields")
-    k = F.when(F.col("_tl_kind") == "object", field_of(F.col("_tl_fields"), "k")["text"])
+    parsed = read_named_fields(signups, {"k": "_tl_k"}, value="props", kind_col="_tl_kind")
+    k = F.when(F.col("_tl_kind") == "object", F.col("_tl_k.text"))
     return parsed.select(user_key(F.col("user_id")).alias("user_key"), "event_id",
                          F.coalesce(k, F.lit("null")).alias("k"))
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidelog.functions.json_fields import field_of
+from tidelog.functions.json_fields import read_named_fields
 from tidelog.operators import activity, envelopes, fields, filters, keys, offsets, profiles
 from tidelog.operators.quality import classify_records, quarantine_bad_records
 from tidelog.operators.requests import route_job_requests
@@ -195,9 +195,8 @@ def idle_users_with_grade(spark: SparkSession, tables_dir: str,
     user has no profile.  Grades are not normalised.
     """
     idle = idle_users(spark, tables_dir, seconds, as_of)
-    current = profiles.keyed(current_profiles(spark, tables_dir))
-    grade = F.when(F.col("body_kind") == "object",
-                   field_of(F.col("fields"), field)["text"])
+    current = read_named_fields(current_profiles(spark, tables_dir), {field: "_tl_grade"})
+    grade = F.when(F.col("body_kind") == "object", F.col("_tl_grade.text"))
     graded = current.select("user_key", grade.alias(field))
     return idle.join(graded, on="user_key", how="left").select("user_key", "last_activity", field)
 

@@ -32,8 +32,8 @@ from pyspark.sql import functions as F
 from tidelog.functions.json_fields import parse_body
 from tidelog.operators import fields, filters
 from tidelog.operators.activity import activity_values, alert_message, is_idle
-from tidelog.operators.keys import key_of
-from tidelog.operators.profiles import enriched_body, profile_value
+from tidelog.operators.keys import with_key
+from tidelog.operators.profiles import enriched_body, versions
 from tidelog.plans.exports import export_records, sink_envelopes
 from tidelog.session import job_folder
 from tidelog.sinks import tables
@@ -114,23 +114,22 @@ def breakaway_stream(records: DataFrame, seconds: int, as_of: int | None = None)
 
 def enrich_stream(logs: DataFrame, profiles: DataFrame, field: str) -> DataFrame:
     """Logs with ``field`` set from the user's profile as it stood when the log arrived."""
-    versions = parse_body(profiles.where(F.col("msg_value").isNotNull()))
-    kind, flds = F.col("body_kind"), F.col("fields")
-    value = profile_value(kind, flds, field, F.col("broker_ts"))
-    versions = versions.select(
-        key_of(kind, flds).alias("user_key"), "broker_ts", F.lit(0).alias("side"),
+    history = versions(profiles, field)
+    value = F.col("profile")
+    history = history.select(
+        "user_key", "broker_ts", F.lit(0).alias("side"),
         "partition_id", "record_offset",
         F.lit(None).cast("string").alias("msg_key"), F.lit(None).cast("string").alias("msg_value"),
         value["is_object"].alias("p_is_object"), value["field"]["kind"].alias("p_kind"),
         value["field"]["text"].alias("p_text"), value["field"]["json"].alias("p_json"),
         value["profile_ts"].alias("p_ts"))
-    entries = parse_body(logs.where(F.col("msg_value").isNotNull())).select(
-        key_of(F.col("body_kind"), F.col("fields")).alias("user_key"), "broker_ts",
+    entries = with_key(logs.where(F.col("msg_value").isNotNull())).select(
+        "user_key", "broker_ts",
         F.lit(1).alias("side"), "partition_id", "record_offset", "msg_key", "msg_value",
         F.lit(None).cast("boolean").alias("p_is_object"), F.lit(None).cast("string").alias("p_kind"),
         F.lit(None).cast("string").alias("p_text"), F.lit(None).cast("string").alias("p_json"),
         F.lit(None).cast("timestamp").alias("p_ts"))
-    merged = once_per_offset(versions.unionByName(entries),
+    merged = once_per_offset(history.unionByName(entries),
                              identity=("side", "partition_id", "record_offset"))
     as_of = merged.groupBy("user_key").applyInPandasWithState(
         state.latest_version_state, state.ENRICH_OUTPUT, state.ENRICH_STATE, "append", "NoTimeout")
@@ -259,8 +258,7 @@ def last_activity_updates(records: DataFrame) -> DataFrame:
 
 def latest_profile_updates(records: DataFrame) -> DataFrame:
     """Update-mode aggregate: each micro-batch emits the users whose latest profile changed."""
-    parsed = parse_body(records.where(F.col("msg_value").isNotNull()))
-    keyed = parsed.withColumn("user_key", key_of(F.col("body_kind"), F.col("fields")))
+    keyed = with_key(records.where(F.col("msg_value").isNotNull()))
     order = F.struct("broker_ts", "partition_id", "record_offset")
     latest = F.max_by(F.struct("msg_value", "broker_ts"), order)
     return keyed.groupBy("user_key").agg(latest.alias("_tl_last")).select(
