@@ -54,10 +54,13 @@ def spread(df: DataFrame) -> DataFrame:
     is a single task) is redistributed round-robin, which is cheap exactly
     because the input is small.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) keep the input as it is.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def topic_stream(spark: SparkSession, folder: str, file_glob: str = "*",
@@ -82,7 +85,11 @@ def spread_stream(stream: DataFrame) -> DataFrame:
     cores that parse it; a round-robin exchange of the raw records is cheap
     next to parsing them.
     """
-    return stream.repartition(stream.sparkSession.sparkContext.defaultParallelism)
+    try:
+        cores = stream.sparkSession.sparkContext.defaultParallelism
+    except Exception:
+        return stream
+    return stream.repartition(cores)
 
 
 def distinct_records(df: DataFrame) -> DataFrame:

@@ -34,19 +34,34 @@ ACTIVITY_OUTPUT = ("partition_id int, record_offset long, broker_ts timestamp, "
 ACTIVITY_STATE = "last_activity long"
 
 
+def _rows(batches: Iterator[pd.DataFrame]) -> pd.DataFrame:
+    frames = list(batches)
+    return frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+
+
+def _arrival(rows: pd.DataFrame, *first: str) -> np.ndarray:
+    """Positions of ``rows`` in arrival order (``first`` columns, then ORDER)."""
+    keys = [rows[c].to_numpy() for c in reversed(ORDER)]
+    keys[2:2] = [rows[c].to_numpy() for c in reversed(first)]
+    return np.lexsort(keys)
+
+
 def running_max_state(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Raise the user's last activity with each record; emit its value after every record."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    rows = rows.drop_duplicates(["partition_id", "record_offset"]).sort_values(ORDER, kind="stable")
+    """Raise the user's last activity with each record; emit its value after every record.
+
+    Landed copies were removed upstream, so every row is one record.
+    """
+    rows = _rows(batches)
+    order = _arrival(rows)
     start = np.int64(state.get[0] if state.exists else 0)
-    values = rows["activity"].to_numpy(dtype="int64")
+    values = rows["activity"].to_numpy(dtype="int64")[order]
     running = np.maximum.accumulate(np.concatenate([[start], values]))[1:]
     if len(running):
         state.update((int(running[-1]),))
     yield pd.DataFrame({
-        "partition_id": rows["partition_id"].to_numpy(),
-        "record_offset": rows["record_offset"].to_numpy(),
-        "broker_ts": rows["broker_ts"].to_numpy(),
+        "partition_id": rows["partition_id"].to_numpy()[order],
+        "record_offset": rows["record_offset"].to_numpy()[order],
+        "broker_ts": rows["broker_ts"].to_numpy()[order],
         "user_key": key[0],
         "last_activity": running,
     })
@@ -66,35 +81,37 @@ def latest_version_state(key, batches: Iterator[pd.DataFrame], state) -> Iterato
     Rows are profiles (``side`` 0) and logs (``side`` 1).  In arrival order a
     profile replaces the user's previous one whole; a log takes the one in
     force.  The profile in force at the start of the batch comes from state.
+    Landed copies were removed upstream.
     """
-    rows = pd.concat(list(batches), ignore_index=True)
-    rows = rows.drop_duplicates(["side", "partition_id", "record_offset"])
-    rows = rows.sort_values(["broker_ts", "side", "partition_id", "record_offset"], kind="stable")
-    rows = rows.reset_index(drop=True)
-    is_profile = rows["side"] == 0
-    marker = pd.Series(np.where(is_profile, np.arange(len(rows)), np.nan))
-    current = marker.ffill()
+    rows = _rows(batches)
+    ts, side = rows["broker_ts"].to_numpy(), rows["side"].to_numpy()
+    order = np.lexsort((rows["record_offset"].to_numpy(), rows["partition_id"].to_numpy(),
+                        side, ts))
+    is_profile = side[order] == 0
+    positions = np.arange(len(order))
+    # For each row, the position (in arrival order) of the latest profile at or before it.
+    latest = np.maximum.accumulate(np.where(is_profile, positions, -1))
+    logs = ~is_profile
+    in_force = latest[logs]
+    from_batch = in_force >= 0
     prior = state.get if state.exists else None
 
-    cols = {}
-    for c in PROFILE_COLUMNS:
-        vals = rows[c].where(is_profile)
-        picked = vals.reindex(current.fillna(-1).astype(int)).reset_index(drop=True)
-        picked[current.isna()] = None if prior is None or not prior[0] else prior[
-            1 + PROFILE_COLUMNS.index(c)]
-        cols[c] = picked
-    has = current.notna() | (prior is not None and bool(prior[0]))
-
+    out = {
+        "partition_id": rows["partition_id"].to_numpy()[order][logs],
+        "record_offset": rows["record_offset"].to_numpy()[order][logs],
+        "user_key": key[0],
+        "msg_key": rows["msg_key"].to_numpy(dtype=object)[order][logs],
+        "msg_value": rows["msg_value"].to_numpy(dtype=object)[order][logs],
+        "has_profile": from_batch | (prior is not None and bool(prior[0])),
+    }
+    for n, c in enumerate(PROFILE_COLUMNS):
+        column = rows[c].to_numpy(dtype=object)[order]
+        picked = column[np.where(from_batch, in_force, 0)] if len(column) else column
+        carried = None if prior is None or not prior[0] else prior[1 + n]
+        out[c] = np.where(from_batch, picked, carried) if len(picked) else picked
     if is_profile.any():
-        last = rows[is_profile].iloc[-1]
-        state.update((True, bool(last["p_is_object"]), last["p_kind"], last["p_text"],
-                      last["p_json"], last["p_ts"]))
-    logs = ~is_profile
-    out = pd.DataFrame({
-        "partition_id": rows["partition_id"], "record_offset": rows["record_offset"],
-        "user_key": key[0], "msg_key": rows["msg_key"], "msg_value": rows["msg_value"],
-        "has_profile": has,
-    })
-    for c in PROFILE_COLUMNS:
-        out[c] = cols[c]
-    yield out[logs.to_numpy()]
+        last = order[np.flatnonzero(is_profile)[-1]]
+        state.update((True, bool(rows["p_is_object"].iloc[last]), rows["p_kind"].iloc[last],
+                      rows["p_text"].iloc[last], rows["p_json"].iloc[last],
+                      rows["p_ts"].iloc[last]))
+    yield pd.DataFrame(out)
