@@ -9,6 +9,7 @@ micro-batch of the streaming export (``tidelog.streaming.jobs``).
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,12 +24,14 @@ from tidelog.functions.rows import keep_rows
 EXPORT_REJECT_REASONS = ("null_body", "malformed", "not_object", "case_conflict")
 
 
-def split_for_export(records: DataFrame, keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+def split_for_export(records: DataFrame, keep: tuple[str, ...] = (),
+                     parsed: bool = False) -> tuple[DataFrame, DataFrame]:
     """(rows, rejects): table rows ``partition_id, record_offset, fields`` and rejects.
 
-    ``keep`` names further input columns to carry on the table rows.
+    ``keep`` names further input columns to carry on the table rows; with
+    ``parsed``, ``records`` already went through ``parse_body``.
     """
-    parsed = parse_body(records)
+    parsed = records if parsed else parse_body(records)
     kind = F.col("body_kind")
     names = F.transform(F.col("fields"), lambda f: f["name"])
     reason = (
@@ -50,10 +53,18 @@ def split_for_export(records: DataFrame, keep: tuple[str, ...] = ()) -> tuple[Da
 
 def export_records(spark: SparkSession, records: DataFrame, table: str, rejects_table: str,
                    batch_id: int) -> None:
-    """Append one batch of records to ``table`` and its rejects to ``rejects_table``."""
-    rows, rejects = split_for_export(records)
-    tables.append_text_rows(spark, rows, table, batch_id)
-    tables.append_rejects(spark, rejects, rejects_table, batch_id)
+    """Append one batch of records to ``table`` and its rejects to ``rejects_table``.
+
+    The batch is parsed once: the parsed records are kept (memory, then
+    disk) for the two writes and released afterwards.
+    """
+    parsed = parse_body(records).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rows, rejects = split_for_export(parsed, parsed=True)
+        tables.append_text_rows(spark, rows, table, batch_id)
+        tables.append_rejects(spark, rejects, rejects_table, batch_id)
+    finally:
+        parsed.unpersist()
 
 
 def _export(spark: SparkSession, records: DataFrame, job: str) -> DataFrame:
@@ -112,19 +123,23 @@ def sink_envelopes(spark: SparkSession, records: DataFrame, existing: DataFrame,
     A record is rejected when it does not unwrap, or when one of its names
     equals an existing column ignoring case but not exactly.
     """
-    unwrapped = envelopes.unwrap_envelopes(records)
-    lowered = existing.select(F.lower("column_name").alias("_tl_lower"),
-                              F.col("column_name").alias("_tl_exact"))
-    names = keep_rows(unwrapped, F.col("reason").isNull()).select(
-        "partition_id", "record_offset", F.explode(F.map_keys("fields")).alias("_tl_name"))
-    clashing = names.join(lowered,
-                          F.lower(F.col("_tl_name")) == F.col("_tl_lower")).where(
-        F.col("_tl_name") != F.col("_tl_exact")).select("partition_id", "record_offset").distinct()
-    flagged = unwrapped.join(clashing.withColumn("_tl_clash", F.lit(True)),
-                             on=["partition_id", "record_offset"], how="left")
-    reason = F.coalesce(F.col("reason"),
-                        F.when(F.col("_tl_clash"), F.lit("case_conflict")))
-    flagged = flagged.withColumn("reason", reason)
+    unwrapped = envelopes.unwrap_envelopes(records).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        _sink_unwrapped(spark, unwrapped, existing, table, rejects_table, batch_id)
+    finally:
+        unwrapped.unpersist()
+
+
+def _sink_unwrapped(spark: SparkSession, unwrapped: DataFrame, existing: DataFrame, table: str,
+                    rejects_table: str, batch_id: int) -> None:
+    # Existing columns are table metadata, bounded like any column list; the
+    # clash test is then a per-record expression and needs no join.
+    exact = tables.column_names(existing)
+    lowered = sorted({n.lower() for n in exact})
+    clash = F.exists(F.map_keys("fields"),
+                     lambda k: F.lower(k).isin(lowered) & ~k.isin(exact)) if exact else F.lit(False)
+    reason = F.coalesce(F.col("reason"), F.when(clash, F.lit("case_conflict")))
+    flagged = unwrapped.withColumn("reason", reason)
     tables.append_text_rows(spark, keep_rows(flagged, F.col("reason").isNull()), table, batch_id)
     tables.append_rejects(spark, keep_rows(flagged, F.col("reason").isNotNull()), rejects_table,
                           batch_id)

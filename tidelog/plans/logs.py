@@ -11,6 +11,7 @@ not need to, and the running jobs drop copies inside their window.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -128,13 +129,20 @@ def quarantined_logs(spark: SparkSession, tables_dir: str, write_to: str | None
     records = distinct_records(logs(spark, tables_dir))
     if not write_to:
         return quarantine_bad_records(records)
-    classified = classify_records(records)
+    classified = classify_records(records).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        _write_split(classified, write_to)
+    finally:
+        classified.unpersist()
+    return spark.read.parquet(f"{write_to}/quarantine").select(
+        "partition_id", "record_offset", "reason", "msg_value")
+
+
+def _write_split(classified: DataFrame, write_to: str) -> None:
     keep_rows(classified, F.col("reason").isNull()).drop("reason").write.mode("append").parquet(
         f"{write_to}/usable")
     keep_rows(classified, F.col("reason").isNotNull()).write.mode("append").parquet(
         f"{write_to}/quarantine")
-    return spark.read.parquet(f"{write_to}/quarantine").select(
-        "partition_id", "record_offset", "reason", "msg_value")
 
 
 def quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:

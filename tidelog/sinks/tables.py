@@ -92,6 +92,11 @@ def batch_committed(spark: SparkSession, path: str, batch_id: int) -> bool:
         return False
 
 
+def column_names(columns: DataFrame) -> list[str]:
+    """The ``column_name`` values of a table's column list (at most ``MAX_COLUMNS``)."""
+    return _bounded_names(columns.select("column_name").distinct())
+
+
 def _bounded_names(names: DataFrame) -> list[str]:
     picked = [r[0] for r in names.limit(MAX_COLUMNS + 1).collect()]
     if len(picked) > MAX_COLUMNS:
