@@ -115,3 +115,25 @@ def test_projection_reaches_the_scan(spark, sf001):
     plan = _plan(logs.user_last_activity(spark, sf001))
     assert "ReadSchema: struct<broker_ts:timestamp,msg_value:string>" in plan or \
         "ReadSchema: struct<msg_value:string>" in plan
+
+
+def test_bad_records_by_producer(spark, data_dir):
+    from collections import Counter
+
+    from tidelog.operators.quality import classify_records
+    from tidelog.sources.topics import LOG_SCHEMA, distinct_records, read_topic
+    folder = f"{data_dir}/odd"
+    records = distinct_records(read_topic(spark, f"{folder}/main_logs.parquet", LOG_SCHEMA))
+    classified = classify_records(records).collect()
+    producers, bad, totals = {}, Counter(), Counter()
+    for r in records.collect():
+        producers[(r.partition_id, r.record_offset)] = next(
+            (h.value for h in (r.headers or []) if h.name == "producer"), None)
+    for r in classified:
+        p = producers[(r.partition_id, r.record_offset)]
+        totals[p] += 1
+        if r.reason:
+            bad[(p, r.reason)] += 1
+    got = {(r.producer, r.reason): (r.records, r.share)
+           for r in logs.bad_records_by_producer(spark, folder).collect()}
+    assert got == {k: (n, n / totals[k[0]]) for k, n in bad.items()}

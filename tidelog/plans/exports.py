@@ -73,6 +73,14 @@ def _export(spark: SparkSession, records: DataFrame, job: str) -> DataFrame:
     return tables.read_text_table(spark, f"{folder}/table")
 
 
+def export_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log topic exported to a text table; returns what the export set aside, with why."""
+    folder = job_folder(spark, "main_logs_export")
+    records = distinct_records(log_plans.logs(spark, tables_dir))
+    export_records(spark, records, f"{folder}/table", f"{folder}/rejects", 0)
+    return tables.read_rejects(spark, f"{folder}/rejects")
+
+
 def exported_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The log topic exported to a new text table; returns the table's rows."""
     return _export(spark, distinct_records(log_plans.logs(spark, tables_dir)), "main_logs_export")

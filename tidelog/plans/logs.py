@@ -12,7 +12,7 @@ not need to, and the running jobs drop copies inside their window.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidelog.functions.json_fields import read_named_fields
@@ -145,6 +145,25 @@ def _write_split(classified: DataFrame, write_to: str) -> None:
         f"{write_to}/quarantine")
 
 
+def bad_records_by_producer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unusable log records per producer and reason, with their share of that producer's records.
+
+    The producer is the ``producer`` header of a record (NULL when the record
+    has none).  Each record counts once; the counts are partial aggregates,
+    so a dominant producer adds no skew.
+    """
+    records = distinct_records(read_topic(spark, table_path(tables_dir, "main_logs"), LOG_SCHEMA))
+    producer = F.get(F.filter("headers", lambda h: h["name"] == "producer"), 0)["value"]
+    classified = classify_records(records.withColumn("producer", producer))
+    per_reason = classified.groupBy("producer", F.coalesce("reason", F.lit("usable")).alias("reason")) \
+        .agg(F.count(F.lit(1)).alias("records"))
+    # One row per producer and reason remains, so the share is a window over a tiny table.
+    total = F.sum("records").over(Window.partitionBy("producer"))
+    shares = per_reason.withColumn("share", F.col("records") / total)
+    return shares.where(F.col("reason") != "usable").select("producer", "reason", "records",
+                                                            "share")
+
+
 def quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quarantined_logs(spark, tables_dir, write_to=job_folder(spark, "quarantine"))
 
