@@ -84,10 +84,15 @@ def table_columns(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def batch_committed(spark: SparkSession, path: str, batch_id: int) -> bool:
-    """Whether ``batch_id`` already has rows in the table."""
+    """Whether ``batch_id`` was committed to the table.
+
+    Only that batch's folder is looked at, so the check does not grow with
+    the table.  A write that failed before its commit leaves no data files
+    there, which reads as not committed.
+    """
     try:
-        done = spark.read.parquet(path).where(F.col(BATCH_COLUMN) == batch_id).limit(1)
-        return bool(done.count())
+        spark.read.parquet(f"{path.rstrip('/')}/{BATCH_COLUMN}={batch_id}").schema
+        return True
     except AnalysisException:
         return False
 

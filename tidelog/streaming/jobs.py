@@ -41,6 +41,9 @@ from tidelog.sources.topics import LOG_TOPIC, topic_stream
 from tidelog.streaming import state
 
 DEFAULT_DEDUPE_DELAY = "1 hour"
+# Files per micro-batch in catch-up runs.  Bounding micro-batches bounds what
+# one user's state function sees at once, however busy that user is.
+DEFAULT_FILES_PER_TRIGGER = 32
 _OP_NAMES = {"=": "eq", ">": "gt", "<": "lt", ">=": "ge", "<=": "le"}
 
 
@@ -188,11 +191,13 @@ def read_latest_rows(spark: SparkSession, path: str, key: str) -> DataFrame:
 
 # --- jobs over landed topic folders ------------------------------------------------------
 
-def _logs(spark: SparkSession, tables_dir: str, max_files: int | None = None) -> DataFrame:
+def _logs(spark: SparkSession, tables_dir: str,
+          max_files: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
     return topic_stream(spark, tables_dir, "main_logs.parquet", max_files_per_trigger=max_files)
 
 
-def _profiles(spark: SparkSession, tables_dir: str, max_files: int | None = None) -> DataFrame:
+def _profiles(spark: SparkSession, tables_dir: str,
+              max_files: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
     return topic_stream(spark, tables_dir, "user_profiles.parquet", max_files_per_trigger=max_files)
 
 
@@ -294,7 +299,8 @@ def export_stream(spark: SparkSession, records: DataFrame, table: str, rejects:
 
 def export_topic_catch_up(spark: SparkSession, tables_dir: str, topic: str = LOG_TOPIC) -> DataFrame:
     folder = job_folder(spark, f"{topic}_export")
-    stream = topic_stream(spark, tables_dir, f"{topic}.parquet")
+    stream = topic_stream(spark, tables_dir, f"{topic}.parquet",
+                          max_files_per_trigger=DEFAULT_FILES_PER_TRIGGER)
     _run(export_stream(spark, stream, f"{folder}/table", f"{folder}/rejects",
                        f"{folder}/_checkpoints/export"))
     return tables.read_text_table(spark, f"{folder}/table")
@@ -318,7 +324,8 @@ def sink_envelopes_catch_up(spark: SparkSession, tables_dir: str,
     folder = job_folder(spark, target)
     existing = spark.read.parquet(f"{tables_dir.rstrip('/')}/sink_columns.parquet").where(
         F.col("table_name") == target).select("column_name").distinct()
-    stream = topic_stream(spark, tables_dir, "wrapped_records.parquet")
+    stream = topic_stream(spark, tables_dir, "wrapped_records.parquet",
+                          max_files_per_trigger=DEFAULT_FILES_PER_TRIGGER)
     _run(sink_envelopes_stream(spark, stream, existing, f"{folder}/table", f"{folder}/rejects",
                                f"{folder}/_checkpoints/sink"))
     return tables.read_text_table(spark, f"{folder}/table")
