@@ -177,3 +177,19 @@ def test_retried_batch_adds_nothing(spark, data_dir):
     table = tables.read_text_table(spark, f"{work}/t")
     assert table.count() == 3
     assert table.where(F.col("fields")["user"] == "u1").count() == 2
+
+
+def test_snapshot_enrichment_as_stream_static_join(spark, staged):
+    """With every profile known up front, a log stream joins the current profiles directly."""
+    src = staged["source"]
+    current_profiles = read_topic(spark, f"{src}/user_profiles.parquet")
+
+    def start(s, work):
+        out = jobs.snapshot_enrich_stream(s["main_logs"], current_profiles, "plan")
+        return jobs.write_topic(out, f"{work}/out", f"{work}/ck")
+    work = _two_runs(spark, staged, ["main_logs"], start)
+    got = spark.read.parquet(f"{work}/out")
+    batch = profiles.enrich_snapshot(read_topic(spark, f"{src}/main_logs.parquet"),
+                                     current_profiles, "plan").distinct()
+    cols = ("partition_id", "record_offset", "user_key", "matched", "msg_value")
+    assert _pairs(got, *cols) == _pairs(batch, *cols)

@@ -33,7 +33,7 @@ from tidelog.functions.json_fields import parse_body
 from tidelog.operators import fields, filters
 from tidelog.operators.activity import activity_values, alert_message, is_idle
 from tidelog.operators.keys import with_key
-from tidelog.operators.profiles import enriched_body, versions
+from tidelog.operators.profiles import enrich_snapshot, enriched_body, versions
 from tidelog.plans.exports import export_records, sink_envelopes
 from tidelog.session import job_folder
 from tidelog.sinks import tables
@@ -150,6 +150,15 @@ def enrich_stream(logs: DataFrame, profiles: DataFrame, field: str) -> DataFrame
         F.col("p_ts").alias("profile_ts"))
 
 
+def snapshot_enrich_stream(logs: DataFrame, current_profiles: DataFrame, field: str) -> DataFrame:
+    """Logs with ``field`` from a static table of profiles (every profile precedes the logs).
+
+    A stream-static left join: the profile side is reduced to one row per
+    user once per micro-batch, and no per-user state is kept.
+    """
+    return enrich_snapshot(once_per_offset(logs), current_profiles, field)
+
+
 # --- sinks -------------------------------------------------------------------------
 
 def write_topic(stream: DataFrame, path: str, checkpoint: str, available_now: bool = True):
