@@ -66,21 +66,24 @@ def parsed_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keyed_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = keys.rekey_by_field(distinct_records(logs(spark, tables_dir)))
-    return rows.select("partition_id", "record_offset", "user_key", "msg_value")
+    rows = keys.rekey_by_field(logs(spark, tables_dir))
+    return rows.select("partition_id", "record_offset", "user_key", "msg_value").distinct()
 
 
 # --- per-record field operators ------------------------------------------------
+# Jobs whose output is plain columns transform first and remove landed copies
+# from the output: bodies are parsed in the scan stage, spread over the input
+# splits, and the de-duplicating aggregate runs on what the job returns.
 
 def logs_without_field(spark: SparkSession, tables_dir: str, field: str = "price") -> DataFrame:
-    out = fields.drop_field(distinct_records(logs(spark, tables_dir)), field)
-    return out.select("partition_id", "record_offset", "msg_value")
+    out = fields.drop_field(logs(spark, tables_dir), field)
+    return out.select("partition_id", "record_offset", "msg_value").distinct()
 
 
 def logs_with_field(spark: SparkSession, tables_dir: str, field: str = "source",
                     json_value: str | None = '{"sys":"web","v":2}') -> DataFrame:
-    out = fields.set_field(distinct_records(logs(spark, tables_dir)), field, json_value)
-    return out.select("partition_id", "record_offset", "msg_value")
+    out = fields.set_field(logs(spark, tables_dir), field, json_value)
+    return out.select("partition_id", "record_offset", "msg_value").distinct()
 
 
 def _kept(rows: DataFrame) -> DataFrame:
@@ -111,7 +114,7 @@ def export_payloads_lossless(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def wrapped_logs(spark: SparkSession, tables_dir: str, write_to: str | None = None) -> DataFrame:
     """Envelopes of the log topic; with ``write_to``, also written as the processed topic."""
-    out = envelopes.schema_envelope(distinct_records(logs(spark, tables_dir)))
+    out = envelopes.schema_envelope(logs(spark, tables_dir)).distinct()
     if write_to:
         out.select(*RECORD_COLUMNS, "wrapped").write.mode("append").parquet(write_to)
         out = spark.read.parquet(write_to)
@@ -126,10 +129,10 @@ def processed_log_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quarantined_logs(spark: SparkSession, tables_dir: str, write_to: str | None = None) -> DataFrame:
     """Unusable log records with the reason; with ``write_to``, both tables are written."""
-    records = distinct_records(logs(spark, tables_dir))
+    records = logs(spark, tables_dir)
     if not write_to:
-        return quarantine_bad_records(records)
-    classified = classify_records(records).persist(StorageLevel.MEMORY_AND_DISK)
+        return quarantine_bad_records(records).distinct()
+    classified = classify_records(records).distinct().persist(StorageLevel.MEMORY_AND_DISK)
     try:
         _write_split(classified, write_to)
     finally:

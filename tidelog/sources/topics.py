@@ -116,6 +116,6 @@ def body_kind(value: Column) -> Column:
 
 def land_topic_records(records: DataFrame) -> DataFrame:
     """Each record once, unchanged, with the kind of its body."""
-    return distinct_records(records.select(*RECORD_COLUMNS)).withColumn(
+    return records.select(*RECORD_COLUMNS).withColumn(
         "body_kind", body_kind(F.col("msg_value"))
-    )
+    ).distinct()
