@@ -14,8 +14,10 @@ consecutive arrival order (by time, or by any ordered number), and:
    slices into each slice;
 4. a join on ``(key, slice)`` combines the two.
 
-The only large shuffle hashes the records on ``(key, slice)``; steps 1, 2
-and 4 all reuse it, and the summary shuffles carry one row per slice.  Copies of one record are adjacent in the
+The only large shuffle hashes the records on ``(key, slice)`` for step 1;
+the join reuses that partitioning on the records' side.  Step 2 reads the
+input again (Spark does not share the input between the two branches) but
+combines map-side, so its shuffle carries one row per slice and input split.  Copies of one record are adjacent in the
 window order and are dropped there, so no separate de-duplication shuffle
 is needed.
 """
@@ -56,11 +58,8 @@ def running_by_key(
     )
     ordered = Window.partitionBy(key, slice_col).orderBy(*order)
     v = F.col(value)
-    # One exchange serves the window, the slice summary and the join below;
-    # Spark reuses it for both branches, so the input is computed once.
-    parts = df.repartition(key, slice_col)
     local = F.max(v).over(within) if how == "max" else F.last(v, ignorenulls=True).over(within)
-    rows = parts.withColumn("_tl_local", local)
+    rows = df.withColumn("_tl_local", local)
     if identity:
         same = [F.lag(c).over(ordered) == F.col(c) for c in identity]
         repeat = same[0]
@@ -70,11 +69,11 @@ def running_by_key(
         rows = rows.where(~F.col("_tl_repeat")).drop("_tl_repeat")
 
     if how == "max":
-        summary = parts.groupBy(key, slice_col).agg(F.max(v).alias("_tl_slice"))
+        summary = df.groupBy(key, slice_col).agg(F.max(v).alias("_tl_slice"))
         carry = F.max("_tl_slice")
     else:
         ranked = F.when(v.isNotNull(), _order_struct(order))
-        summary = parts.groupBy(key, slice_col).agg(F.max_by(v, ranked).alias("_tl_slice"))
+        summary = df.groupBy(key, slice_col).agg(F.max_by(v, ranked).alias("_tl_slice"))
         carry = F.last("_tl_slice", ignorenulls=True)
     earlier = (
         Window.partitionBy(key)
