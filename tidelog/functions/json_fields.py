@@ -64,10 +64,44 @@ def complete_json(value: Column) -> Column:
     return F.coalesce((one == 1) & closes_early, F.lit(False))
 
 
+# An escaped surrogate pair: a character outside the Basic Multilingual Plane.
+_PAIR = r"\\u[dD][89abAB][0-9a-fA-F]{2}\\u[dD][c-fC-F][0-9a-fA-F]{2}"
+# The same, when it is an escape and not text after an escaped backslash.
+_SURROGATE_PAIR = r"(?<!\\)" + _PAIR
+
+
+def unescape_surrogates(json: Column) -> Column:
+    """JSON text with escaped surrogate pairs written as the characters themselves.
+
+    Spark's JSON writer escapes characters outside the Basic Multilingual
+    Plane (emoji, rare CJK) as ``\\uD83D\\uDE00``; JSON written by the service
+    keeps every non-ASCII character as it is.  Only texts holding such a pair
+    are rewritten: the text is cut before each pair and each pair decoded.
+    """
+    pieces = F.split(json, "(?=" + _SURROGATE_PAIR + ")")
+    decoded = F.transform(pieces, lambda p: F.when(
+        p.rlike("^" + _PAIR),
+        F.concat(F.decode(F.unhex(F.concat(F.substring(p, 3, 4), F.substring(p, 9, 4))),
+                          "UTF-16BE"),
+                 F.substring(p, 13, 1 << 30))).otherwise(p))
+    return F.when(json.rlike(_SURROGATE_PAIR), F.array_join(decoded, "")).otherwise(json)
+
+
+def valid_json(value: Column) -> Column:
+    """True when ``value``, already known to hold one complete value, is strict JSON.
+
+    The value is wrapped as ``{"v":value}`` and read by the strict text reader,
+    which checks every token (including control characters in strings) and,
+    unlike the variant reader, accepts objects that repeat a name.
+    """
+    wrapped = F.concat(F.lit('{"v":'), value, F.lit("}"))
+    return F.from_json(wrapped, "map<string,string>", STRICT_JSON_OPTIONS).isNotNull()
+
+
 def json_string(text: Column) -> Column:
     """``text`` as a quoted JSON string, escaped the way Spark writes JSON."""
     escaped = F.regexp_extract(F.to_json(F.array(text)), r"(?s)^\[(.*)\]$", 1)
-    return F.when(text.rlike(_NEEDS_ESCAPE), escaped).otherwise(
+    return F.when(text.rlike(_NEEDS_ESCAPE), unescape_surrogates(escaped)).otherwise(
         F.concat(F.lit('"'), text, F.lit('"'))
     )
 
@@ -113,6 +147,7 @@ def _typed_field(p: Column) -> Column:
     json = (
         F.when(kind == "null", F.lit("null"))
         .when(kind == "string", json_string(raw))
+        .when(kind.isin("object", "array"), unescape_surrogates(raw))
         .otherwise(raw)
     )
     return F.struct(p["n"].alias("name"), kind.alias("kind"), text.alias("text"),
@@ -171,7 +206,7 @@ def parse_body(df: DataFrame, value: str = "msg_value", kind_col: str = "body_ki
         F.when(v.isNull(), "null")
         .when(~complete_json(v), "malformed")
         .when(F.col("_tl_text").isNotNull(), "object")
-        .when(F.try_parse_json(v).isNotNull(), "other")
+        .when(valid_json(v), "other")
         .otherwise("malformed")
     )
     staged = staged.withColumn(kind_col, kind).withColumn(
@@ -350,7 +385,7 @@ def read_named_fields(df: DataFrame, columns: dict[str, str], value: str = "msg_
         .when(~complete_json(v), "malformed")
         .when(opens & F.col(f"_tl_named_text.{_CORRUPT}").isNull(), "object")
         .when(opens, "malformed")
-        .when(F.try_parse_json(v).isNotNull(), "other")
+        .when(valid_json(v), "other")
         .otherwise("malformed")
     )
     staged = staged.withColumn(kind_col, kind).withColumn(

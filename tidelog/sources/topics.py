@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidelog.functions.json_fields import STRICT_JSON_OPTIONS, complete_json
+from tidelog.functions.json_fields import STRICT_JSON_OPTIONS, complete_json, valid_json
 
 RECORD_COLUMNS = ["partition_id", "record_offset", "broker_ts", "msg_key", "msg_value"]
 
@@ -109,7 +109,7 @@ def body_kind(value: Column) -> Column:
         F.when(value.isNull(), "null")
         .when(~complete_json(value), "malformed")
         .when(as_map.isNotNull(), "object")
-        .when(F.try_parse_json(value).isNotNull(), "other")
+        .when(valid_json(value), "other")
         .otherwise("malformed")
     )
 
