@@ -42,7 +42,7 @@ def _duck(folder, sql):
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, data_dir, scale, job, sql):
+def test_matches_sql_statement(spark, data_dir, scale, job, sql):
     folder = f"{data_dir}/{scale}"
     got = sorted(tuple(_norm(v) for v in r) for r in job(spark, folder).collect())
     assert got == _duck(folder, sql)

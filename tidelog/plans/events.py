@@ -175,7 +175,7 @@ def idle_alerts(spark: SparkSession, tables_dir: str, seconds: int = EVENTS_IDLE
         .withColumn("alert_value", alert_message(F.col("user_key"), F.col("last_activity")))
 
 
-# Reference SQL (DuckDB) for the events jobs, over views named after the
+# SQL (DuckDB) stating the result of each events job, over views named after the
 # tables.  Used by the tests as an independent statement of each result.
 
 _LOG_TEXT_SQL = """'{"user":' || coalesce(CAST(user_id AS VARCHAR), 'null')

@@ -287,7 +287,7 @@ def columns_to_add(spark: SparkSession, tables_dir: str,
     return tables.plan_new_columns(incoming, existing_columns(spark, tables_dir, table))
 
 
-# Reference SQL (DuckDB) for the consumer-position jobs, over views named
+# SQL (DuckDB) stating the result of each consumer-position job, over views named
 # after the tables.  Used by the tests as an independent statement of each result.
 
 _POSITIONS_SQL = """
