@@ -258,11 +258,13 @@ def routed_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- envelopes and table sinks ---------------------------------------------------------------
 
 def unwrapped_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return envelopes.envelope_to_rows(distinct_records(wrapped(spark, tables_dir)))
+    # Copies of a record unwrap to the same row; one is kept per offset.
+    return envelopes.envelope_to_rows(wrapped(spark, tables_dir)).dropDuplicates(
+        ["partition_id", "record_offset"])
 
 
 def unwrap_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return envelopes.envelope_rejects(distinct_records(wrapped(spark, tables_dir)))
+    return envelopes.envelope_rejects(wrapped(spark, tables_dir)).distinct()
 
 
 def appended_table(spark: SparkSession, tables_dir: str, path: str | None = None,
@@ -281,7 +283,8 @@ def existing_columns(spark: SparkSession, tables_dir: str, table: str) -> DataFr
 def columns_to_add(spark: SparkSession, tables_dir: str,
                    table: str = "wrapped_records_sink") -> DataFrame:
     """Columns the target table must gain for the unwrapped envelopes, and which to reject."""
-    rows = envelopes.unwrap_envelopes(distinct_records(wrapped(spark, tables_dir)))
+    # Copies of a record change neither the set of names nor their first time.
+    rows = envelopes.unwrap_envelopes(wrapped(spark, tables_dir))
     rows = keep_rows(rows, F.col("reason").isNull())
     incoming = tables.incoming_names(rows, "fields", seen="broker_ts")
     return tables.plan_new_columns(incoming, existing_columns(spark, tables_dir, table))
