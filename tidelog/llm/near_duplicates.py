@@ -3,9 +3,11 @@
 Each document is posted under its signature coordinates. Two documents whose
 signatures agree in at least ``MATCHES`` coordinates also agree in one of the
 rarest ``COORDINATES - MATCHES + 1`` of either, so only that prefix is posted,
-and coordinates that no other document has are never posted at all. Pairs that
-are already connected are skipped; the others have their collisions counted
-and, from the threshold on, are confirmed on their full shingle sets.
+and coordinates that no other document has are never posted at all. In a long
+list, documents are compared with its most central member, which connects a
+large group of copies without pairing them; then the pairs of short lists that
+are not connected yet are compared. A pair has its collisions counted and,
+from the threshold on, is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -21,11 +23,11 @@ from tidelog.llm.components import connected_components
 from tidelog.llm.hashing import shingle_hashes
 from tidelog.session import job_folder
 
-COORDINATES = 32
-# Documents that share 80 % of their shingles agree in 16 of 32 coordinates except about once in 10,000 pairs.
-MATCHES = 16
-# A list whose unconnected pairs outnumber its documents by more than this is split by a further coordinate first.
-PAIRS_PER_POSTING = 64
+COORDINATES = 64
+# Documents that share 80 % of their shingles agree in 38 of 64 coordinates except about once in 20,000 pairs.
+MATCHES = 38
+# Longer lists are compared with central members only.
+SHORT_LIST = 50
 
 _MULTIPLIERS = np.random.Generator(np.random.PCG64(11)).integers(0, 2**63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _PLACES = np.arange(COORDINATES, dtype=np.int64) << 32
@@ -61,40 +63,23 @@ def _shingle_sets(width: int):
     return run
 
 
-def _prefix(seen: int) -> F.Column:
-    """How many of its shared coordinates, rarest first, a document must post to meet a partner ``seen`` times."""
-    return F.size("tokens") - MATCHES + seen
+def _central_pairs(postings: DataFrame) -> DataFrame:
+    """Pairs each document with the most central one of its long lists that it is not connected to."""
+    # The best member of each component stands for it; of those, the best two differ from any document's component at least once.
+    best = postings.where(f"n > {SHORT_LIST}").groupBy("token", "label").agg(F.max(F.struct("weight", "node")).alias("hub"))
+    first = best.groupBy("token").agg(F.max(F.struct("hub", "label")).alias("first"), F.count("*").alias("labels")).where("labels > 1")
+    second = best.join(first, "token").where("label <> first.label").groupBy("token").agg(F.max("hub").alias("second"))
+    hubs = first.join(second, "token").select("token", "first", "second")
+    hub = F.when(F.col("label") == F.col("first.label"), F.col("second.node")).otherwise(F.col("first.hub.node"))
+    return postings.join(hubs, "token").select(F.col("node").alias("a"), hub.alias("b"))
 
 
-def _unconnected_pairs(nodes: DataFrame) -> Iterator[DataFrame]:
-    """Pairs ``(a, b)`` of nodes with different ``label`` that share a list, for every list.
-
-    A list with very many such pairs is not written out: its documents are
-    posted again under each further coordinate they share, which separates
-    documents that merely have a passage in common. Two documents with enough
-    collisions meet at every depth, so no pair is lost.
-    """
-    rows = nodes.select("node", "label", "tokens", F.posexplode(F.slice("tokens", 1, _prefix(1))).alias("place", "key"))
-    for seen in range(2, MATCHES + 2):
-        rows = rows.checkpoint()
-        sides = rows.groupBy("key", "label").agg(F.count("*").alias("n"))
-        lists = sides.groupBy("key").agg(F.sum("n").alias("n"), F.sum(F.col("n").cast("double") ** 2).alias("within"), F.count("*").alias("labels")).where("labels > 1")
-        lists = lists.select("key", ((F.col("n").cast("double") ** 2 - F.col("within")) / 2 > PAIRS_PER_POSTING * F.col("n")).alias("large")).checkpoint()
-        small = lists.where("not large" if seen <= MATCHES else "true").select("key")
-        # Pair the labels of a list first, then their documents: connected pairs are never made.
-        left = sides.join(small, "key").select("key", F.col("label").alias("la"))
-        labels = left.join(left.withColumnRenamed("la", "lb"), "key").where("la < lb")
-        pairs = labels.join(rows.select("key", F.col("label").alias("la"), F.col("node").alias("a")), ["key", "la"])
-        yield pairs.join(rows.select("key", F.col("label").alias("lb"), F.col("node").alias("b")), ["key", "lb"]).select("a", "b")
-        large = lists.where("large").select("key")
-        if seen > MATCHES or large.isEmpty():
-            return
-        further = F.posexplode(F.slice("tokens", F.col("place") + 2, F.greatest(F.lit(0), _prefix(seen) - F.col("place") - 1)))
-        rows = (
-            rows.join(large, "key")
-            .select("node", "label", "tokens", "place", "key", further.alias("step", "token"))
-            .select("node", "label", "tokens", (F.col("place") + 1 + F.col("step")).alias("place"), F.xxhash64("key", "token").alias("key"))
-        )
+def _short_list_pairs(postings: DataFrame, percent: int) -> DataFrame:
+    """All pairs of a short list that are not connected and of which neither has too many shingles for the other."""
+    short = postings.where(f"n <= {SHORT_LIST}").select("token", "node", "label", "n_shingles")
+    other = short.toDF("token", "node_b", "label_b", "n_shingles_b")
+    near = 100 * F.least("n_shingles", "n_shingles_b") >= percent * F.greatest("n_shingles", "n_shingles_b")
+    return short.join(other, "token").where((F.col("node") < F.col("node_b")) & (F.col("label") != F.col("label_b")) & near).select(F.col("node").alias("a"), F.col("node_b").alias("b"))
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
@@ -109,7 +94,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     kept. Ids must be distinct and not null; other columns are ignored.
 
     Documents with equal sets are handled as one, so a group of exact copies
-    costs one row, and near copies are first linked to one hub per list.
+    costs one row.
     """
     spark = docs.sparkSession
     folder = job_folder(spark, "near-duplicates")
@@ -123,39 +108,36 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     posted = sets.select("node", F.explode("signature").alias("token"))
     shared = posted.groupBy("token").agg(F.count("*").alias("n")).where("n > 1")
-    tokens = posted.join(shared, "token").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("n", "token"))).alias("tokens"))
-    tokens = tokens.where(F.size("tokens") >= MATCHES).select("node", F.col("tokens.token").alias("tokens"))
-    tokens.write.parquet(f"{folder}/tokens")
-    tokens = spark.read.parquet(f"{folder}/tokens")
+    tokens = posted.join(shared, "token").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("n", "token"))).alias("tokens"), F.sum("n").alias("weight"))
+    prefix = F.explode(F.slice("tokens", 1, F.size("tokens") - MATCHES + 1)).alias("list")
+    tokens = tokens.where(F.size("tokens") >= MATCHES).select("node", "weight", prefix).select("node", "weight", "list.*")
+    tokens.join(sets.select("node", "n_shingles"), "node").write.parquet(f"{folder}/postings")
+    postings = spark.read.parquet(f"{folder}/postings")
 
     # Full sets are only needed of documents that can reach the threshold at all.
-    texts.join(tokens.select("node"), "node", "left_semi").mapInPandas(_shingle_sets(width), "node long, shingles array<long>").write.parquet(f"{folder}/shingles")
+    posted = postings.select("node").distinct()
+    texts.join(posted.hint("merge"), "node", "left_semi").mapInPandas(_shingle_sets(width), "node long, shingles array<long>").write.parquet(f"{folder}/shingles")
     shingles = spark.read.parquet(f"{folder}/shingles")
-    sizes = tokens.join(sets, "node").select("node", "n_shingles", "signature")
+    signatures = sets.select("node", "signature")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         """The pairs with enough collisions whose full sets are alike."""
-        side = lambda table, name: table.toDF(name, *(f"{x}_{name}" for x in table.columns[1:]))
-        alike = (
-            pairs.distinct()
-            .join(side(sizes, "a"), "a")
-            .join(side(sizes, "b"), "b")
-            .where(100 * F.least("n_shingles_a", "n_shingles_b") >= percent * F.greatest("n_shingles_a", "n_shingles_b"))
-            .where(F.size(F.array_intersect("signature_a", "signature_b")) >= MATCHES)
-            .select("a", "b")
-        )
+        side = lambda table, name: table.toDF(name, f"{table.columns[1]}_{name}")
+        alike = pairs.distinct().join(side(signatures, "a"), "a").join(side(signatures, "b"), "b")
+        alike = alike.where(F.size(F.array_intersect("signature_a", "signature_b")) >= MATCHES).select("a", "b")
         both = alike.join(side(shingles, "a"), "a").join(side(shingles, "b"), "b")
         both = both.select("a", "b", F.size(F.array_intersect("shingles_a", "shingles_b")).alias("common"), (F.size("shingles_a") + F.size("shingles_b")).alias("total"))
-        return both.where(100 * F.col("common") >= percent * (F.col("total") - F.col("common"))).select("a", "b")
-
-    prefix = tokens.select("node", F.explode(F.slice("tokens", 1, _prefix(1))).alias("token"))
-    hubs = prefix.groupBy("token").agg(F.min("node").alias("hub"))
-    links = confirmed(prefix.join(hubs, "token").where("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b"))).checkpoint()
-    roots = connected_components(links)
-    labelled = tokens.join(roots, "node", "left").select("node", "tokens", F.coalesce("root", "node").alias("label"))
-    for pairs in _unconnected_pairs(labelled):
-        links = links.union(confirmed(pairs).checkpoint())
-    roots = connected_components(links)
+        return both.where(100 * F.col("common") >= percent * (F.col("total") - F.col("common"))).select("a", "b").checkpoint()
+
+    def labelled(roots: DataFrame) -> DataFrame:
+        return postings.join(roots, "node", "left").withColumn("label", F.coalesce("root", "node")).drop("root")
+
+    links = spark.createDataFrame([], "a long, b long")
+    roots = spark.createDataFrame([], "node long, root long")
+    while not (found := confirmed(_central_pairs(labelled(roots)))).isEmpty():
+        links = links.union(found)
+        roots = connected_components(links)
+    roots = connected_components(links.union(confirmed(_short_list_pairs(labelled(roots), percent))))
 
     component = sets.join(roots, "node", "left").select("n_shingles", "content", F.coalesce("root", "node").alias("component"))
     result = sketches.join(component, ["n_shingles", "content"], "left")
