@@ -145,7 +145,8 @@ def text_quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.999, i
     folder = job_folder(spark, "quality")
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     trusted = trusted.select(F.col(trusted.columns[0]).alias("id")).distinct()
-    model = spark.sparkContext.broadcast(train(texts.join(trusted, "id", "left_semi"), folder))
+    # Trusted ids grow with the corpus, so they are never broadcast, whatever their number today.
+    model = spark.sparkContext.broadcast(train(texts.join(trusted.hint("merge"), "id", "left_semi"), folder))
 
     texts.mapInPandas(_scorer(uuid.uuid4().hex, model), SCORES).write.parquet(f"{folder}/scores")
     scores = spark.read.parquet(f"{folder}/scores").join(docs.select(F.col(id_column).alias("id"), F.col(language_column).alias("language")), "id")
