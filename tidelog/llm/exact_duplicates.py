@@ -31,7 +31,9 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
     repeated = spark.read.parquet(f"{folder}/repeated")
     salted = repeated.groupBy("digest", F.pmod(F.xxhash64("id"), F.lit(SALTS)).alias("salt"), "text").agg(F.max("id").alias("keep_id"), F.count("*").alias("n"))
     groups = salted.groupBy("digest", "text").agg(F.max("keep_id").alias("keep_id"), F.sum("n").alias("group_size"))
+    # As a table, so that Spark can split the join where one text has very many copies.
+    groups.write.parquet(f"{folder}/groups")
 
-    copies = repeated.join(groups, ["digest", "text"]).select("id", "keep_id", "group_size", "digest")
+    copies = repeated.join(spark.read.parquet(f"{folder}/groups"), ["digest", "text"]).select("id", "keep_id", "group_size", "digest")
     single = digests.where("n = 1").select("id", F.col("id").alias("keep_id"), F.col("n").alias("group_size"), "digest")
     return single.union(copies).select("id", "keep_id", "group_size", (F.col("id") == F.col("keep_id")).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256"))
