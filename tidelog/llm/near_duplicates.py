@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidelog.llm.components import connected_components
@@ -63,23 +63,29 @@ def _shingle_sets(width: int):
     return run
 
 
-def _central_pairs(postings: DataFrame) -> DataFrame:
+def _near_in_size(one: str | Column, other: str | Column, percent: int) -> Column:
+    """Whether neither set has too many shingles for the other."""
+    return 100 * F.least(one, other) >= percent * F.greatest(one, other)
+
+
+def _central_pairs(postings: DataFrame, percent: int) -> DataFrame:
     """Pairs each document with the most central one of its long lists that it is not connected to."""
-    # The best member of each component stands for it; of those, the best two differ from any document's component at least once.
-    best = postings.where(f"n > {SHORT_LIST}").groupBy("token", "label").agg(F.max(F.struct("weight", "node")).alias("hub"))
+    # The best member of each component stands for it; the best two of a list leave one for every document.
+    best = postings.where(f"n > {SHORT_LIST}").groupBy("token", "label").agg(F.max(F.struct("weight", "node", "n_shingles")).alias("hub"))
     first = best.groupBy("token").agg(F.max(F.struct("hub", "label")).alias("first"), F.count("*").alias("labels")).where("labels > 1")
     second = best.join(first, "token").where("label <> first.label").groupBy("token").agg(F.max("hub").alias("second"))
     hubs = first.join(second, "token").select("token", "first", "second")
-    hub = F.when(F.col("label") == F.col("first.label"), F.col("second.node")).otherwise(F.col("first.hub.node"))
-    return postings.join(hubs, "token").select(F.col("node").alias("a"), hub.alias("b"))
+    hub = F.when(F.col("label") == F.col("first.label"), F.col("second")).otherwise(F.col("first.hub"))
+    pairs = postings.join(hubs, "token").withColumn("hub", hub).where(_near_in_size("n_shingles", "hub.n_shingles", percent))
+    return pairs.select(F.col("node").alias("a"), F.col("hub.node").alias("b")).distinct()
 
 
 def _short_list_pairs(postings: DataFrame, percent: int) -> DataFrame:
-    """All pairs of a short list that are not connected and of which neither has too many shingles for the other."""
+    """All pairs of a short list that are not connected."""
     short = postings.where(f"n <= {SHORT_LIST}").select("token", "node", "label", "n_shingles")
     other = short.toDF("token", "node_b", "label_b", "n_shingles_b")
-    near = 100 * F.least("n_shingles", "n_shingles_b") >= percent * F.greatest("n_shingles", "n_shingles_b")
-    return short.join(other, "token").where((F.col("node") < F.col("node_b")) & (F.col("label") != F.col("label_b")) & near).select(F.col("node").alias("a"), F.col("node_b").alias("b"))
+    apart = (F.col("node") < F.col("node_b")) & (F.col("label") != F.col("label_b")) & _near_in_size("n_shingles", "n_shingles_b", percent)
+    return short.join(other, "token").where(apart).select(F.col("node").alias("a"), F.col("node_b").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
@@ -123,7 +129,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     def confirmed(pairs: DataFrame) -> DataFrame:
         """The pairs with enough collisions whose full sets are alike."""
         side = lambda table, name: table.toDF(name, f"{table.columns[1]}_{name}")
-        alike = pairs.distinct().join(side(signatures, "a"), "a").join(side(signatures, "b"), "b")
+        alike = pairs.join(side(signatures, "a"), "a").join(side(signatures, "b"), "b")
         alike = alike.where(F.size(F.array_intersect("signature_a", "signature_b")) >= MATCHES).select("a", "b")
         both = alike.join(side(shingles, "a"), "a").join(side(shingles, "b"), "b")
         both = both.select("a", "b", F.size(F.array_intersect("shingles_a", "shingles_b")).alias("common"), (F.size("shingles_a") + F.size("shingles_b")).alias("total"))
@@ -132,10 +138,14 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     def labelled(roots: DataFrame) -> DataFrame:
         return postings.join(roots, "node", "left").withColumn("label", F.coalesce("root", "node")).drop("root")
 
-    links = spark.createDataFrame([], "a long, b long")
+    links = compared = spark.createDataFrame([], "a long, b long")
     roots = spark.createDataFrame([], "node long, root long")
-    while not (found := confirmed(_central_pairs(labelled(roots)))).isEmpty():
-        links = links.union(found)
+    while True:
+        pairs = _central_pairs(labelled(roots), percent).join(compared, ["a", "b"], "left_anti").checkpoint()
+        found = confirmed(pairs)
+        if found.isEmpty():
+            break
+        links, compared = links.union(found), compared.union(pairs)
         roots = connected_components(links)
     roots = connected_components(links.union(confirmed(_short_list_pairs(labelled(roots), percent))))
 
