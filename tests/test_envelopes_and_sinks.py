@@ -13,6 +13,7 @@ from tidelog.operators.requests import route_job_requests
 from tidelog.plans import exports
 from tidelog.plans import logs as log_plans
 from tidelog.sinks import tables
+from tidelog.streaming import jobs
 from tidelog.sources.live import start_positions
 from tidelog.sources.topics import RECORD_SCHEMA, distinct_records, read_topic
 
@@ -140,6 +141,8 @@ def test_routing(spark):
                                                                "add_stream_grade")
     assert (got[2].job, got[2].field) == ("drop_field", "device.os")
     assert (got[3].job, got[3].operator, got[3].literal) == ("filter_field", ">=", "10")
+    assert got[3].output_topic == jobs.filter_stream_name("price", ">=", "10")
+    assert got[14].output_topic == jobs.filter_stream_name("가", "=", " gold")
     assert got[4].accepted and got[4].warning == "operator_matches_nothing"
     assert (got[5].job, got[5].seconds, got[5].output_topic) == ("breakaway_alert", 21600,
                                                                  "breakaway_stream_21600sec")

@@ -80,7 +80,7 @@ def _two_runs(spark, staged, topics, start):
     for upto in (SLICES // 2, SLICES):
         for t in topics:
             _publish(staged[t], folders[t], upto)
-        streams = {t: topic_stream(spark, folders[t], f"{t}-*.parquet", max_files_per_trigger=1)
+        streams = {t: topic_stream(spark, f"{folders[t]}/{t}-*.parquet", max_files_per_trigger=1)
                    for t in topics}
         query = start(streams, work)
         query.awaitTermination()
@@ -106,10 +106,9 @@ def test_drop_field_stream(spark, staged):
 
 def test_breakaway_stream(spark, staged):
     def start(s, work):
-        return jobs.write_topic(jobs.breakaway_stream(s["main_logs"], 21600, 1775001600),
-                                f"{work}/out", f"{work}/ck")
+        return jobs.breakaway_stream(spark, s["main_logs"], 21600, f"{work}/out", f"{work}/ck", 1775001600)
     work = _two_runs(spark, staged, ["main_logs"], start)
-    got = spark.read.parquet(f"{work}/out")
+    got = tables.read_batches(spark, f"{work}/out")
     logs = read_topic(spark, f"{staged['source']}/main_logs.parquet")
     batch = activity.inactivity_alerts(activity.activity_changelog(logs), 21600, 1775001600)
     cols = ("partition_id", "record_offset", "user_key", "last_activity", "alert_value")
@@ -118,10 +117,10 @@ def test_breakaway_stream(spark, staged):
 
 def test_enrich_stream(spark, staged):
     def start(s, work):
-        return jobs.write_topic(jobs.enrich_stream(s["main_logs"], s["user_profiles"], "grade"),
-                                f"{work}/out", f"{work}/ck")
+        return jobs.enrich_stream(spark, s["main_logs"], s["user_profiles"], "grade", f"{work}/out",
+                                  f"{work}/ck")
     work = _two_runs(spark, staged, ["main_logs", "user_profiles"], start)
-    got = spark.read.parquet(f"{work}/out")
+    got = tables.read_batches(spark, f"{work}/out")
     src = staged["source"]
     batch = profiles.enrich_asof(read_topic(spark, f"{src}/main_logs.parquet"),
                                  read_topic(spark, f"{src}/user_profiles.parquet"), "grade")
@@ -193,3 +192,33 @@ def test_snapshot_enrichment_as_stream_static_join(spark, staged):
                                      current_profiles, "plan").distinct()
     cols = ("partition_id", "record_offset", "user_key", "matched", "msg_value")
     assert _pairs(got, *cols) == _pairs(batch, *cols)
+
+
+def test_unfinished_batch_is_written_again(spark):
+    """A part file left by a broken attempt neither counts as the batch nor adds rows to it."""
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = spark.range(8).selectExpr("0 AS partition_id", "id AS record_offset", "map('n', string(id)) AS fields")
+    rows.limit(3).selectExpr("partition_id AS source_partition", "record_offset AS source_offset", "fields AS row") \
+        .write.parquet(f"{work}/t/batch_id=0/attempt=a0")
+    assert tables.append_text_rows(spark, rows, f"{work}/t", 0)
+    assert _pairs(tables.read_text_table(spark, f"{work}/t"), "record_offset") == [(k,) for k in range(8)]
+
+
+def test_catch_up_does_not_depend_on_files_and_resumes(spark, data_dir):
+    """One file per topic partition, so that broker times overlap between files, added in two steps."""
+    source = f"{data_dir}/sf0.001"
+    folder, work = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    for table in ("main_logs", "user_profiles"):
+        records = spark.read.parquet(f"{source}/{table}.parquet")
+        records.where("partition_id < 2").repartition(3, "partition_id").write.parquet(f"{folder}/{table}.parquet")
+    cols = ("partition_id", "record_offset", "msg_value")
+    jobs.drop_field_catch_up(spark, folder, folder=work)
+    for table in ("main_logs", "user_profiles"):
+        records = spark.read.parquet(f"{source}/{table}.parquet")
+        records.where("partition_id >= 2").write.mode("append").parquet(f"{folder}/{table}.parquet")
+    logs = read_topic(spark, f"{source}/main_logs.parquet")
+    assert _pairs(jobs.drop_field_catch_up(spark, folder, folder=work), *cols) == \
+        _pairs(fields.drop_field(distinct_records(logs), "price"), *cols)
+    people = read_topic(spark, f"{source}/user_profiles.parquet")
+    assert _pairs(jobs.enrich_field_catch_up(spark, folder), *cols) == \
+        _pairs(profiles.enrich_asof(logs, people, "grade"), *cols)

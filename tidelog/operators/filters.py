@@ -21,6 +21,8 @@ log = logging.getLogger(__name__)
 
 NUMERIC_OPERATORS = (">", "<", ">=", "<=")
 OPERATORS = ("=",) + NUMERIC_OPERATORS
+# How the names of derived streams spell the operators.
+OPERATOR_NAMES = {"=": "eq", ">": "gt", "<": "lt", ">=": "ge", "<=": "le"}
 
 
 def _keep(records: DataFrame, name: str, condition) -> DataFrame:

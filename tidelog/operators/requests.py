@@ -28,7 +28,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidelog.operators.filters import OPERATORS
+from tidelog.operators.filters import OPERATOR_NAMES, OPERATORS
 
 PREFIX = "/kafka/"
 INT_MIN, INT_MAX = -2147483648, 2147483647
@@ -39,11 +39,17 @@ def _decode(segment: Column) -> Column:
     return F.try_url_decode(F.regexp_replace(segment, r"\+", "%2B"))
 
 
+def _encode(text: Column) -> Column:
+    """As the jobs name their streams: everything but letters, digits and ``_.-~`` as %XX."""
+    return F.replace(F.replace(F.replace(F.url_encode(text), F.lit("+"), F.lit("%20")),
+                               F.lit("%7E"), F.lit("~")), F.lit("*"), F.lit("%2A"))
+
+
 def route_job_requests(requests: DataFrame) -> DataFrame:
     """One row per request: the job it starts, its parameters, or why it is refused."""
     path, method = F.col("request_path"), F.col("http_method")
     under = path.startswith(PREFIX)
-    raw = F.when(under, F.split(F.substring(path, len(PREFIX) + 1, 1 << 20), "/", -1))
+    raw = F.when(under, F.split(F.substring(path, F.lit(len(PREFIX) + 1), F.length(path)), "/", -1))
     staged = requests.withColumn("_tl_raw", raw).withColumn(
         "_tl_seg", F.transform("_tl_raw", _decode)
     )
@@ -94,10 +100,12 @@ def route_job_requests(requests: DataFrame) -> DataFrame:
                  | (F.abs(numeric_literal) == float("inf"))), "literal_matches_nothing")
         .when((shape == "breakaway") & (seconds < 0), "negative_seconds_alerts_every_update")
     )
+    op_name = F.coalesce(*(F.when(op == o, n) for o, n in OPERATOR_NAMES.items()), _encode(op))
     output = (
-        F.when(job == "enrich_field", F.concat(F.lit("add_stream_"), field))
-        .when(job == "drop_field", F.concat(F.lit("delete_stream_"), field))
-        .when(job == "filter_field", F.concat_ws("_", F.lit("filter_stream"), field, op, literal))
+        F.when(job == "enrich_field", F.concat(F.lit("add_stream_"), _encode(field)))
+        .when(job == "drop_field", F.concat(F.lit("delete_stream_"), _encode(field)))
+        .when(job == "filter_field", F.concat_ws("_", F.lit("filter_stream"), _encode(field), op_name,
+                                                 _encode(literal)))
         .when(job == "breakaway_alert", F.concat(F.lit("breakaway_stream_"),
                                                  seconds.cast("string"), F.lit("sec")))
         .when(job == "export_topic", F.concat(topic, F.lit("_processed")))

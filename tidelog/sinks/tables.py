@@ -3,10 +3,10 @@
 A text table is what the export jobs write: one nullable STRING column per
 field name, no key, no update or delete, duplicates kept.  Two backends:
 
-* **Parquet folder** (``append_text_rows`` / ``read_text_table``): each
-  micro-batch lands in its own ``batch_id=N`` sub-folder.  A batch that is
-  already committed is skipped, so a retried batch never adds rows twice,
-  and nothing is ever deleted.  Spark matches Parquet columns without regard
+* **Parquet folder** (``append_text_rows`` / ``read_text_table``): each attempt
+  to write a micro-batch has its own sub-folder and is recorded once it is
+  complete.  Readers use recorded attempts only, so neither a retried batch
+  nor what a broken attempt left behind adds rows, and nothing is ever deleted.  Spark matches Parquet columns without regard
   to case, while field names such as ``price`` and ``Price`` must stay
   distinct columns, so each row is stored as a ``MAP<STRING,STRING>`` from
   column name to text: a column is present in a row exactly when its value
@@ -22,18 +22,17 @@ ignoring case, but not exactly, cannot be stored: such records are rejected.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# Column names are table metadata and are the only thing brought to the
-# driver; a batch that would need more columns than this fails loudly.
-MAX_COLUMNS = 10_000
-
 SOURCE_PARTITION = "source_partition"
 SOURCE_OFFSET = "source_offset"
 ROW_COLUMN = "row"
 BATCH_COLUMN = "batch_id"
+ATTEMPT_COLUMN = "attempt"
 
 
 def incoming_names(rows: DataFrame, fields: str = "fields", seen: str | None = None) -> DataFrame:
@@ -74,39 +73,44 @@ def case_clash(names: Column) -> Column:
     return F.size(F.array_distinct(F.transform(names, F.lower))) < F.size(names)
 
 
-def table_columns(spark: SparkSession, path: str) -> DataFrame | None:
-    """``column_name`` of every column a Parquet text table holds, or None before first use."""
+def committed_batches(spark: SparkSession, path: str) -> DataFrame:
+    """``batch_id, attempt`` of the batches that were written completely."""
+    schema = f"{BATCH_COLUMN} long, {ATTEMPT_COLUMN} string"
     try:
-        table = spark.read.parquet(path)
+        return spark.read.schema(schema).parquet(f"{path.rstrip('/')}-commits")
     except AnalysisException:
-        return None
-    return table.select(F.explode(F.map_keys(ROW_COLUMN)).alias("column_name")).distinct()
+        return spark.createDataFrame([], schema)
 
 
 def batch_committed(spark: SparkSession, path: str, batch_id: int) -> bool:
-    """Whether ``batch_id`` was committed to the table.
+    """Whether ``batch_id`` was written completely and recorded."""
+    return not committed_batches(spark, path).where(F.col(BATCH_COLUMN) == batch_id).isEmpty()
+
 
-    Only that batch's folder is looked at, so the check does not grow with
-    the table.  A write that failed before its commit leaves no data files
-    there, which reads as not committed.
+def write_batch(spark: SparkSession, rows: DataFrame, path: str, batch_id: int) -> bool:
+    """Write ``rows`` as batch ``batch_id``; False, writing nothing, when it is committed already.
+
+    The rows go to a folder of this attempt, which is recorded last.
     """
-    try:
-        spark.read.parquet(f"{path.rstrip('/')}/{BATCH_COLUMN}={batch_id}").schema
-        return True
-    except AnalysisException:
+    if batch_committed(spark, path, batch_id):
         return False
+    path, attempt = path.rstrip("/"), f"a{uuid.uuid4().hex}"
+    rows.write.parquet(f"{path}/{BATCH_COLUMN}={batch_id}/{ATTEMPT_COLUMN}={attempt}")
+    record = spark.createDataFrame([(batch_id, attempt)], f"{BATCH_COLUMN} long, {ATTEMPT_COLUMN} string")
+    record.coalesce(1).write.mode("append").parquet(f"{path}-commits")
+    return True
 
 
-def column_names(columns: DataFrame) -> list[str]:
-    """The ``column_name`` values of a table's column list (at most ``MAX_COLUMNS``)."""
-    return _bounded_names(columns.select("column_name").distinct())
+def read_batches(spark: SparkSession, path: str) -> DataFrame:
+    """All committed rows of a table written by ``write_batch``, with their ``batch_id``."""
+    rows = spark.read.parquet(path).withColumn(BATCH_COLUMN, F.col(BATCH_COLUMN).cast("long"))
+    committed = committed_batches(spark, path)
+    return rows.join(committed, [BATCH_COLUMN, ATTEMPT_COLUMN], "left_semi").drop(ATTEMPT_COLUMN)
 
 
-def _bounded_names(names: DataFrame) -> list[str]:
-    picked = [r[0] for r in names.limit(MAX_COLUMNS + 1).collect()]
-    if len(picked) > MAX_COLUMNS:
-        raise ValueError(f"more than {MAX_COLUMNS} distinct columns in one batch")
-    return sorted(picked)
+def column_names(columns: DataFrame) -> list[str]:
+    """The distinct ``column_name`` values of a table's column list, sorted."""
+    return sorted(r[0] for r in columns.select("column_name").distinct().collect())
 
 
 def append_text_rows(spark: SparkSession, rows: DataFrame, path: str, batch_id: int,
@@ -116,19 +120,17 @@ def append_text_rows(spark: SparkSession, rows: DataFrame, path: str, batch_id:
     Creates the table on first use.  Returns False, writing nothing, when
     the batch was already committed.
     """
-    if batch_committed(spark, path, batch_id):
-        return False
-    rows.select(
+    stored = rows.select(
         F.col("partition_id").alias(SOURCE_PARTITION),
         F.col("record_offset").alias(SOURCE_OFFSET),
         F.map_filter(F.col(fields), lambda k, v: v.isNotNull()).alias(ROW_COLUMN),
-    ).write.mode("append").parquet(f"{path.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
-    return True
+    )
+    return write_batch(spark, stored, path, batch_id)
 
 
 def read_text_table(spark: SparkSession, path: str) -> DataFrame:
     """The table as ``partition_id, record_offset, fields`` (non-NULL columns only)."""
-    return spark.read.parquet(path).select(
+    return read_batches(spark, path).select(
         F.col(SOURCE_PARTITION).alias("partition_id"),
         F.col(SOURCE_OFFSET).alias("record_offset"),
         F.col(ROW_COLUMN).alias("fields"),
@@ -137,15 +139,11 @@ def read_text_table(spark: SparkSession, path: str) -> DataFrame:
 
 def append_rejects(spark: SparkSession, rejects: DataFrame, path: str, batch_id: int) -> bool:
     """Append rejected records (``partition_id, record_offset, reason, msg_value``)."""
-    if batch_committed(spark, path, batch_id):
-        return False
-    rejects.select("partition_id", "record_offset", "reason", "msg_value").write.mode(
-        "append").parquet(f"{path.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
-    return True
+    return write_batch(spark, rejects.select("partition_id", "record_offset", "reason", "msg_value"), path, batch_id)
 
 
 def read_rejects(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop(BATCH_COLUMN)
+    return read_batches(spark, path).drop(BATCH_COLUMN)
 
 
 def add_column_statements(table: str, plan: DataFrame) -> DataFrame:
@@ -166,7 +164,7 @@ def append_jdbc_rows(spark: SparkSession, rows: DataFrame, catalog: str, table:
     existing columns by case should be filtered out by the caller.
     """
     existing = set(spark.table(f"{catalog}.{table}").columns)
-    names = _bounded_names(incoming_names(rows, fields))
+    names = column_names(incoming_names(rows, fields))
     for name in names:
         if name not in existing:
             spark.sql(f"ALTER TABLE {catalog}.{table} ADD COLUMNS (`{name}` STRING)")

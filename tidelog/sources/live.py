@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelog.operators.offsets import current_positions, log_ends
-from tidelog.sources.topics import spread_stream
 
 EARLIEST = -2
 
@@ -34,7 +33,7 @@ def kafka_topic_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
            .load())
     headers = F.transform(F.col("headers"), lambda h: F.struct(
         h["key"].alias("name"), h["value"].cast("string").alias("value")))
-    return spread_stream(raw).select(
+    return raw.select(
         F.col("partition").alias("partition_id"),
         F.col("offset").alias("record_offset"),
         F.col("timestamp").alias("broker_ts"),

@@ -63,33 +63,20 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if splits < cores else df
 
 
-def topic_stream(spark: SparkSession, folder: str, file_glob: str = "*",
-                 schema: T.StructType = RECORD_SCHEMA,
+def topic_stream(spark: SparkSession, path: str, schema: T.StructType = RECORD_SCHEMA,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read landed topic files as a stream, from the earliest file onwards.
+    """Read a landed topic as a stream, from the earliest file onwards.
 
-    Files already processed are recorded in the query's checkpoint, so a
-    restarted query resumes after the last committed micro-batch.  Each
-    micro-batch is spread over the cores (``spread_stream``).
+    ``path`` is a file, a folder of files, or a pattern of either.  Files
+    already processed are recorded in the query's checkpoint, so a restarted
+    query resumes after the last committed micro-batch.  Without
+    ``max_files_per_trigger`` a catch-up run takes all there is at once.
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return spread_stream(reader.parquet(folder))
-
-
-def spread_stream(stream: DataFrame) -> DataFrame:
-    """Spread each micro-batch over all cores before parsing.
-
-    A micro-batch holds a few files or topic partitions, far fewer than the
-    cores that parse it; a round-robin exchange of the raw records is cheap
-    next to parsing them.
-    """
-    try:
-        cores = stream.sparkSession.sparkContext.defaultParallelism
-    except Exception:
-        return stream
-    return stream.repartition(cores)
+    # As a pattern, the path may also name a single file.
+    return reader.parquet(path if "*" in path or "[" in path else f"{path[:-1]}[{path[-1]}]")
 
 
 def distinct_records(df: DataFrame) -> DataFrame:

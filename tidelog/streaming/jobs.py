@@ -5,46 +5,41 @@ with the same operators as the batch jobs and writes a derived stream.  The
 query's checkpoint records what was read and written, so a restarted job
 resumes after the last committed micro-batch without loss or repeats:
 
-* derived streams go to a Parquet file sink, which commits each
-  micro-batch exactly once;
-* per-user state (last activity, latest profile) lives in the state store
-  of ``applyInPandasWithState`` and survives restarts with the checkpoint;
-* continuously updated tables (update mode) and table exports are written
-  by ``foreachBatch`` into batch folders that a retried batch never
-  duplicates.
-
-Landed copies of a record share its ``broker_ts``; they are dropped with
-``dropDuplicatesWithinWatermark`` on ``(partition_id, record_offset)``, whose
-state is bounded by ``dedupe_delay`` of broker time.
+* derived streams of single records go to a Parquet file sink, which commits
+  each micro-batch exactly once;
+* jobs with state (as-of enrichment, last activity) run the batch operator on
+  each micro-batch and carry one row per user to the next, so a busy user is
+  split over tasks as in the batch job;
+* those jobs, continuously updated tables and table exports are written by
+  ``foreachBatch`` as recorded batches, which a retry never duplicates.
+
+Landed copies of a record are dropped by ``(partition_id, record_offset)``, no
+matter how far apart they arrive.
 
 The ``*_catch_up`` functions run a job over everything available now
 (``trigger(availableNow=True)``) and return what it wrote, as a batch
-DataFrame.
+DataFrame.  Each takes everything there is as one micro-batch, so its result
+does not depend on how the topic is cut into files.  Given the ``folder`` of
+an earlier run, it resumes there and reads only what is new.
 """
 
 from __future__ import annotations
 
+import time
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidelog.functions.json_fields import parse_body
 from tidelog.operators import fields, filters
-from tidelog.operators.activity import activity_values, alert_message, is_idle
+from tidelog.operators.activity import activity_changelog, activity_values, inactivity_alerts
 from tidelog.operators.keys import with_key
-from tidelog.operators.profiles import enrich_snapshot, enriched_body, versions
+from tidelog.operators.profiles import enrich_asof, enrich_snapshot
 from tidelog.plans.exports import export_records, sink_envelopes
 from tidelog.session import job_folder
 from tidelog.sinks import tables
-from tidelog.sources.topics import LOG_TOPIC, topic_stream
-from tidelog.streaming import state
+from tidelog.sources.topics import LOG_TOPIC, RECORD_COLUMNS, body_kind, table_path, topic_stream
 
-DEFAULT_DEDUPE_DELAY = "1 hour"
-# Files per micro-batch in catch-up runs.  Bounding micro-batches bounds what
-# one user's state function sees at once, however busy that user is.
-DEFAULT_FILES_PER_TRIGGER = 32
-_OP_NAMES = {"=": "eq", ">": "gt", "<": "lt", ">=": "ge", "<=": "le"}
 
 
 # --- stream names ---------------------------------------------------------------
@@ -59,7 +54,7 @@ def delete_stream_name(field: str) -> str:
 
 def filter_stream_name(field: str, op: str, literal: str) -> str:
     """Named after field, operator and literal, so different filters never share a stream."""
-    op_name = _OP_NAMES.get(op, quote(op, safe=""))
+    op_name = filters.OPERATOR_NAMES.get(op, quote(op, safe=""))
     return f"filter_stream_{quote(field, safe='')}_{op_name}_{quote(literal, safe='')}"
 
 
@@ -69,10 +64,13 @@ def breakaway_stream_name(seconds: int) -> str:
 
 # --- stream transformations ---------------------------------------------------------
 
-def once_per_offset(stream: DataFrame, identity: tuple[str, ...] = ("partition_id", "record_offset"),
-                    delay: str = DEFAULT_DEDUPE_DELAY) -> DataFrame:
-    """Drop landed copies of a record (they share ``broker_ts``) within ``delay`` of broker time."""
-    return stream.withWatermark("broker_ts", delay).dropDuplicatesWithinWatermark(list(identity))
+def once_per_offset(stream: DataFrame, *also: str) -> DataFrame:
+    """Drop landed copies of a record, however late they arrive.
+
+    The state is one key per record read; with the RocksDB state store it is
+    kept on disk and in the checkpoint.
+    """
+    return stream.dropDuplicates([*also, "partition_id", "record_offset"])
 
 
 def drop_field_stream(records: DataFrame, field: str) -> DataFrame:
@@ -85,69 +83,77 @@ def filter_field_stream(records: DataFrame, field: str, op: str, literal: str) -
     return out.select("partition_id", "record_offset", "broker_ts", "msg_key", "msg_value")
 
 
-def activity_stream(records: DataFrame) -> DataFrame:
-    """Running last activity per user: one row per record, state kept across micro-batches.
+def _start(stream: DataFrame, each, checkpoint: str, available_now: bool, mode: str = "append"):
+    """Run ``each(batch, batch_id)`` on every micro-batch."""
+    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(each)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
-    Parsing and keying happen in Spark; the state function only carries the
-    running maximum from one micro-batch to the next.
-    """
-    values = activity_values(once_per_offset(records)).select(
-        "partition_id", "record_offset", "broker_ts", "user_key",
-        F.coalesce("activity", F.lit(int(state.NO_ACTIVITY)).cast("bigint")).alias("activity"))
-    return values.groupBy("user_key").applyInPandasWithState(
-        state.running_max_state, state.ACTIVITY_OUTPUT, state.ACTIVITY_STATE,
-        "append", "NoTimeout").withColumn(
-        "last_activity", F.greatest(F.col("last_activity"), F.lit(0).cast("bigint")))
 
+def _carried(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+    """What the latest batch before ``batch_id`` left for the next one."""
+    before = tables.committed_batches(spark, path).where(F.col(tables.BATCH_COLUMN) < batch_id)
+    latest = before.agg(F.max(tables.BATCH_COLUMN)).first()[0]
+    if latest is None:
+        return None
+    return tables.read_batches(spark, path).where(F.col(tables.BATCH_COLUMN) == latest).drop(tables.BATCH_COLUMN)
 
-def breakaway_stream(records: DataFrame, seconds: int, as_of: int | None = None) -> DataFrame:
-    """Alerts for updates whose last activity is more than ``seconds`` before the clock.
+
+def breakaway_stream(spark: SparkSession, records: DataFrame, seconds: int, path: str, checkpoint: str,
+                     as_of: int | None = None, available_now: bool = True):
+    """Alert on updates whose last activity is more than ``seconds`` before the clock.
 
     ``as_of`` fixes the clock in epoch seconds; without it the clock is the
-    time of each micro-batch, as a live service sees it.
+    time of each micro-batch, as a live service sees it.  Alerts go to
+    ``path`` as recorded batches, each user's last activity to a table beside it.
+    """
+    users = f"{path.rstrip('/')}-users"
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        changelog, last = activity_changelog(batch), last_activity_updates(batch)
+        earlier = _carried(spark, users, batch_id)
+        if earlier is not None:
+            before = earlier.withColumnRenamed("last_activity", "before")
+            changelog = changelog.join(before, "user_key", "left").withColumn(
+                "last_activity", F.greatest("last_activity", "before")).drop("before")
+            last = last.unionByName(earlier).groupBy("user_key").agg(
+                F.max("last_activity").alias("last_activity"))
+        clock = as_of if as_of is not None else int(time.time())
+        alerts = inactivity_alerts(changelog, seconds, clock)
+        tables.write_batch(spark, last, users, batch_id)
+        tables.write_batch(spark, alerts, path, batch_id)
+        batch.unpersist()
+
+    return _start(once_per_offset(records), each, checkpoint, available_now)
+
+
+def enrich_stream(spark: SparkSession, logs: DataFrame, profiles: DataFrame, field: str, path: str,
+                  checkpoint: str, available_now: bool = True):
+    """Write logs with ``field`` set from the user's profile as it stood when the log arrived.
+
+    Logs go to ``path`` as recorded batches, each user's latest profile record
+    to a table beside it.  A log must not be read before the profiles that
+    precede it; a catch-up run reads both topics at once.
     """
-    last = F.col("last_activity")
-    if as_of is not None:
-        idle = is_idle(last, seconds, as_of)
-    else:
-        idle = F.unix_seconds(F.current_timestamp()) - last > F.lit(seconds).cast("bigint")
-    return activity_stream(records).where(idle).withColumn(
-        "alert_value", alert_message(F.col("user_key"), F.col("last_activity")))
-
-
-def enrich_stream(logs: DataFrame, profiles: DataFrame, field: str) -> DataFrame:
-    """Logs with ``field`` set from the user's profile as it stood when the log arrived."""
-    history = versions(profiles, field)
-    value = F.col("profile")
-    history = history.select(
-        "user_key", "broker_ts", F.lit(0).alias("side"),
-        "partition_id", "record_offset",
-        F.lit(None).cast("string").alias("msg_key"), F.lit(None).cast("string").alias("msg_value"),
-        value["is_object"].alias("p_is_object"), value["field"]["kind"].alias("p_kind"),
-        value["field"]["text"].alias("p_text"), value["field"]["json"].alias("p_json"),
-        value["profile_ts"].alias("p_ts"))
-    entries = with_key(logs.where(F.col("msg_value").isNotNull())).select(
-        "user_key", "broker_ts",
-        F.lit(1).alias("side"), "partition_id", "record_offset", "msg_key", "msg_value",
-        F.lit(None).cast("boolean").alias("p_is_object"), F.lit(None).cast("string").alias("p_kind"),
-        F.lit(None).cast("string").alias("p_text"), F.lit(None).cast("string").alias("p_json"),
-        F.lit(None).cast("timestamp").alias("p_ts"))
-    merged = once_per_offset(history.unionByName(entries),
-                             identity=("side", "partition_id", "record_offset"))
-    as_of = merged.groupBy("user_key").applyInPandasWithState(
-        state.latest_version_state, state.ENRICH_OUTPUT, state.ENRICH_STATE, "append", "NoTimeout")
-    profile = F.when(F.col("has_profile"), F.struct(
-        F.col("p_is_object").alias("is_object"),
-        F.when(F.col("p_kind").isNotNull(), F.struct(
-            F.lit(field).alias("name"), F.col("p_kind").alias("kind"),
-            F.col("p_text").alias("text"), F.col("p_json").alias("json"))).alias("field"),
-        F.col("p_ts").alias("profile_ts")))
-    parsed = parse_body(as_of.withColumn("_tl_profile", profile))
-    return parsed.select(
-        "partition_id", "record_offset", "user_key", "msg_key",
-        enriched_body(F.col("body_kind"), F.col("fields"), F.col("msg_value"),
-                        F.col("_tl_profile"), field).alias("msg_value"),
-        F.col("p_ts").alias("profile_ts"))
+    current = f"{path.rstrip('/')}-profiles"
+    both = logs.select(*RECORD_COLUMNS, F.lit("log").alias("topic")).unionByName(
+        profiles.select(*RECORD_COLUMNS, F.lit("profile").alias("topic")))
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        known = batch.where("topic = 'profile'").select(*RECORD_COLUMNS)
+        earlier = _carried(spark, current, batch_id)
+        if earlier is not None:
+            known = known.unionByName(earlier)
+        out = enrich_asof(batch.where("topic = 'log'").select(*RECORD_COLUMNS), known, field)
+        order = F.struct("broker_ts", "partition_id", "record_offset")
+        latest = with_key(known.where(F.col("msg_value").isNotNull())).groupBy("user_key").agg(
+            F.max_by(F.struct(*RECORD_COLUMNS), order).alias("record")).select("record.*")
+        tables.write_batch(spark, latest, current, batch_id)
+        tables.write_batch(spark, out, path, batch_id)
+        batch.unpersist()
+
+    return _start(once_per_offset(both, "topic"), each, checkpoint, available_now)
 
 
 def snapshot_enrich_stream(logs: DataFrame, current_profiles: DataFrame, field: str) -> DataFrame:
@@ -169,30 +175,27 @@ def write_topic(stream: DataFrame, path: str, checkpoint: str, available_now: bo
     return writer.start()
 
 
-def write_kafka(stream: DataFrame, servers: str, topic: str, checkpoint: str, key: str):
+def write_kafka(stream: DataFrame, servers: str, topic: str, checkpoint: str, key: str,
+                value: str = "msg_value"):
     """Append a derived stream to a Kafka topic (needs the Kafka connector on the classpath)."""
-    out = stream.select(F.col(key).alias("key"), F.col("msg_value").alias("value"))
+    out = stream.select(F.col(key).alias("key"), F.col(value).alias("value"))
     return out.writeStream.format("kafka").option("kafka.bootstrap.servers", servers).option(
         "topic", topic).option("checkpointLocation", checkpoint).start()
 
 
 def write_updates(stream: DataFrame, path: str, checkpoint: str, available_now: bool = True):
-    """Write the changed rows of an update-mode aggregate, one batch folder per micro-batch."""
+    """Write the changed rows of an update-mode aggregate, one recorded batch per micro-batch."""
     spark = stream.sparkSession
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        if not tables.batch_committed(spark, path, batch_id):
-            batch.write.mode("append").parquet(f"{path}/{tables.BATCH_COLUMN}={batch_id}")
+        tables.write_batch(spark, batch, path, batch_id)
 
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint) \
-        .foreachBatch(each)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return _start(stream, each, checkpoint, available_now, mode="update")
 
 
 def read_latest_rows(spark: SparkSession, path: str, key: str) -> DataFrame:
     """The current table behind an update changelog: each key's row from its latest batch."""
-    rows = spark.read.parquet(path)
+    rows = tables.read_batches(spark, path)
     data = [c for c in rows.columns if c not in (key, tables.BATCH_COLUMN)]
     latest = F.max_by(F.struct(*data), F.col(tables.BATCH_COLUMN))
     return rows.groupBy(key).agg(latest.alias("_tl_row")).select(key, "_tl_row.*")
@@ -200,14 +203,8 @@ def read_latest_rows(spark: SparkSession, path: str, key: str) -> DataFrame:
 
 # --- jobs over landed topic folders ------------------------------------------------------
 
-def _logs(spark: SparkSession, tables_dir: str,
-          max_files: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
-    return topic_stream(spark, tables_dir, "main_logs.parquet", max_files_per_trigger=max_files)
-
-
-def _profiles(spark: SparkSession, tables_dir: str,
-              max_files: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
-    return topic_stream(spark, tables_dir, "user_profiles.parquet", max_files_per_trigger=max_files)
+def _topic(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
+    return topic_stream(spark, table_path(tables_dir, table))
 
 
 def _run(query) -> None:
@@ -216,47 +213,48 @@ def _run(query) -> None:
         raise query.exception()
 
 
-def drop_field_catch_up(spark: SparkSession, tables_dir: str, field: str = "price") -> DataFrame:
-    folder, name = job_folder(spark, "drop_field_job"), delete_stream_name(field)
-    _run(write_topic(drop_field_stream(_logs(spark, tables_dir), field), f"{folder}/{name}",
-                     f"{folder}/_checkpoints/{name}"))
+def _derived(spark: SparkSession, stream: DataFrame, folder: str, name: str) -> DataFrame:
+    """Bring the derived stream ``name`` up to date and return all of it."""
+    _run(write_topic(stream, f"{folder}/{name}", f"{folder}/_checkpoints/{name}"))
     return spark.read.parquet(f"{folder}/{name}").select(
         "partition_id", "record_offset", "msg_key", "msg_value")
 
 
-def filter_field_catch_up(spark: SparkSession, tables_dir: str, field: str = "price",
-                          op: str = ">=", literal: str = "10") -> DataFrame:
-    folder, name = job_folder(spark, "filter_field_job"), filter_stream_name(field, op, literal)
-    _run(write_topic(filter_field_stream(_logs(spark, tables_dir), field, op, literal),
-                     f"{folder}/{name}", f"{folder}/_checkpoints/{name}"))
-    return spark.read.parquet(f"{folder}/{name}").select(
-        "partition_id", "record_offset", "msg_key", "msg_value")
+def drop_field_catch_up(spark: SparkSession, tables_dir: str, field: str = "price",
+                        folder: str | None = None) -> DataFrame:
+    stream = drop_field_stream(_topic(spark, tables_dir, "main_logs"), field)
+    return _derived(spark, stream, folder or job_folder(spark, "drop_field_job"), delete_stream_name(field))
 
 
-def enrich_field_catch_up(spark: SparkSession, tables_dir: str, field: str = "grade") -> DataFrame:
-    folder, name = job_folder(spark, "enrich_field_job"), add_stream_name(field)
-    stream = enrich_stream(_logs(spark, tables_dir), _profiles(spark, tables_dir), field)
-    _run(write_topic(stream, f"{folder}/{name}", f"{folder}/_checkpoints/{name}"))
-    return spark.read.parquet(f"{folder}/{name}").select(
+def filter_field_catch_up(spark: SparkSession, tables_dir: str, field: str = "price",
+                          op: str = ">=", literal: str = "10", folder: str | None = None) -> DataFrame:
+    stream = filter_field_stream(_topic(spark, tables_dir, "main_logs"), field, op, literal)
+    return _derived(spark, stream, folder or job_folder(spark, "filter_field_job"),
+                    filter_stream_name(field, op, literal))
+
+
+def enrich_field_catch_up(spark: SparkSession, tables_dir: str, field: str = "grade",
+                          folder: str | None = None) -> DataFrame:
+    folder, name = folder or job_folder(spark, "enrich_field_job"), add_stream_name(field)
+    logs, profiles = _topic(spark, tables_dir, "main_logs"), _topic(spark, tables_dir, "user_profiles")
+    _run(enrich_stream(spark, logs, profiles, field, f"{folder}/{name}", f"{folder}/_checkpoints/{name}"))
+    return tables.read_batches(spark, f"{folder}/{name}").select(
         "partition_id", "record_offset", "user_key", "msg_value")
 
 
 def breakaway_catch_up(spark: SparkSession, tables_dir: str, seconds: int = 21600,
-                       as_of: int = 1775001600) -> DataFrame:
-    folder, name = job_folder(spark, "breakaway_alert_job"), breakaway_stream_name(seconds)
-    stream = breakaway_stream(_logs(spark, tables_dir), seconds, as_of)
-    _run(write_topic(stream, f"{folder}/{name}", f"{folder}/_checkpoints/{name}"))
-    return spark.read.parquet(f"{folder}/{name}").select(
+                       as_of: int | None = 1775001600, folder: str | None = None) -> DataFrame:
+    folder, name = folder or job_folder(spark, "breakaway_alert_job"), breakaway_stream_name(seconds)
+    _run(breakaway_stream(spark, _topic(spark, tables_dir, "main_logs"), seconds, f"{folder}/{name}",
+                          f"{folder}/_checkpoints/{name}", as_of))
+    return tables.read_batches(spark, f"{folder}/{name}").select(
         "partition_id", "record_offset", "user_key", "last_activity", "alert_value")
 
 
-def live_alerts_catch_up(spark: SparkSession, tables_dir: str, seconds: int = 21600) -> DataFrame:
+def live_alerts_catch_up(spark: SparkSession, tables_dir: str, seconds: int = 21600,
+                         folder: str | None = None) -> DataFrame:
     """Alerts against the wall clock of each micro-batch, as the live service raises them."""
-    folder, name = job_folder(spark, "inactivity_alerts_live"), breakaway_stream_name(seconds)
-    stream = breakaway_stream(_logs(spark, tables_dir), seconds, as_of=None)
-    _run(write_topic(stream, f"{folder}/{name}", f"{folder}/_checkpoints/{name}"))
-    return spark.read.parquet(f"{folder}/{name}").select(
-        "partition_id", "record_offset", "user_key", "last_activity", "alert_value")
+    return breakaway_catch_up(spark, tables_dir, seconds, as_of=None, folder=folder)
 
 
 def last_activity_updates(records: DataFrame) -> DataFrame:
@@ -280,16 +278,16 @@ def latest_profile_updates(records: DataFrame) -> DataFrame:
         F.col("_tl_last.broker_ts").alias("broker_ts"))
 
 
-def last_activity_catch_up(spark: SparkSession, tables_dir: str) -> DataFrame:
-    folder = job_folder(spark, "last_activity_stream")
-    _run(write_updates(last_activity_updates(_logs(spark, tables_dir)), f"{folder}/updates",
+def last_activity_catch_up(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    folder = folder or job_folder(spark, "last_activity_stream")
+    _run(write_updates(last_activity_updates(_topic(spark, tables_dir, "main_logs")), f"{folder}/updates",
                        f"{folder}/_checkpoints/updates"))
     return read_latest_rows(spark, f"{folder}/updates", "user_key")
 
 
-def latest_profiles_catch_up(spark: SparkSession, tables_dir: str) -> DataFrame:
-    folder = job_folder(spark, "latest_profiles_stream")
-    _run(write_updates(latest_profile_updates(_profiles(spark, tables_dir)), f"{folder}/updates",
+def latest_profiles_catch_up(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    folder = folder or job_folder(spark, "latest_profiles_stream")
+    _run(write_updates(latest_profile_updates(_topic(spark, tables_dir, "user_profiles")), f"{folder}/updates",
                        f"{folder}/_checkpoints/updates"))
     return read_latest_rows(spark, f"{folder}/updates", "user_key")
 
@@ -300,16 +298,13 @@ def export_stream(spark: SparkSession, records: DataFrame, table: str, rejects:
     def each(batch: DataFrame, batch_id: int) -> None:
         export_records(spark, batch, table, rejects, batch_id)
 
-    writer = once_per_offset(records).writeStream.option("checkpointLocation", checkpoint) \
-        .foreachBatch(each)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return _start(once_per_offset(records), each, checkpoint, available_now)
 
 
-def export_topic_catch_up(spark: SparkSession, tables_dir: str, topic: str = LOG_TOPIC) -> DataFrame:
-    folder = job_folder(spark, f"{topic}_export")
-    stream = topic_stream(spark, tables_dir, f"{topic}.parquet",
-                          max_files_per_trigger=DEFAULT_FILES_PER_TRIGGER)
+def export_topic_catch_up(spark: SparkSession, tables_dir: str, topic: str = LOG_TOPIC,
+                          folder: str | None = None) -> DataFrame:
+    folder = folder or job_folder(spark, f"{topic}_export")
+    stream = _topic(spark, tables_dir, topic)
     _run(export_stream(spark, stream, f"{folder}/table", f"{folder}/rejects",
                        f"{folder}/_checkpoints/export"))
     return tables.read_text_table(spark, f"{folder}/table")
@@ -321,20 +316,16 @@ def sink_envelopes_stream(spark: SparkSession, records: DataFrame, existing: Dat
     def each(batch: DataFrame, batch_id: int) -> None:
         sink_envelopes(spark, batch, existing, table, rejects, batch_id)
 
-    writer = once_per_offset(records).writeStream.option("checkpointLocation", checkpoint) \
-        .foreachBatch(each)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return _start(once_per_offset(records), each, checkpoint, available_now)
 
 
 def sink_envelopes_catch_up(spark: SparkSession, tables_dir: str,
-                            target: str = "wrapped_records_sink") -> DataFrame:
+                            target: str = "wrapped_records_sink", folder: str | None = None) -> DataFrame:
     """Unwrap the processed topic into ``target``, whose columns the catalog table lists."""
-    folder = job_folder(spark, target)
+    folder = folder or job_folder(spark, target)
     existing = spark.read.parquet(f"{tables_dir.rstrip('/')}/sink_columns.parquet").where(
         F.col("table_name") == target).select("column_name").distinct()
-    stream = topic_stream(spark, tables_dir, "wrapped_records.parquet",
-                          max_files_per_trigger=DEFAULT_FILES_PER_TRIGGER)
+    stream = _topic(spark, tables_dir, "wrapped_records")
     _run(sink_envelopes_stream(spark, stream, existing, f"{folder}/table", f"{folder}/rejects",
                                f"{folder}/_checkpoints/sink"))
     return tables.read_text_table(spark, f"{folder}/table")
@@ -342,6 +333,5 @@ def sink_envelopes_catch_up(spark: SparkSession, tables_dir: str,
 
 def landing_stream(records: DataFrame) -> DataFrame:
     """The landed topic once per offset, unchanged, with the kind of each body."""
-    from tidelog.sources.topics import RECORD_COLUMNS, body_kind
     return once_per_offset(records.select(*RECORD_COLUMNS)).withColumn(
         "body_kind", body_kind(F.col("msg_value")))
