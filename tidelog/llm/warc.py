@@ -34,6 +34,10 @@ def write_warc(pages: DataFrame, folder: str, date: str, id_column: str = "page_
     large = pages.where(F.col("size") >= LEAST_REVISITED).select("id", "digest", "size")
     groups = large.groupBy("digest", "size").agg(F.max("id").alias("first"), F.count("*").alias("n")).where("n > 1")
     revisits = large.join(groups, ["digest", "size"]).where("id <> first").select("id", "first")
+    # As a table its size is known, and Spark need not shuffle all payloads for a few revisits.
+    work = job_folder(pages.sparkSession, "revisits")
+    revisits.write.parquet(work)
+    revisits = pages.sparkSession.read.parquet(work)
 
     def header(name: str, value: Column) -> Column:
         return F.coalesce(F.concat(F.lit(f"{name}: "), value, F.lit("\r\n")), F.lit(""))
