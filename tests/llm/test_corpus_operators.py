@@ -80,6 +80,27 @@ def test_near_copies_of_one_text_are_one_group(spark):
     assert Counter(r.component for r in found.collect()) == Counter({0: 120} | {k: 1 for k in range(200, 300)})
 
 
+def test_groups_near_the_threshold_equal_all_pairs(spark):
+    """Many versions of one text, some just above and some just below the threshold to each other."""
+    rng, base = random.Random(9), _words(7, 200)
+    versions = []
+    for k in range(160):
+        words = list(base)
+        for at in rng.sample(range(200), rng.randint(2, 9)):
+            words[at] = f"edit{k}x{at}"
+        versions.append(words[: rng.choice([200, 200, 190, 165])])
+    sets = [{tuple(words[i : i + 4]) for i in range(len(words) - 3)} for words in versions]
+    component = list(range(len(sets)))
+    for b in range(len(sets)):
+        for a in range(b):
+            if component[a] != component[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                low, high = sorted((component[a], component[b]))
+                component = [low if x == high else x for x in component]
+    assert 10 < len(set(component)) < 150
+    found = near_duplicates(spark.createDataFrame([(k, " ".join(words)) for k, words in enumerate(versions)], "doc_id long, text string"), width=4)
+    assert {r.id: r.component for r in found.collect()} == dict(enumerate(component))
+
+
 def test_apportionment_equals_awarding_one_seat_at_a_time(spark):
     rng = random.Random(4)
     votes = {(group, party): float(rng.choice([0, 1, 3, 50, 1000, 99_999])) for group in "xy" for party in range(12)}

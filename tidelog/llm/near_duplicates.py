@@ -5,9 +5,11 @@ signatures agree in at least ``MATCHES`` coordinates also agree in one of the
 rarest ``COORDINATES - MATCHES + 1`` of either, so only that prefix is posted,
 and coordinates that no other document has are never posted at all. In a long
 list, documents are compared with its most central member, which connects a
-large group of copies without pairing them; then the pairs of short lists that
-are not connected yet are compared. A pair has its collisions counted and,
-from the threshold on, is confirmed on the full shingle sets.
+large group of copies without pairing them. Then the documents that are not
+connected yet are compared: within short lists all of them, and for long lists
+those that share a shingle early enough, from the rarest on, to reach the
+threshold. A pair has its collisions counted and, from the threshold on, is
+confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -26,8 +28,10 @@ from tidelog.session import job_folder
 COORDINATES = 64
 # Documents that share 80 % of their shingles agree in 38 of 64 coordinates except about once in 20,000 pairs.
 MATCHES = 38
-# Longer lists are compared with central members only.
+# The pairs of longer lists are searched by rare shingles.
 SHORT_LIST = 50
+# Sets are searched by classes of size, each about 5 % wide.
+SIZE_CLASSES = 20
 
 _MULTIPLIERS = np.random.Generator(np.random.PCG64(11)).integers(0, 2**63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _PLACES = np.arange(COORDINATES, dtype=np.int64) << 32
@@ -88,6 +92,37 @@ def _short_list_pairs(postings: DataFrame, percent: int) -> DataFrame:
     return short.join(other, "token").where(apart).select(F.col("node").alias("a"), F.col("node_b").alias("b")).distinct()
 
 
+def _long_list_pairs(postings: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
+    """Pairs in long lists that are not connected and may share enough shingles.
+
+    Shingles are ordered from the rarest on. The first one that two sets have in
+    common bounds what they share: no more than either has from there on. So a
+    shingle finds only partners of a size for which that is enough, and most
+    shingles find none. Shingles of one component alone connect nothing new;
+    they count as the rarest and are left out.
+    """
+    long = postings.where(f"n > {SHORT_LIST}")
+    apart = F.min("label") != F.max("label")
+    mixed = long.groupBy("token").agg(apart.alias("apart")).where("apart").select("token")
+    members = long.join(mixed, "token").select("node", "label", "n_shingles").distinct()
+
+    posted = shingles.join(members, "node").select("node", "label", F.explode("shingles").alias("shingle"))
+    shared = posted.groupBy("shingle").agg(F.count("*").alias("n"), apart.alias("apart")).where("apart").select("shingle", "n")
+    ordered = posted.select("node", "shingle").join(shared, "shingle").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("all"))
+    posted = ordered.select("node", F.size("all").alias("count"), F.posexplode("all").alias("place", "one")).join(members, "node")
+    posted = posted.select("node", "label", "n_shingles", "one.shingle", (F.col("count") - F.col("place")).alias("rest"))
+
+    size_class = lambda size: F.floor(SIZE_CLASSES * F.log(size))
+    smallest = F.ceil(F.col("n_shingles") * percent / 100)
+    largest = F.floor(F.col("rest") * (100 + percent) / percent) - F.col("n_shingles")
+    posted = posted.where(largest >= smallest).withColumn("own", size_class("n_shingles"))
+    posted = posted.withColumn("sought", F.explode(F.sequence(size_class(smallest), size_class(largest))))
+    other = posted.select("shingle", F.col("own").alias("sought"), F.col("sought").alias("own"), *(F.col(x).alias(f"{x}_b") for x in ("node", "label", "n_shingles", "rest")))
+    enough = (100 + percent) * F.least("rest", "rest_b") >= percent * (F.col("n_shingles") + F.col("n_shingles_b"))
+    pairs = posted.join(other, ["shingle", "own", "sought"]).where((F.col("node") < F.col("node_b")) & (F.col("label") != F.col("label_b")) & enough)
+    return pairs.select(F.col("node").alias("a"), F.col("node_b").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
     """One row per document: ``id, n_shingles, component, kept``.
 
@@ -147,7 +182,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
             break
         links, compared = links.union(found), compared.union(pairs)
         roots = connected_components(links)
-    roots = connected_components(links.union(confirmed(_short_list_pairs(labelled(roots), percent))))
+    rest = labelled(roots)
+    pairs = _short_list_pairs(rest, percent).union(_long_list_pairs(rest, shingles, percent)).distinct()
+    roots = connected_components(links.union(confirmed(pairs)))
 
     component = sets.join(roots, "node", "left").select("n_shingles", "content", F.coalesce("root", "node").alias("component"))
     result = sketches.join(component, ["n_shingles", "content"], "left")
