@@ -45,9 +45,16 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return _PLACES | (least >> np.uint64(32)).astype(np.int64)
 
 
+def _few(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The same rows a few at a time, so that a worker never holds the results of a whole batch."""
+    for batch in batches:
+        for at in range(0, len(batch), 200):
+            yield batch[at : at + 200]
+
+
 def _sketches(width: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in _few(batches):
             rows = []
             for key, text in batch.itertuples(index=False):
                 found = shingle_hashes(text, width)
@@ -61,7 +68,7 @@ def _sketches(width: int):
 
 def _shingle_sets(width: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in _few(batches):
             yield pd.DataFrame({"node": batch["node"], "shingles": [shingle_hashes(x, width).astype(np.int64) for x in batch["text"]]})
 
     return run
