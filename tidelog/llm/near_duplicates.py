@@ -29,7 +29,7 @@ COORDINATES = 64
 # Documents that share 80 % of their shingles agree in 38 of 64 coordinates except about once in 20,000 pairs.
 MATCHES = 38
 # The pairs of longer lists are searched by rare shingles.
-SHORT_LIST = 50
+SHORT_LIST = 10
 # Sets are searched by classes of size, each about 5 % wide.
 SIZE_CLASSES = 20
 
@@ -80,14 +80,10 @@ def _near_in_size(one: str | Column, other: str | Column, percent: int) -> Colum
 
 
 def _central_pairs(postings: DataFrame, percent: int) -> DataFrame:
-    """Pairs each document with the most central one of its long lists that it is not connected to."""
-    # The best member of each component stands for it; the best two of a list leave one for every document.
-    best = postings.where(f"n > {SHORT_LIST}").groupBy("token", "label").agg(F.max(F.struct("weight", "node", "n_shingles")).alias("hub"))
-    first = best.groupBy("token").agg(F.max(F.struct("hub", "label")).alias("first"), F.count("*").alias("labels")).where("labels > 1")
-    second = best.join(first, "token").where("label <> first.label").groupBy("token").agg(F.max("hub").alias("second"))
-    hubs = first.join(second, "token").select("token", "first", "second")
-    hub = F.when(F.col("label") == F.col("first.label"), F.col("second")).otherwise(F.col("first.hub"))
-    pairs = postings.join(hubs, "token").withColumn("hub", hub).where(_near_in_size("n_shingles", "hub.n_shingles", percent))
+    """Pairs each document with the most central one of each of its long lists."""
+    long = postings.where(f"n > {SHORT_LIST}")
+    hubs = long.groupBy("token").agg(F.max(F.struct("weight", "node", "n_shingles")).alias("hub"))
+    pairs = long.join(hubs, "token").where((F.col("node") != F.col("hub.node")) & _near_in_size("n_shingles", "hub.n_shingles", percent))
     return pairs.select(F.col("node").alias("a"), F.col("hub.node").alias("b")).distinct()
 
 
@@ -177,19 +173,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         both = both.select("a", "b", F.size(F.array_intersect("shingles_a", "shingles_b")).alias("common"), (F.size("shingles_a") + F.size("shingles_b")).alias("total"))
         return both.where(100 * F.col("common") >= percent * (F.col("total") - F.col("common"))).select("a", "b").checkpoint()
 
-    def labelled(roots: DataFrame) -> DataFrame:
-        return postings.join(roots, "node", "left").withColumn("label", F.coalesce("root", "node")).drop("root")
-
-    links = compared = spark.createDataFrame([], "a long, b long")
-    roots = spark.createDataFrame([], "node long, root long")
-    while True:
-        pairs = _central_pairs(labelled(roots), percent).join(compared, ["a", "b"], "left_anti").checkpoint()
-        found = confirmed(pairs)
-        if found.isEmpty():
-            break
-        links, compared = links.union(found), compared.union(pairs)
-        roots = connected_components(links)
-    rest = labelled(roots)
+    links = confirmed(_central_pairs(postings, percent))
+    rest = postings.join(connected_components(links), "node", "left").withColumn("label", F.coalesce("root", "node")).drop("root")
     pairs = _short_list_pairs(rest, percent).union(_long_list_pairs(rest, shingles, percent)).distinct()
     roots = connected_components(links.union(confirmed(pairs)))
 
