@@ -28,14 +28,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     are not listed. Each pass shuffles only the links and ends in a reliable
     checkpoint; the number of passes grows with the logarithm of the longest
     chain, and a node with very many neighbours is reduced before it is joined.
+    The first pass reads ``links`` more than once, so store them before.
     """
     a, b = links.columns
-    links = links.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct().checkpoint()
-    before = None
+    links = links.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b"))
     while True:
-        # The sum of hashes tells whether a pass changed any link; decimals keep it from overflowing.
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
-        if state == before:
-            return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
-        before = state
         links = _gather(_pull(links)).checkpoint()
+        # Done when every node has one link, to a node that has none itself.
+        ends = links.select("a", F.lit(1).alias("up"), F.lit(0).alias("down")).union(links.select("b", F.lit(0), F.lit(1)))
+        unsettled = ends.groupBy("a").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up > 1 or up = 1 and down = 1")
+        if unsettled.count() == 0:
+            return links.select(F.col("a").alias("node"), F.col("b").alias("root"))

@@ -74,6 +74,12 @@ def _shingle_sets(width: int):
     return run
 
 
+def _stored(table: DataFrame, path: str) -> DataFrame:
+    """The same rows from a table of their own, so that later steps do not compute them again."""
+    table.write.parquet(path)
+    return table.sparkSession.read.parquet(path)
+
+
 def _near_in_size(one: str | Column, other: str | Column, percent: int) -> Column:
     """Whether neither set has too many shingles for the other."""
     return 100 * F.least(one, other) >= percent * F.greatest(one, other)
@@ -95,7 +101,7 @@ def _short_list_pairs(postings: DataFrame, percent: int) -> DataFrame:
     return short.join(other, "token").where(apart).select(F.col("node").alias("a"), F.col("node_b").alias("b")).distinct()
 
 
-def _long_list_pairs(postings: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
+def _long_list_pairs(postings: DataFrame, shingles: DataFrame, percent: int, folder: str) -> DataFrame:
     """Pairs in long lists that are not connected and may share enough shingles.
 
     Shingles are ordered from the rarest on. The first one that two sets have in
@@ -107,7 +113,7 @@ def _long_list_pairs(postings: DataFrame, shingles: DataFrame, percent: int) ->
     long = postings.where(f"n > {SHORT_LIST}")
     apart = F.min("label") != F.max("label")
     mixed = long.groupBy("token").agg(apart.alias("apart")).where("apart").select("token")
-    members = long.join(mixed, "token").select("node", "label", "n_shingles").distinct()
+    members = _stored(long.join(mixed, "token").select("node", "label", "n_shingles").distinct(), f"{folder}/members")
 
     posted = shingles.join(members, "node").select("node", "label", F.explode("shingles").alias("shingle"))
     shared = posted.groupBy("shingle").agg(F.count("*").alias("n"), apart.alias("apart")).where("apart").select("shingle", "n")
@@ -118,8 +124,8 @@ def _long_list_pairs(postings: DataFrame, shingles: DataFrame, percent: int) ->
     size_class = lambda size: F.floor(SIZE_CLASSES * F.log(size))
     smallest = F.ceil(F.col("n_shingles") * percent / 100)
     largest = F.floor(F.col("rest") * (100 + percent) / percent) - F.col("n_shingles")
-    posted = posted.where(largest >= smallest).withColumn("own", size_class("n_shingles"))
-    posted = posted.withColumn("sought", F.explode(F.sequence(size_class(smallest), size_class(largest))))
+    posted = _stored(posted.where(largest >= smallest).withColumn("own", size_class("n_shingles")).withColumn("smallest", smallest).withColumn("largest", largest), f"{folder}/rare")
+    posted = posted.withColumn("sought", F.explode(F.sequence(size_class("smallest"), size_class("largest"))))
     other = posted.select("shingle", F.col("own").alias("sought"), F.col("sought").alias("own"), *(F.col(x).alias(f"{x}_b") for x in ("node", "label", "n_shingles", "rest")))
     enough = (100 + percent) * F.least("rest", "rest_b") >= percent * (F.col("n_shingles") + F.col("n_shingles_b"))
     pairs = posted.join(other, ["shingle", "own", "sought"]).where((F.col("node") < F.col("node_b")) & (F.col("label") != F.col("label_b")) & enough)
@@ -140,28 +146,24 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     Documents with equal sets are handled as one, so a group of exact copies
     costs one row.
     """
-    spark = docs.sparkSession
-    folder = job_folder(spark, "near-duplicates")
+    folder = job_folder(docs.sparkSession, "near-duplicates")
     texts = docs.select(F.col(id_column).alias("node"), F.col(text_column).alias("text"))
-    texts.mapInPandas(_sketches(width), "id long, n_shingles long, content binary, signature array<long>").write.parquet(f"{folder}/sketches")
-    sketches = spark.read.parquet(f"{folder}/sketches")
+    sketches = _stored(texts.mapInPandas(_sketches(width), "id long, n_shingles long, content binary, signature array<long>"), f"{folder}/sketches")
 
     sets = sketches.where("n_shingles > 0").groupBy("n_shingles", "content").agg(F.min("id").alias("node"), F.first("signature").alias("signature"))
-    sets.write.parquet(f"{folder}/sets")
-    sets = spark.read.parquet(f"{folder}/sets")
+    sets = _stored(sets, f"{folder}/sets")
 
     posted = sets.select("node", F.explode("signature").alias("token"))
     shared = posted.groupBy("token").agg(F.count("*").alias("n")).where("n > 1")
     tokens = posted.join(shared, "token").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("n", "token"))).alias("tokens"), F.sum("n").alias("weight"))
     prefix = F.explode(F.slice("tokens", 1, F.size("tokens") - MATCHES + 1)).alias("list")
     tokens = tokens.where(F.size("tokens") >= MATCHES).select("node", "weight", prefix).select("node", "weight", "list.*")
-    tokens.join(sets.select("node", "n_shingles"), "node").write.parquet(f"{folder}/postings")
-    postings = spark.read.parquet(f"{folder}/postings")
+    postings = _stored(tokens.join(sets.select("node", "n_shingles"), "node"), f"{folder}/postings")
 
     # Full sets are only needed of documents that can reach the threshold at all.
     posted = postings.select("node").distinct()
-    texts.join(posted.hint("merge"), "node", "left_semi").mapInPandas(_shingle_sets(width), "node long, shingles array<long>").write.parquet(f"{folder}/shingles")
-    shingles = spark.read.parquet(f"{folder}/shingles")
+    texts = texts.join(posted.hint("merge"), "node", "left_semi")
+    shingles = _stored(texts.mapInPandas(_shingle_sets(width), "node long, shingles array<long>"), f"{folder}/shingles")
     signatures = sets.select("node", "signature")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
@@ -175,7 +177,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     links = confirmed(_central_pairs(postings, percent))
     rest = postings.join(connected_components(links), "node", "left").withColumn("label", F.coalesce("root", "node")).drop("root")
-    pairs = _short_list_pairs(rest, percent).union(_long_list_pairs(rest, shingles, percent)).distinct()
+    rest = _stored(rest, f"{folder}/labelled")
+    pairs = _short_list_pairs(rest, percent).union(_long_list_pairs(rest, shingles, percent, folder)).distinct()
     roots = connected_components(links.union(confirmed(pairs)))
 
     component = sets.join(roots, "node", "left").select("n_shingles", "content", F.coalesce("root", "node").alias("component"))
