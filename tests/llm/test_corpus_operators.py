@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 from tidelog.llm.exact_duplicates import exact_duplicates
 from tidelog.llm.html_text import extract_text, main_text
 from tidelog.llm.jobs import tokenizer_path
-from tidelog.llm.licenses import license_statements
+from tidelog.llm.licenses import TemplateIndex, known_templates, license_statements
 from tidelog.llm.mixing import BLOCK, apportion, mix_sources
 from tidelog.llm.near_duplicates import near_duplicates
 from tidelog.llm.packing import pack_documents
@@ -220,6 +220,28 @@ def test_license_statements(spark):
     ]
 
 
+def test_licenses_are_told_apart():
+    index = TemplateIndex(known_templates())
+    named = {
+        "Released under the BSD License": "BSD",
+        "Licensed under CC BY-SA 4.0": "CC-BY-SA-4.0",
+        "Licensed under CC BY-NC-ND 3.0": "CC-BY-NC-ND-3.0",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License": "CC-BY-NC-4.0",
+        "This work is licensed under the GNU General Public License, version 2": "GPL-2.0",
+        "Licensed under the GNU Lesser General Public License, version 2.1": "LGPL-2.1",
+        "Licensed under the GNU Affero General Public License v3": "AGPL-3.0",
+        "Released under the Mozilla Public License 2.0": "MPL-2.0",
+        "Released under the ISC License": "ISC",
+    }
+    for text, license in named.items():
+        assert index.matches(f"Some words that is all. {text}. More words", 0.8) == [(license, 1.0, 24, 24 + len(text), text)]
+    assert index.matches("Released under the Village License.", 0.8) == []
+    # Whole texts, with a few words changed.
+    for license in ("MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "Apache-2.0", "MPL-2.0"):
+        text = known_templates()[license][0].replace("WARRANTIES", "PROMISES OF ANY KIND")
+        assert [x[0] for x in index.matches(f"Made by me. {text}", 0.8)] == [license]
+
+
 def test_quality(spark, docs, nothing):
     rng = random.Random(8)
     syllables = ["ka", "lo", "mi", "ren", "tos", "ul"]
