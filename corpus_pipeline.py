@@ -20,33 +20,52 @@ from tidelog.llm.quality import text_quality
 from tidelog.session import job_folder
 
 
+# Tells rows apart where a ``doc_id`` repeats or is null; stages hand it on.
+KEY = "row_key"
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """The documents with a distinct number per row, stored so that every later read finds the same numbers."""
+    if KEY in docs.columns:
+        return docs
+    folder = job_folder(docs.sparkSession, "keyed")
+    docs.withColumn(KEY, F.monotonically_increasing_id()).write.parquet(folder)
+    return docs.sparkSession.read.parquet(folder)
+
+
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Documents whose id is not in ``dropped``; few ids are compared, not texts."""
-    return docs.join(dropped.select(F.col("id").alias("doc_id")), "doc_id", "left_anti").select(*docs.columns)
+    """Documents whose row is not in ``dropped``; few keys are compared, not texts."""
+    return docs.join(dropped.select(F.col("id").alias(KEY)), KEY, "left_anti").select(*docs.columns)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Leave out documents that are unlike the trusted text of their language."""
-    trusted = spark.read.parquet(f"{tables}/labels.parquet").where("quality = 1").select("doc_id")
-    return _without(docs, text_quality(docs, trusted).where("not accepted"))
+    docs = _keyed(docs)
+    labels = spark.read.parquet(f"{tables}/labels.parquet").where("quality = 1").select("doc_id")
+    trusted = docs.select(KEY, "doc_id").join(labels, "doc_id", "left_semi").select(KEY)
+    return _without(docs, text_quality(docs, trusted, id_column=KEY).where("not accepted"))
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep one document of each group of equal texts."""
-    return _without(docs, exact_duplicates(docs).where("not kept"))
+    """Keep one row of each group of equal texts."""
+    docs = _keyed(docs)
+    return _without(docs, exact_duplicates(docs, id_column=KEY).where("not kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep one document of each group that shares 80 % of its 5-word shingles."""
-    return _without(docs, near_duplicates(docs).where("not kept"))
+    """Keep one row of each group that shares 80 % of its 5-word shingles."""
+    docs = _keyed(docs)
+    return _without(docs, near_duplicates(docs, id_column=KEY).where("not kept"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Take each document as often as the mix asks for, to the nearest whole time."""
+    """Take each row as often as the mix asks for, to the nearest whole time."""
+    docs = _keyed(docs)
     times = F.when(F.col("size") > 0, F.round(F.col("taken") / F.col("size"))).otherwise(1).cast("int")
-    taken = mix_sources(docs).select(F.col("id").alias("doc_id"), times.alias("times"))
-    repeated = docs.join(taken.where("times > 0"), "doc_id")
-    return repeated.withColumn("time", F.explode(F.sequence(F.lit(1), F.col("times")))).select(*docs.columns)
+    taken = mix_sources(docs, id_column=KEY).select(F.col("id").alias(KEY), times.alias("times"))
+    repeated = docs.join(taken.where("times > 0"), KEY)
+    # Repeated rows share their key, so it ends here.
+    return repeated.withColumn("time", F.explode(F.sequence(F.lit(1), F.col("times")))).select(*docs.drop(KEY).columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

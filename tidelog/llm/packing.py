@@ -153,14 +153,15 @@ def _packer(path: str, end: int):
             carried = [(place[d], start, length) for d, start, length in waiting]
             documents = [documents[d] for d in keep]
             for at in range(0, len(rows), 5000):
-                yield pd.DataFrame(rows[at : at + 5000], columns=["id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
+                pieces = pd.DataFrame(rows[at : at + 5000], columns=["id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
+                yield pieces.assign(id=pd.array([row[0] for row in rows[at : at + 5000]], "Int64"))
 
         held = 0
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.iloc[at : at + 500]
                 encoded = tokenizer.encode(part["text"].fillna("").tolist(), end)
-                documents += zip(part["id"].tolist(), encoded)
+                documents += zip((None if key is None else int(key) for key in part["id"]), encoded)
                 held += sum(map(len, encoded))
                 if held >= PLANNED_TOKENS:
                     yield from packed(last=False)
@@ -182,7 +183,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, end: int = 1, id_column: str
 
     ``tokenizer`` is the path of a tokenizer file, on every executor, that
     never merges across spaces and line ends. Repeated rows are packed as often
-    as they occur; an empty table gives no piece; other columns are ignored.
+    as they occur, and ids may be null; an empty table gives no piece; other columns are ignored.
     """
-    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    # As text, since pandas would round large ids beside a null.
+    texts = docs.select(F.col(id_column).cast("string").alias("id"), F.col(text_column).alias("text"))
     return texts.mapInPandas(_packer(tokenizer, end), PIECES)
