@@ -171,6 +171,32 @@ def test_page_text(spark):
     assert {r.page_id: r.text for r in extract_text(pages).collect()} == {1: "", 2: "", 3: expected, 4: main_text("<p"), 5: "just text"}
 
 
+STORY = [f"Paragraph {k} tells, at some length, what happened next; it has commas, too. And then it ends." for k in range(6)]
+BODY = "<h2>Head</h2>" + "".join(f"<p>{x}</p>" for x in STORY)
+FOOTER = "<div class=footer><p>Some words, below, by the owner.</p></div>"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<div class='elementor-widget-text-editor'>{BODY}</div>",
+        f"<div class='content-sidebar-wrap'><main>{BODY}</main><div class=sidebar><p>{STORY[0]} {STORY[1]}</p></div></div>",
+        f"<form id=aspnetForm><div class=menu><a href=/>Home</a></div><div>{BODY}</div></form>",
+    ],
+)
+def test_page_text_in_elements_with_doubtful_names(page):
+    assert main_text(f"<html><body>{page}{FOOTER}</body></html>").split("\n") == ["Head", *STORY]
+
+
+def test_page_text_leaves_out_low_scores_without_a_listed_name():
+    menu = "<div class=x1><ul>" + "".join(f"<li><a href=/{k}>Speisen {k}</a></li>" for k in range(8)) + "</ul></div>"
+    remarks = "<div class=x2>" + "".join(f"<div><span>Gast {k}</span></div><div><i>Sehr gut</i></div>" for k in range(5)) + "</div>"
+    legal = f"<table><tr><td>{STORY[0] * 3}</td></tr></table>"
+    found = main_text(f"<html><body>{menu}<div class=x3>{BODY}</div>{remarks}{legal}</body></html>").split("\n")
+    assert found[:7] == ["Head", *STORY]
+    assert not [x for x in found if x.startswith(("Speisen", "Gast", "Sehr"))]
+
+
 def test_urls(spark):
     hosts = [f"https://{a}{b}.{end}/{lang}/{k}" for k, (a, b) in enumerate(zip(_words(20, 60), _words(21, 60))) for end, lang in (("example.net", "en"), ("bad.net", "de"), ("example.org", "fr"))]
     odd = [None, "", "nothing", "HTTP://X.Example.COM/de/1?a#b", "http://example.com", "http://notexample.com/de/1", "http://a.net?x/"]

@@ -1,9 +1,10 @@
 """Main text of web pages by tag-path ratios.
 
 Text blocks that share a tag path usually play the same part in a page. Per
-path, the length and punctuation of its text are aggregated; the scores are
-smoothed along the page, fused and thresholded, and the blocks that pass show
-which part of the page is the article.
+path, the length and punctuation of its text are aggregated, weighed by what
+links, forms and the names of elements say; the scores are smoothed along the
+page, fused and thresholded. The blocks that pass are the article, with lower
+ones such as headings from the part of the page that holds most of them.
 """
 
 from __future__ import annotations
@@ -19,16 +20,25 @@ from pyspark.sql import functions as F
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var".split())
-# Elements whose text is never part of an article.
-SKIPPED = frozenset("applet aside audio button canvas datalist dialog footer form head iframe map math menu nav noscript object select script style svg template textarea video".split())
+# Elements without text for readers.
+SKIPPED = frozenset("applet audio button canvas datalist head iframe map math noscript object select script style svg template textarea video".split())
+# Elements whose text is seldom part of an article.
+DOUBTFUL = frozenset("aside dialog footer form menu nav".split())
 # Words in a class, id or role that name menus, adverts, notices, comments and the like.
-SKIPPED_NAMES = frozenset(
+DOUBTFUL_NAMES = frozenset(
     "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie cookies "
     "disclaimer discussion disqus footer hidden masthead menu menubar modal nav navbar navigation newsletter notice notices pagination pager "
     "popup promo promoted promotion recommended related replies respond search share sharing sidebar signup skip social sponsor sponsored "
     "subscribe subscription teaser toolbar widget widgets".split()
 )
 ARTICLE = frozenset(("article", "main"))
+# What the score of a doubtful block, or of one that is all links, is multiplied by.
+DOUBT = 0.1
+# So much of a page's text may lie in blocks with lower values than the usual one.
+USUAL = 0.25
+# The part of the page around so much of the passing text is the article's, and lower smoothed scores pass there.
+REGION_SHARE = 0.6
+REGION_EASE = 3
 # An open element of the first kind ends where one of the second kind starts, or at the end of its parent.
 CLOSED_BY = {
     "p": frozenset("address article aside blockquote div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split()),
@@ -44,12 +54,13 @@ CLOSED_BY = {
 PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？।؟،]")
 
 
-@dataclass
+@dataclass(eq=False)
 class Element:
     tag: str
     parent: Element | None
     skipped: bool
-    number: int
+    doubtful: bool
+    size: int = 0
 
 
 @dataclass
@@ -57,6 +68,7 @@ class Block:
     element: Element
     parts: list[str] = field(default_factory=list)
     text: str = ""
+    linked: int = 0
 
     def ancestors(self) -> list[Element]:
         """The elements around the block, the outermost first."""
@@ -72,13 +84,12 @@ class _Blocks(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.count = 0
-        self.open = Element("", None, False, 0)
+        self.open = Element("", None, False, False)
         self.blocks: list[Block] = []
         self.block: Block | None = None
 
-    def _skips(self, tag: str, attributes: list[tuple[str, str | None]]) -> bool:
-        if tag in SKIPPED or tag == "header" and not self._inside(ARTICLE):
+    def _doubts(self, tag: str, attributes: list[tuple[str, str | None]]) -> bool:
+        if tag in DOUBTFUL or tag == "header" and not self._inside(ARTICLE):
             return True
         if tag in ("html", "body") or tag in ARTICLE and not attributes:
             return False
@@ -88,7 +99,7 @@ class _Blocks(HTMLParser):
             if name in ("class", "id", "role"):
                 for one in (value or "").lower().split():
                     words = re.split(r"[-_]+", one)
-                    if SKIPPED_NAMES.intersection(words) and words[0] not in ("has", "with", "no"):
+                    if DOUBTFUL_NAMES.intersection(words) and words[0] not in ("has", "with", "no"):
                         return True
         return False
 
@@ -120,8 +131,7 @@ class _Blocks(HTMLParser):
                 self._close(ended, frozenset("article aside body div dl form main nav ol section table ul".split()) - ended)
         if tag == "hr":
             return
-        self.count += 1
-        self.open = Element(tag, self.open, self.open.skipped or self._skips(tag, attributes), self.count)
+        self.open = Element(tag, self.open, self.open.skipped or tag in SKIPPED, self._doubts(tag, attributes))
 
     def handle_startendtag(self, tag, attributes):
         self.handle_starttag(tag, attributes)
@@ -143,26 +153,51 @@ class _Blocks(HTMLParser):
             self.block = Block(element)
             self.blocks.append(self.block)
         self.block.parts.append(data)
+        if self._inside(frozenset("a")):
+            self.block.linked += len("".join(data.split()))
+
 
+def content_scores(paths: list[str], texts: list[str], weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per block, text length and punctuation of its whole tag path per block, weighed and fused: as it is, and smoothed along the page.
 
-def content_scores(paths: list[str], texts: list[str]) -> np.ndarray:
-    """Per block, text length and punctuation of its whole tag path per block, smoothed along the page and fused."""
+    Values above those of most text count alike, so that one very long block does not dwarf an article. Doubtful blocks are smoothed among themselves, so that they neither gain from the article nor part it.
+    """
     _, group = np.unique(paths, return_inverse=True)
     blocks = np.bincount(group)
-    fused = np.ones(len(texts))
+    order = np.argsort(weights <= DOUBT, kind="stable")
+    mass = weights * [len(x) for x in texts]
+    own, fused = np.ones(len(texts)), np.ones(len(texts))
     for values in ([len(x) for x in texts], [1 + len(PUNCTUATION.findall(x)) for x in texts]):
-        ratio = (np.bincount(group, values) / blocks)[group]
+        ratio = ((np.bincount(group, values) / blocks)[group] * weights)[order]
+        rising = np.argsort(ratio, kind="stable")
+        sums = np.cumsum(mass[order][rising])
+        ratio = np.minimum(ratio, ratio[rising][np.searchsorted(sums, USUAL * sums[-1])])
+        own[order] *= ratio / ratio.max()
         near = np.convolve(np.pad(ratio, 1, mode="edge"), (0.25, 0.5, 0.25), mode="valid")
-        fused *= near / near.max()
-    return np.sqrt(fused)
+        fused[order] *= near / near.max()
+    return np.sqrt(own) * weights / weights.max(), np.sqrt(fused) * weights / weights.max()
+
+
+def _trusted_elements(around: list[list[Element]]) -> set[Element]:
+    """Elements that are no doubt part of the article: around most of the page's text, or around its main element."""
+    elements = {x for path in around for x in path}
+    everything = max(x.size for x in elements)
+    trusted = {x for x in elements if 2 * x.size > everything}
+    named = [x for x in elements if x.tag in ARTICLE and (x.tag == "main" or not x.doubtful)]
+    at = max(named, key=lambda x: (x.tag == "main", x.size), default=None)
+    while at is not None:
+        trusted.add(at)
+        at = at.parent
+    return trusted
 
 
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks in page order, joined by line ends.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles
-    and comments are left out. Character references are decoded, and white
-    space inside a block becomes one space. Null and empty pages have no text.
+    and comments are left out, unless such an element holds most of the page's
+    text or its main element. Character references are decoded, and white space
+    inside a block becomes one space. Null and empty pages have no text.
     """
     if not html:
         return ""
@@ -177,17 +212,28 @@ def main_text(html: str | None) -> str:
     if not blocks:
         return ""
     around = [block.ancestors() for block in blocks]
-    scores = content_scores(["/".join(x.tag for x in path) for path in around], [block.text for block in blocks])
-    chosen = [path for path, score in zip(around, scores) if score >= scores.mean()]
-    # The article is the smallest element around all chosen blocks, or the article element that it belongs to.
-    depth = min(map(len, chosen))
-    while any(path[:depth] != chosen[0][:depth] for path in chosen):
-        depth -= 1
-    shared = chosen[0][:depth]
+    for block, path in zip(blocks, around):
+        for element in path:
+            element.size += len(block.text)
+    trusted = _trusted_elements(around)
+    doubtful = np.array([any(x.doubtful and x not in trusted for x in path) for path in around])
+    linked = np.array([min(1.0, block.linked / len(block.text.replace(" ", ""))) for block in blocks])
+    weights = np.where(doubtful, DOUBT, 1 - (1 - DOUBT) * linked)
+    own, smoothed = content_scores(["/".join(x.tag for x in path) for path in around], [block.text for block in blocks], weights)
+    limit = smoothed.std()
+    passing = [(len(block.text), path) for block, path, score in zip(blocks, around, own) if score >= limit]
+    # The innermost element around most of the passing text, or the article element that it belongs to.
+    held: dict[Element, int] = {}
+    for size, path in passing:
+        for element in path:
+            held[element] = held.get(element, 0) + size
+    least = REGION_SHARE * sum(size for size, _ in passing)
+    shared = max(([x for x in path if held[x] >= least] for _, path in passing), key=len)
     while len(shared) > 1 and shared[-1].tag in CLOSED_BY:
         shared.pop()
     region = next((x for x in shared if x.tag in ARTICLE), shared[-1])
-    return "\n".join(block.text for block, path in zip(blocks, around) if region in path)
+    eased = [region in path and score >= limit / REGION_EASE for path, score in zip(around, smoothed)]
+    return "\n".join(block.text for block, score, near in zip(blocks, own, eased) if near or score >= limit)
 
 
 def extract_text(pages: DataFrame, html_column: str = "html") -> DataFrame:
