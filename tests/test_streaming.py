@@ -222,3 +222,24 @@ def test_catch_up_does_not_depend_on_files_and_resumes(spark, data_dir):
     people = read_topic(spark, f"{source}/user_profiles.parquet")
     assert _pairs(jobs.enrich_field_catch_up(spark, folder), *cols) == \
         _pairs(profiles.enrich_asof(logs, people, "grade"), *cols)
+
+
+def test_late_log_takes_the_profile_of_its_time_after_a_restart(spark, tmp_path):
+    """Two profile versions are read in one run, a made-up log from between them in the next."""
+    def publish(topic, offset, clock, body):
+        row = spark.createDataFrame([(0, offset, f"2026-03-01 {clock}", None, body)],
+                                    "partition_id int, record_offset long, broker_ts string, msg_key string, msg_value string")
+        row = row.withColumn("broker_ts", F.to_timestamp("broker_ts"))
+        columns = pq.read_schema(f"{os.environ['TEST_DATA_DIR']}/sf0.001/{topic}.parquet").names
+        if "headers" in columns:
+            row = row.withColumn("headers", F.lit(None).cast("array<struct<name:string,value:string>>"))
+        row.coalesce(1).write.mode("append").parquet(f"{tmp_path}/{topic}.parquet")
+
+    publish("user_profiles", 0, "10:00:00", '{"user":"5","grade":"silver"}')
+    publish("user_profiles", 1, "11:30:00", '{"user":"5","grade":"gold"}')
+    publish("main_logs", 0, "11:40:00", '{"user":"5"}')
+    jobs.enrich_field_catch_up(spark, str(tmp_path), folder=f"{tmp_path}/out").collect()
+    publish("main_logs", 1, "11:10:00", '{"user":"5"}')
+    found = jobs.enrich_field_catch_up(spark, str(tmp_path), folder=f"{tmp_path}/out").collect()
+    assert {r.record_offset: r.msg_value for r in found} == {
+        0: '{"user":"5","grade":"gold"}', 1: '{"user":"5","grade":"silver"}'}

@@ -7,9 +7,9 @@ resumes after the last committed micro-batch without loss or repeats:
 
 * derived streams of single records go to a Parquet file sink, which commits
   each micro-batch exactly once;
-* jobs with state (as-of enrichment, last activity) run the batch operator on
-  each micro-batch and carry one row per user to the next, so a busy user is
-  split over tasks as in the batch job;
+* jobs with state run the batch operator on each micro-batch, so a busy user is
+  split over tasks as in the batch job; last activity carries one row per user
+  to the next micro-batch, as-of enrichment every profile version;
 * those jobs, continuously updated tables and table exports are written by
   ``foreachBatch`` as recorded batches, which a retry never duplicates.
 
@@ -131,25 +131,21 @@ def enrich_stream(spark: SparkSession, logs: DataFrame, profiles: DataFrame, fie
                   checkpoint: str, available_now: bool = True):
     """Write logs with ``field`` set from the user's profile as it stood when the log arrived.
 
-    Logs go to ``path`` as recorded batches, each user's latest profile record
-    to a table beside it.  A log must not be read before the profiles that
-    precede it; a catch-up run reads both topics at once.
+    Logs go to ``path`` as recorded batches, all profile records to a table
+    beside it, since a late log may need a version that is no longer the latest.
+    A log must not be read before the profiles that precede it; a catch-up run
+    reads both topics at once.
     """
-    current = f"{path.rstrip('/')}-profiles"
+    versions = f"{path.rstrip('/')}-profiles"
     both = logs.select(*RECORD_COLUMNS, F.lit("log").alias("topic")).unionByName(
         profiles.select(*RECORD_COLUMNS, F.lit("profile").alias("topic")))
 
     def each(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        known = batch.where("topic = 'profile'").select(*RECORD_COLUMNS)
-        earlier = _carried(spark, current, batch_id)
-        if earlier is not None:
-            known = known.unionByName(earlier)
-        out = enrich_asof(batch.where("topic = 'log'").select(*RECORD_COLUMNS), known, field)
-        order = F.struct("broker_ts", "partition_id", "record_offset")
-        latest = with_key(known.where(F.col("msg_value").isNotNull())).groupBy("user_key").agg(
-            F.max_by(F.struct(*RECORD_COLUMNS), order).alias("record")).select("record.*")
-        tables.write_batch(spark, latest, current, batch_id)
+        new = batch.where("topic = 'profile' and msg_value is not null").select(*RECORD_COLUMNS)
+        tables.write_batch(spark, new, versions, batch_id)
+        known = tables.read_batches(spark, versions).where(F.col(tables.BATCH_COLUMN) <= batch_id)
+        out = enrich_asof(batch.where("topic = 'log'").select(*RECORD_COLUMNS), known.select(*RECORD_COLUMNS), field)
         tables.write_batch(spark, out, path, batch_id)
         batch.unpersist()
 
