@@ -83,7 +83,7 @@ def unescape_surrogates(json: Column) -> Column:
         p.rlike("^" + _PAIR),
         F.concat(F.decode(F.unhex(F.concat(F.substring(p, 3, 4), F.substring(p, 9, 4))),
                           "UTF-16BE"),
-                 F.substring(p, 13, 1 << 30))).otherwise(p))
+                 F.substring(p, F.lit(13), F.length(p)))).otherwise(p))
     return F.when(json.rlike(_SURROGATE_PAIR), F.array_join(decoded, "")).otherwise(json)
 
 
