@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 
 from tidelog.llm.exact_duplicates import exact_duplicates
 from tidelog.llm.html_text import extract_text
+from tidelog.llm.language_model import score_texts
 from tidelog.llm.licenses import license_statements
 from tidelog.llm.mixing import mix_sources
 from tidelog.llm.near_duplicates import near_duplicates
 from tidelog.llm.packing import pack_documents
 from tidelog.llm.quality import text_quality
+from tidelog.llm.resampling import resample
 from tidelog.llm.url_filter import filter_urls
 from tidelog.llm.warc import read_warc, write_warc
 from tidelog.session import job_folder
@@ -95,3 +97,15 @@ def judged_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Perplexity of every document under a model of the documents labelled good: ``doc_id, language, perplexity, threshold, accepted``."""
     trusted = spark.read.parquet(f"{tables}/labels.parquet").where("quality = 1").select("doc_id")
     return text_quality(spark.read.parquet(f"{tables}/documents.parquet"), trusted).withColumnRenamed("id", "doc_id")
+
+
+def resampled_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """The quarter of the documents that is most like the benchmark texts: ``doc_id, n_features, weight, score, rank``."""
+    docs, target = spark.read.parquet(f"{tables}/documents.parquet"), spark.read.parquet(f"{tables}/benchmark.parquet")
+    return resample(docs, target).withColumnRenamed("id", "doc_id")
+
+
+def scored_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Log probability of every document under a model of six sevenths of them: ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score``."""
+    train_on = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 != 2
+    return score_texts(spark.read.parquet(f"{tables}/documents.parquet"), train_on).withColumnRenamed("id", "doc_id")
