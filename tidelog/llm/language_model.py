@@ -90,7 +90,7 @@ def _with_counts(encoded: DataFrame) -> DataFrame:
     # A word has one row per piece at most, so a frequent word is no large group.
     same = Window.partitionBy("hash")
     most = F.max(F.struct("n", "topic")).over(same)
-    counted = listed.select("piece", F.struct("code", F.sum("n").over(same).alias("c"), most["topic"].alias("topic"), F.shiftright("hash", 32).cast("int").alias("short")).alias("w"))
+    counted = listed.select("piece", F.struct("code", F.sum("n").over(same).alias("c"), most["topic"].alias("topic"), F.shiftright("hash", 48).cast("short").alias("short")).alias("w"))
     lists = counted.groupBy("piece").agg(F.array_sort(F.collect_list("w")).alias("w"))
     return encoded.drop("words", "topics").join(lists, "piece").select(
         "ids", "sizes", "trained", "codes", "n", F.col("w.c").alias("c"), F.col("w.topic").alias("topic"), F.col("w.short").alias("short"))
@@ -178,7 +178,7 @@ class Classes:
 def _features(piece: Piece, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For every token, the keys of the features of the words before it, and its class."""
     place = np.arange(len(piece.codes)) - np.repeat(np.cumsum(piece.sizes) - piece.sizes, piece.sizes)
-    word, own = piece.short.astype(np.uint32).astype(np.uint64)[piece.codes], classes[piece.codes]
+    word, own = piece.short.view(np.uint16).astype(np.uint64)[piece.codes], classes[piece.codes]
 
     def before(values: np.ndarray, back: int) -> np.ndarray:
         moved = np.zeros(len(values), np.uint64)
@@ -303,8 +303,8 @@ def score_texts(docs: DataFrame, train_on: Column, id_column: str = "doc_id", te
     kind = docs.schema[id_column].dataType.simpleString()
     texts = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"), F.coalesce(train_on, F.lit(False)).alias("trained"))
     encoded = texts.mapInArrow(_encoded, f"ids array<{kind}>, sizes array<int>, trained array<boolean>, codes binary, words array<binary>, n array<int>, topics array<int>")
-    encoded.withColumn("piece", F.monotonically_increasing_id()).write.parquet(f"{folder}/encoded")
-    _with_counts(spark.read.parquet(f"{folder}/encoded")).write.parquet(f"{folder}/corpus")
+    encoded.withColumn("piece", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(f"{folder}/encoded")
+    _with_counts(spark.read.parquet(f"{folder}/encoded")).write.option("compression", "zstd").parquet(f"{folder}/corpus")
     corpus = spark.read.parquet(f"{folder}/corpus")
 
     classes = spark.sparkContext.broadcast(Classes(corpus))

@@ -72,13 +72,16 @@ def find_words(data: np.ndarray, limits: np.ndarray, inside: np.ndarray) -> tupl
 
     ``inside`` tells which bytes belong to words. A word never runs from one text into the next.
     """
-    first = inside.copy()
+    first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
+    last[:-1] &= ~inside[1:]
     heads = limits[:-1][limits[:-1] < len(data)]
     first[heads] = inside[heads]
+    tails = limits[1:][limits[1:] > 0] - 1
+    last[tails] = inside[tails]
     starts = np.flatnonzero(first)
+    offsets = np.append(0, np.cumsum(np.flatnonzero(last) + 1 - starts))
     kept = _LOWER[data[inside]]
-    offsets = np.append(np.cumsum(inside, dtype=np.int64)[starts] - 1, len(kept))
     words = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(kept)])
     rows = np.repeat(np.arange(len(limits) - 1), np.diff(np.searchsorted(starts, limits)))
     return words, rows, starts
