@@ -110,6 +110,8 @@ def test_drop_field(records, bodies, name):
     for k, (value,) in got.items():
         kind, flds = model.fields_of(bodies[k])
         want = model.render([f for f in flds if f[0] != name]) if kind == "object" else bodies[k]
+        if kind == "other":
+            want = model.dumps(model.load(bodies[k])[1])
         assert value == want
     twice = _by_key(fields.drop_field(once, name), "msg_value")
     assert twice == got

@@ -66,8 +66,9 @@ def complete_json(value: Column) -> Column:
 
 # An escaped surrogate pair: a character outside the Basic Multilingual Plane.
 _PAIR = r"\\u[dD][89abAB][0-9a-fA-F]{2}\\u[dD][c-fC-F][0-9a-fA-F]{2}"
-# The same, when it is an escape and not text after an escaped backslash.
-_SURROGATE_PAIR = r"(?<!\\)" + _PAIR
+# The same, when it is an escape and not text after an escaped backslash: the
+# backslashes right before it then come in pairs.
+_SURROGATE_PAIR = rf"(?={_PAIR})(?<=(?<!\\)(?:\\\\){{0,500}}){_PAIR}"
 
 
 def unescape_surrogates(json: Column) -> Column:
@@ -290,7 +291,7 @@ def field_as_long(field: Column) -> Column:
     digits = trimmed.rlike(r"^[+-]?[0-9]+$")
     from_text = (
         F.when(digits, F.coalesce(trimmed.try_cast("bigint"), F.lit(0).cast("bigint")))
-        .when(F.lower(trimmed).isin("inf", "+inf", "-inf"), F.lit(0).cast("bigint"))
+        .when(F.lower(trimmed).isin("inf", "+inf", "-inf", "infinity", "+infinity", "-infinity"), F.lit(0).cast("bigint"))
         .otherwise(F.coalesce(_saturating_long(trimmed.try_cast("double")),
                               F.lit(0).cast("bigint")))
     )
@@ -313,6 +314,14 @@ def json_name(name: Column) -> Column:
     return json_string(name)
 
 
+def compact_json(value: Column) -> Column:
+    """Compact JSON text of any complete JSON value, rendered like a field of an object."""
+    wrapped = F.concat(F.lit('{"v":'), value, F.lit("}"))
+    text = F.from_json(wrapped, "map<string,string>", STRICT_JSON_OPTIONS)
+    typed = F.from_json(wrapped, "map<string,variant>", STRICT_JSON_OPTIONS)
+    return F.get(raw_fields(text, typed), 0)["json"]
+
+
 def render_object(fields: Column) -> Column:
     """Compact JSON text of an object given as a field list, in list order."""
     members = F.transform(

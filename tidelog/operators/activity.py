@@ -8,13 +8,16 @@ lower it; a record without ``timestamp`` still creates its user.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidelog.functions.json_fields import field_as_long, json_string
+from tidelog.functions.json_fields import field_as_long, json_string, read_named_fields
+from tidelog.functions.rows import keep_rows
 from tidelog.operators.keys import with_key
 from tidelog.operators.scan import running_by_key, time_slice
 
+# Times from here on are in milliseconds; as seconds they would lie beyond the year 5000.
+FIRST_MILLISECONDS = 100_000_000_000
 ARRIVAL_ORDER = ["broker_ts", "partition_id", "record_offset"]
 DEFAULT_SLICE_SECONDS = 60
 
@@ -84,3 +87,34 @@ def inactivity_alerts(changelog: DataFrame, seconds: int, as_of: int) -> DataFra
 def inactive_users(last: DataFrame, seconds: int, as_of: int) -> DataFrame:
     """Users whose final last activity is idle at ``as_of``."""
     return last.where(is_idle(F.col("last_activity"), seconds, as_of))
+
+
+def seconds_of(time: Column) -> Column:
+    """An activity time in whole seconds, also where the client sent milliseconds."""
+    return F.when(time >= FIRST_MILLISECONDS, F.floor(time / 1000)).otherwise(time)
+
+
+def user_times(records: DataFrame, user_field: str = "user", time_field: str = "timestamp") -> DataFrame:
+    """``user_key, time`` of every record with a named user and a time after 1970, in epoch seconds."""
+    read = read_named_fields(records, {user_field: "_tl_user", time_field: "_tl_time"})
+    named = (F.col("body_kind") == "object") & F.col("_tl_user.kind").isin("string", "integer", "decimal")
+    times = read.select(F.when(named, F.col("_tl_user.text")).alias("user_key"), seconds_of(field_as_long(F.col("_tl_time"))).alias("time"))
+    return keep_rows(times, F.col("user_key").isNotNull() & (F.col("time") > 0))
+
+
+def idle_spells(records: DataFrame, seconds: int, as_of: int) -> DataFrame:
+    """Every spell of more than ``seconds`` without activity: ``user_key, idle_from, returned_at, idle_seconds``.
+
+    ``returned_at`` is NULL while the user has not returned by the clock ``as_of``.
+
+    Two activities in one slice of ``seconds`` never enclose a spell, so the
+    first and last time of each user and slice decide everything. They are
+    combined map-side, and a busy user has no more of them than a quiet one.
+    """
+    slice_number = F.floor(F.col("time") / max(seconds, 1))
+    slices = user_times(records).where(F.col("time") <= as_of).groupBy("user_key", slice_number.alias("slice")).agg(
+        F.min("time").alias("first"), F.max("time").alias("idle_from"))
+    returned = F.lead("first").over(Window.partitionBy("user_key").orderBy("slice"))
+    spells = slices.select("user_key", "idle_from", returned.alias("returned_at"))
+    idle = F.coalesce("returned_at", F.lit(as_of).cast("bigint")) - F.col("idle_from")
+    return spells.withColumn("idle_seconds", idle).where(F.col("idle_seconds") > seconds)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidelog.functions.json_fields import (
+    compact_json,
     literal_field,
     parse_body,
     render_object,
@@ -33,14 +34,19 @@ def _rewrite(records: DataFrame, new_fields) -> DataFrame:
     )
 
 
-def drop_field(records: DataFrame, name: str) -> DataFrame:
+def drop_field(records: DataFrame, name: str, compact_others: bool = True) -> DataFrame:
     """Remove every top-level ``name`` (exact, case-sensitive) from object bodies.
 
     Object bodies are rendered again as compact JSON in field order even when
     the name is absent, so applying the operator twice equals applying it once.
-    Malformed, non-object and null bodies pass unchanged.
+    Other valid JSON is rendered as compact JSON too, unless ``compact_others``
+    is False; malformed and null bodies pass unchanged.
     """
-    return _rewrite(records, lambda fields: without_field(fields, name))
+    parsed = parse_body(records)
+    rendered = F.when(F.col("body_kind") == "object", render_object(without_field(F.col("fields"), name)))
+    if compact_others:
+        rendered = rendered.when(F.col("body_kind") == "other", compact_json(F.col("msg_value")))
+    return parsed.withColumn("msg_value", F.coalesce(rendered, F.col("msg_value"))).drop("body_kind", "fields")
 
 
 def set_field(records: DataFrame, name: str, json_value: str | None) -> DataFrame:

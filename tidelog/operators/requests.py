@@ -35,8 +35,12 @@ INT_MIN, INT_MAX = -2147483648, 2147483647
 
 
 def _decode(segment: Column) -> Column:
-    # Path segments keep '+' literally; only %XX sequences are decoded.
-    return F.try_url_decode(F.regexp_replace(segment, r"\+", "%2B"))
+    """The segment with %XX sequences decoded; NULL when they are no valid UTF-8. A plus sign stays one."""
+    decoded = F.try_url_decode(F.regexp_replace(segment, r"\+", "%2B"))
+    # Each invalid sequence reads as U+FFFD, which the segment may also hold itself.
+    mark = F.lit("\ufffd")
+    own = F.regexp_count(segment, F.lit("(?i)\ufffd|%EF%BF%BD"))
+    return F.when(F.regexp_count(decoded, mark) <= own, decoded)
 
 
 def _encode(text: Column) -> Column:

@@ -90,6 +90,22 @@ def running_by_key(
     return joined.withColumn(out, result).drop("_tl_local", "_tl_carry")
 
 
+def next_by_key(df: DataFrame, key: str, slice_col: str, order: list[str], value: str, out: str) -> DataFrame:
+    """Add ``out``: the ``value`` of the next row per ``key`` in ``order``, NULL for the last.
+
+    ``value`` must be the first column of ``order``, and ``slice_col`` must not
+    decrease along it. Windows cover one slice each; the smallest value of every
+    slice, combined map-side, closes the slice before.
+    """
+    if value != order[0]:
+        raise ValueError("value must come first in order")
+    firsts = df.groupBy(key, slice_col).agg(F.min(value).alias("_tl_first"))
+    following = firsts.select(key, slice_col, F.lead("_tl_first").over(Window.partitionBy(key).orderBy(slice_col)).alias("_tl_following"))
+    rows = df.withColumn("_tl_next", F.lead(value).over(Window.partitionBy(key, slice_col).orderBy(*order)))
+    joined = rows.join(following, on=[key, slice_col], how="left")
+    return joined.withColumn(out, F.coalesce("_tl_next", "_tl_following")).drop("_tl_next", "_tl_following")
+
+
 def time_slice(ts: Column, seconds: int) -> Column:
     """Slice number of a timestamp: consecutive ``seconds``-long spans."""
     return F.floor(F.unix_micros(ts) / F.lit(seconds * 1_000_000)).cast("bigint")

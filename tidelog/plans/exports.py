@@ -110,13 +110,39 @@ def exported_alerts(spark: SparkSession, tables_dir: str,
                      F.lit("timestamp"), F.col("last_activity").cast("string")).alias("fields"),
     )
     path = f"{job_folder(spark, 'breakaway_alerts_table')}/table"
-    tables.append_text_rows(spark, rows, path, 0)
+    tables.append_text_rows(spark, rows, path, 0, names=["user", "timestamp"])
     table = tables.read_text_table(spark, path)
     return table.select("partition_id", "record_offset",
                         F.col("fields")["user"].alias("user"),
                         F.col("fields")["timestamp"].alias("ts"))
 
 
+def table_with_columns(spark: SparkSession, tables_dir: str, path: str | None = None, batch_id: int = 0) -> DataFrame:
+    """Every JSON object of the log topic as a row with a real column per field; returns what each column holds.
+
+    ``field_name, column_name, first_seen, records, kinds``: the column of each
+    field, when and how often it occurred, and the JSON kinds of its values. The
+    topic is parsed once, for the table and the list.
+    """
+    path = path or f"{job_folder(spark, 'main_logs_columns')}/table"
+    parsed = parse_body(distinct_records(log_plans.logs(spark, tables_dir))).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        names = F.transform("fields", lambda f: f["name"])
+        rows = keep_rows(parsed, F.col("body_kind") == "object").select(
+            "partition_id", "record_offset", F.map_from_arrays(names, F.transform("fields", lambda f: f["text"])).alias("fields"))
+        tables.append_text_rows(spark, rows, path, batch_id)
+        seen = parsed.select("broker_ts", F.inline(F.transform("fields", lambda f: F.struct(f["name"].alias("field_name"), f["kind"].alias("kind")))))
+        found = seen.groupBy("field_name").agg(F.min("broker_ts").alias("first_seen"), F.count("*").alias("records"), F.sort_array(F.collect_set("kind")).alias("kinds"))
+        tables.write_batch(spark, found, f"{path}-fields", batch_id)
+    finally:
+        parsed.unpersist()
+    columns = spark.createDataFrame(list(tables.table_columns(spark, path).items()), "field_name string, column_name string")
+    fields_seen = tables.read_batches(spark, f"{path}-fields").groupBy("field_name").agg(
+        F.min("first_seen").alias("first_seen"), F.sum("records").alias("records"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("kinds")))).alias("kinds"))
+    return fields_seen.join(columns, "field_name").select("field_name", "column_name", "first_seen", "records", "kinds")
+
+
 def envelope_rejects_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Envelopes that do not unwrap, written to their own rejects table and read back."""
     path = f"{job_folder(spark, 'wrapped_records_rejects')}/rejects"
@@ -143,6 +169,7 @@ def _sink_unwrapped(spark: SparkSession, unwrapped: DataFrame, existing: DataFra
     # Existing columns are table metadata, bounded like any column list; the
     # clash test is then a per-record expression and needs no join.
     exact = tables.column_names(existing)
+    tables.add_columns(spark, table, exact)
     lowered = sorted({n.lower() for n in exact})
     clash = F.exists(F.map_keys("fields"),
                      lambda k: F.lower(k).isin(lowered) & ~k.isin(exact)) if exact else F.lit(False)

@@ -123,8 +123,8 @@ def wrapped_logs(spark: SparkSession, tables_dir: str, write_to: str | None = No
 
 def processed_log_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Wrap the log topic and write it as ``main_logs_processed`` under the shared folder."""
-    folder = job_folder(spark, f"{LOG_TOPIC}_processed")
-    return wrapped_logs(spark, tables_dir, write_to=folder)
+    folder = job_folder(spark, "schema_envelope")
+    return wrapped_logs(spark, tables_dir, write_to=f"{folder}/{LOG_TOPIC}_processed")
 
 
 def quarantined_logs(spark: SparkSession, tables_dir: str, write_to: str | None = None) -> DataFrame:
@@ -231,6 +231,12 @@ def idle_users_with_grade(spark: SparkSession, tables_dir: str,
     return idle.join(graded, on="user_key", how="left").select("user_key", "last_activity", field)
 
 
+def user_idle_spells(spark: SparkSession, tables_dir: str, seconds: int = 604800,
+                     as_of: int = DEFAULT_CLOCK) -> DataFrame:
+    """Every spell in which a user was idle for longer than a week, and when the user returned."""
+    return activity.idle_spells(logs(spark, tables_dir), seconds, as_of)
+
+
 # --- consumer positions ------------------------------------------------------------------
 
 def positions_and_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -271,7 +277,11 @@ def appended_table(spark: SparkSession, tables_dir: str, path: str | None = None
                    batch_id: int = 0) -> DataFrame:
     """Unwrapped envelope rows appended to a new text table, read back from the table."""
     path = path or job_folder(spark, "wrapped_records_table")
-    tables.append_text_rows(spark, unwrapped_rows(spark, tables_dir), path, batch_id)
+    rows = unwrapped_rows(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        tables.append_text_rows(spark, rows, path, batch_id)
+    finally:
+        rows.unpersist()
     return tables.read_text_table(spark, path)
 
 
@@ -281,13 +291,22 @@ def existing_columns(spark: SparkSession, tables_dir: str, table: str) -> DataFr
 
 
 def columns_to_add(spark: SparkSession, tables_dir: str,
-                   table: str = "wrapped_records_sink") -> DataFrame:
-    """Columns the target table must gain for the unwrapped envelopes, and which to reject."""
+                   table: str = "wrapped_records_sink", path: str | None = None) -> DataFrame:
+    """Columns the target table must gain for the unwrapped envelopes, and which to reject.
+
+    The table at ``path`` (new with its existing columns, if not there yet) gains them.
+    """
     # Copies of a record change neither the set of names nor their first time.
     rows = envelopes.unwrap_envelopes(wrapped(spark, tables_dir))
     rows = keep_rows(rows, F.col("reason").isNull())
     incoming = tables.incoming_names(rows, "fields", seen="broker_ts")
-    return tables.plan_new_columns(incoming, existing_columns(spark, tables_dir, table))
+    existing = existing_columns(spark, tables_dir, table)
+    path = path or f"{job_folder(spark, table)}/table"
+    tables.plan_new_columns(incoming, existing).write.parquet(f"{path}-plan")
+    plan = spark.read.parquet(f"{path}-plan")
+    tables.add_columns(spark, path, tables.column_names(existing))
+    tables.add_columns(spark, path, tables.column_names(plan.where("action = 'add'")))
+    return plan
 
 
 # SQL (DuckDB) stating the result of each consumer-position job, over views named

@@ -3,21 +3,23 @@
 A text table is what the export jobs write: one nullable STRING column per
 field name, no key, no update or delete, duplicates kept.  Two backends:
 
-* **Parquet folder** (``append_text_rows`` / ``read_text_table``): each attempt
-  to write a micro-batch has its own sub-folder and is recorded once it is
-  complete.  Readers use recorded attempts only, so neither a retried batch
-  nor what a broken attempt left behind adds rows, and nothing is ever deleted.  Spark matches Parquet columns without regard
-  to case, while field names such as ``price`` and ``Price`` must stay
-  distinct columns, so each row is stored as a ``MAP<STRING,STRING>`` from
-  column name to text: a column is present in a row exactly when its value
-  is not NULL, and a new name needs no rewrite of older files.
+* **Parquet folder** (``append_text_rows`` / ``read_text_table``): every field
+  name has a physical column of its own, listed in a column catalogue beside
+  the table. Parquet columns are matched without regard to case, while
+  ``price`` and ``Price`` are different fields, so the second of two such names
+  gets a numbered column. New columns are added to the catalogue before the rows
+  that need them; columns are never renamed, and older files need no rewrite.
+  Each attempt to write a micro-batch has its own sub-folder and is recorded
+  once it is complete.  Readers use recorded attempts only, so neither a
+  retried batch nor what a broken attempt left behind adds rows, and nothing is
+  ever deleted.
 * **JDBC** (``append_jdbc_rows``): before appending, missing columns are added
   as nullable text with ``ALTER TABLE ... ADD COLUMNS`` through Spark's JDBC
   table catalog; existing columns are never changed.
 
-Names are matched exactly.  Spark resolves columns without regard to case,
-so an incoming name that equals an existing (or another incoming) column
-ignoring case, but not exactly, cannot be stored: such records are rejected.
+A SQL database matches names without regard to case too, and its existing
+columns are not ours to name: ``plan_new_columns`` lists which incoming names
+such a table can gain and which it must reject.
 """
 
 from __future__ import annotations
@@ -27,12 +29,16 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 SOURCE_PARTITION = "source_partition"
 SOURCE_OFFSET = "source_offset"
-ROW_COLUMN = "row"
 BATCH_COLUMN = "batch_id"
 ATTEMPT_COLUMN = "attempt"
+RESERVED_COLUMNS = (SOURCE_PARTITION, SOURCE_OFFSET, BATCH_COLUMN, ATTEMPT_COLUMN)
+
+# More columns than this no table of the common SQL databases can have.
+MAX_COLUMNS = 4096
 
 
 def incoming_names(rows: DataFrame, fields: str = "fields", seen: str | None = None) -> DataFrame:
@@ -87,23 +93,33 @@ def batch_committed(spark: SparkSession, path: str, batch_id: int) -> bool:
     return not committed_batches(spark, path).where(F.col(BATCH_COLUMN) == batch_id).isEmpty()
 
 
-def write_batch(spark: SparkSession, rows: DataFrame, path: str, batch_id: int) -> bool:
+def write_batch(spark: SparkSession, rows: DataFrame, path: str, batch_id: int, divide_by: tuple[str, ...] = ()) -> bool:
     """Write ``rows`` as batch ``batch_id``; False, writing nothing, when it is committed already.
 
-    The rows go to a folder of this attempt, which is recorded last.
+    The rows go to a folder of this attempt, which is recorded last; within it,
+    to a sub-folder per value of the ``divide_by`` columns.
     """
     if batch_committed(spark, path, batch_id):
         return False
     path, attempt = path.rstrip("/"), f"a{uuid.uuid4().hex}"
-    rows.write.parquet(f"{path}/{BATCH_COLUMN}={batch_id}/{ATTEMPT_COLUMN}={attempt}")
+    rows.write.partitionBy(*divide_by).parquet(f"{path}/{BATCH_COLUMN}={batch_id}/{ATTEMPT_COLUMN}={attempt}")
     record = spark.createDataFrame([(batch_id, attempt)], f"{BATCH_COLUMN} long, {ATTEMPT_COLUMN} string")
     record.coalesce(1).write.mode("append").parquet(f"{path}-commits")
     return True
 
 
-def read_batches(spark: SparkSession, path: str) -> DataFrame:
-    """All committed rows of a table written by ``write_batch``, with their ``batch_id``."""
-    rows = spark.read.parquet(path).withColumn(BATCH_COLUMN, F.col(BATCH_COLUMN).cast("long"))
+def quoted(column: str) -> Column:
+    """A column by its exact name, whatever characters that has."""
+    return F.col("`" + column.replace("`", "``") + "`")
+
+
+def read_batches(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
+    """All committed rows of a table written by ``write_batch``, with their ``batch_id``.
+
+    A ``schema`` is needed where later batches have columns that earlier ones lack.
+    """
+    reader = spark.read.schema(schema) if schema else spark.read
+    rows = reader.parquet(path).withColumn(BATCH_COLUMN, F.col(BATCH_COLUMN).cast("long"))
     committed = committed_batches(spark, path)
     return rows.join(committed, [BATCH_COLUMN, ATTEMPT_COLUMN], "left_semi").drop(ATTEMPT_COLUMN)
 
@@ -113,27 +129,92 @@ def column_names(columns: DataFrame) -> list[str]:
     return sorted(r[0] for r in columns.select("column_name").distinct().collect())
 
 
+def table_columns(spark: SparkSession, path: str) -> dict[str, str]:
+    """The table's column for each field name, in the order in which they were added."""
+    try:
+        listed = spark.read.schema("place int, field_name string, column_name string").parquet(f"{path.rstrip('/')}-columns")
+        return {r.field_name: r.column_name for r in sorted(listed.collect(), key=lambda r: r.place)}
+    except AnalysisException:
+        return {}
+
+
+def name_columns(names: list[str], known: dict[str, str]) -> dict[str, str]:
+    """Columns for new field names, none equal to another ignoring case.
+
+    A name keeps itself where it is free; of names that differ only by case the
+    first one does, and the others get a number. No new name takes what another
+    new name can keep.
+    """
+    taken = {c.lower() for c in known.values()} | {c.lower() for c in RESERVED_COLUMNS}
+    named, later = {}, []
+    for name in (n for n in names if n not in known):
+        if name and name.lower() not in taken:
+            named[name] = name
+            taken.add(name.lower())
+        else:
+            later.append(name)
+    for name in later:
+        number = 2
+        while f"{name}_{number}".lower() in taken:
+            number += 1
+        named[name] = f"{name}_{number}"
+        taken.add(named[name].lower())
+    return named
+
+
+def add_columns(spark: SparkSession, path: str, names: list[str]) -> dict[str, str]:
+    """Give each new field name a nullable text column; returns all columns of the table."""
+    known = table_columns(spark, path)
+    new = name_columns(names, known)
+    if len(known) + len(new) > MAX_COLUMNS:
+        raise ValueError(f"{len(known) + len(new)} field names are more than the {MAX_COLUMNS} columns a table can have")
+    if new:
+        rows = [(len(known) + k, *pair) for k, pair in enumerate(new.items())]
+        listed = spark.createDataFrame(rows, "place int, field_name string, column_name string")
+        listed.coalesce(1).write.mode("append").parquet(f"{path.rstrip('/')}-columns")
+    return known | new
+
+
 def append_text_rows(spark: SparkSession, rows: DataFrame, path: str, batch_id: int,
-                     fields: str = "fields") -> bool:
+                     fields: str = "fields", names: list[str] | None = None) -> bool:
     """Append ``rows`` (``partition_id, record_offset, fields``) as batch ``batch_id``.
 
-    Creates the table on first use.  Returns False, writing nothing, when
-    the batch was already committed.
+    Creates the table on first use and adds a column for every new name in
+    ``fields`` first.  Returns False, writing nothing, when the batch was
+    already committed. Without the ``names`` that ``fields`` can hold, ``rows``
+    is read once more to find them.
     """
+    if batch_committed(spark, path, batch_id):
+        return False
+    if names is None:
+        # One name more than a table can have is enough to tell that there are too many.
+        names = column_names(incoming_names(rows, fields).limit(MAX_COLUMNS + 1))
+    columns = add_columns(spark, path, names)
     stored = rows.select(
         F.col("partition_id").alias(SOURCE_PARTITION),
         F.col("record_offset").alias(SOURCE_OFFSET),
-        F.map_filter(F.col(fields), lambda k, v: v.isNotNull()).alias(ROW_COLUMN),
+        *[F.col(fields)[name].alias(column) for name, column in columns.items()],
     )
     return write_batch(spark, stored, path, batch_id)
 
 
+def read_text_columns(spark: SparkSession, path: str) -> DataFrame:
+    """The table with its real columns, after ``source_partition`` and ``source_offset``."""
+    texts = [T.StructField(column, T.StringType()) for column in table_columns(spark, path).values()]
+    schema = T.StructType([T.StructField(SOURCE_PARTITION, T.IntegerType()), T.StructField(SOURCE_OFFSET, T.LongType()), *texts,
+                           T.StructField(BATCH_COLUMN, T.LongType()), T.StructField(ATTEMPT_COLUMN, T.StringType())])
+    return read_batches(spark, path, schema).drop(BATCH_COLUMN)
+
+
 def read_text_table(spark: SparkSession, path: str) -> DataFrame:
-    """The table as ``partition_id, record_offset, fields`` (non-NULL columns only)."""
-    return read_batches(spark, path).select(
+    """The table as ``partition_id, record_offset, fields``: field names with their text, where not NULL."""
+    columns = table_columns(spark, path)
+    row = F.map_from_arrays(F.array(*map(F.lit, columns)).cast("array<string>"),
+                            F.array(*map(quoted, columns.values())).cast("array<string>"))
+    return read_text_columns(spark, path).select(
         F.col(SOURCE_PARTITION).alias("partition_id"),
         F.col(SOURCE_OFFSET).alias("record_offset"),
-        F.col(ROW_COLUMN).alias("fields"),
+        F.map_filter(row, lambda k, v: v.isNotNull()).alias("fields"),
     )
 
 

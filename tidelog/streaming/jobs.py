@@ -74,7 +74,7 @@ def once_per_offset(stream: DataFrame, *also: str) -> DataFrame:
 
 
 def drop_field_stream(records: DataFrame, field: str) -> DataFrame:
-    out = fields.drop_field(once_per_offset(records), field)
+    out = fields.drop_field(once_per_offset(records), field, compact_others=False)
     return out.select("partition_id", "record_offset", "broker_ts", "msg_key", "msg_value")
 
 
@@ -83,7 +83,7 @@ def filter_field_stream(records: DataFrame, field: str, op: str, literal: str) -
     return out.select("partition_id", "record_offset", "broker_ts", "msg_key", "msg_value")
 
 
-def _start(stream: DataFrame, each, checkpoint: str, available_now: bool, mode: str = "append"):
+def start_batches(stream: DataFrame, each, checkpoint: str, available_now: bool, mode: str = "append"):
     """Run ``each(batch, batch_id)`` on every micro-batch."""
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(each)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
@@ -124,7 +124,7 @@ def breakaway_stream(spark: SparkSession, records: DataFrame, seconds: int, path
         tables.write_batch(spark, alerts, path, batch_id)
         batch.unpersist()
 
-    return _start(once_per_offset(records), each, checkpoint, available_now)
+    return start_batches(once_per_offset(records), each, checkpoint, available_now)
 
 
 def enrich_stream(spark: SparkSession, logs: DataFrame, profiles: DataFrame, field: str, path: str,
@@ -149,7 +149,7 @@ def enrich_stream(spark: SparkSession, logs: DataFrame, profiles: DataFrame, fie
         tables.write_batch(spark, out, path, batch_id)
         batch.unpersist()
 
-    return _start(once_per_offset(both, "topic"), each, checkpoint, available_now)
+    return start_batches(once_per_offset(both, "topic"), each, checkpoint, available_now)
 
 
 def snapshot_enrich_stream(logs: DataFrame, current_profiles: DataFrame, field: str) -> DataFrame:
@@ -186,7 +186,7 @@ def write_updates(stream: DataFrame, path: str, checkpoint: str, available_now:
     def each(batch: DataFrame, batch_id: int) -> None:
         tables.write_batch(spark, batch, path, batch_id)
 
-    return _start(stream, each, checkpoint, available_now, mode="update")
+    return start_batches(stream, each, checkpoint, available_now, mode="update")
 
 
 def read_latest_rows(spark: SparkSession, path: str, key: str) -> DataFrame:
@@ -203,7 +203,7 @@ def _topic(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     return topic_stream(spark, table_path(tables_dir, table))
 
 
-def _run(query) -> None:
+def wait(query) -> None:
     query.awaitTermination()
     if query.exception():
         raise query.exception()
@@ -211,7 +211,7 @@ def _run(query) -> None:
 
 def _derived(spark: SparkSession, stream: DataFrame, folder: str, name: str) -> DataFrame:
     """Bring the derived stream ``name`` up to date and return all of it."""
-    _run(write_topic(stream, f"{folder}/{name}", f"{folder}/_checkpoints/{name}"))
+    wait(write_topic(stream, f"{folder}/{name}", f"{folder}/_checkpoints/{name}"))
     return spark.read.parquet(f"{folder}/{name}").select(
         "partition_id", "record_offset", "msg_key", "msg_value")
 
@@ -233,7 +233,7 @@ def enrich_field_catch_up(spark: SparkSession, tables_dir: str, field: str = "gr
                           folder: str | None = None) -> DataFrame:
     folder, name = folder or job_folder(spark, "enrich_field_job"), add_stream_name(field)
     logs, profiles = _topic(spark, tables_dir, "main_logs"), _topic(spark, tables_dir, "user_profiles")
-    _run(enrich_stream(spark, logs, profiles, field, f"{folder}/{name}", f"{folder}/_checkpoints/{name}"))
+    wait(enrich_stream(spark, logs, profiles, field, f"{folder}/{name}", f"{folder}/_checkpoints/{name}"))
     return tables.read_batches(spark, f"{folder}/{name}").select(
         "partition_id", "record_offset", "user_key", "msg_value")
 
@@ -241,7 +241,7 @@ def enrich_field_catch_up(spark: SparkSession, tables_dir: str, field: str = "gr
 def breakaway_catch_up(spark: SparkSession, tables_dir: str, seconds: int = 21600,
                        as_of: int | None = 1775001600, folder: str | None = None) -> DataFrame:
     folder, name = folder or job_folder(spark, "breakaway_alert_job"), breakaway_stream_name(seconds)
-    _run(breakaway_stream(spark, _topic(spark, tables_dir, "main_logs"), seconds, f"{folder}/{name}",
+    wait(breakaway_stream(spark, _topic(spark, tables_dir, "main_logs"), seconds, f"{folder}/{name}",
                           f"{folder}/_checkpoints/{name}", as_of))
     return tables.read_batches(spark, f"{folder}/{name}").select(
         "partition_id", "record_offset", "user_key", "last_activity", "alert_value")
@@ -276,14 +276,14 @@ def latest_profile_updates(records: DataFrame) -> DataFrame:
 
 def last_activity_catch_up(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     folder = folder or job_folder(spark, "last_activity_stream")
-    _run(write_updates(last_activity_updates(_topic(spark, tables_dir, "main_logs")), f"{folder}/updates",
+    wait(write_updates(last_activity_updates(_topic(spark, tables_dir, "main_logs")), f"{folder}/updates",
                        f"{folder}/_checkpoints/updates"))
     return read_latest_rows(spark, f"{folder}/updates", "user_key")
 
 
 def latest_profiles_catch_up(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     folder = folder or job_folder(spark, "latest_profiles_stream")
-    _run(write_updates(latest_profile_updates(_topic(spark, tables_dir, "user_profiles")), f"{folder}/updates",
+    wait(write_updates(latest_profile_updates(_topic(spark, tables_dir, "user_profiles")), f"{folder}/updates",
                        f"{folder}/_checkpoints/updates"))
     return read_latest_rows(spark, f"{folder}/updates", "user_key")
 
@@ -294,14 +294,14 @@ def export_stream(spark: SparkSession, records: DataFrame, table: str, rejects:
     def each(batch: DataFrame, batch_id: int) -> None:
         export_records(spark, batch, table, rejects, batch_id)
 
-    return _start(once_per_offset(records), each, checkpoint, available_now)
+    return start_batches(once_per_offset(records), each, checkpoint, available_now)
 
 
 def export_topic_catch_up(spark: SparkSession, tables_dir: str, topic: str = LOG_TOPIC,
                           folder: str | None = None) -> DataFrame:
     folder = folder or job_folder(spark, f"{topic}_export")
     stream = _topic(spark, tables_dir, topic)
-    _run(export_stream(spark, stream, f"{folder}/table", f"{folder}/rejects",
+    wait(export_stream(spark, stream, f"{folder}/table", f"{folder}/rejects",
                        f"{folder}/_checkpoints/export"))
     return tables.read_text_table(spark, f"{folder}/table")
 
@@ -312,7 +312,7 @@ def sink_envelopes_stream(spark: SparkSession, records: DataFrame, existing: Dat
     def each(batch: DataFrame, batch_id: int) -> None:
         sink_envelopes(spark, batch, existing, table, rejects, batch_id)
 
-    return _start(once_per_offset(records), each, checkpoint, available_now)
+    return start_batches(once_per_offset(records), each, checkpoint, available_now)
 
 
 def sink_envelopes_catch_up(spark: SparkSession, tables_dir: str,
@@ -322,7 +322,7 @@ def sink_envelopes_catch_up(spark: SparkSession, tables_dir: str,
     existing = spark.read.parquet(f"{tables_dir.rstrip('/')}/sink_columns.parquet").where(
         F.col("table_name") == target).select("column_name").distinct()
     stream = _topic(spark, tables_dir, "wrapped_records")
-    _run(sink_envelopes_stream(spark, stream, existing, f"{folder}/table", f"{folder}/rejects",
+    wait(sink_envelopes_stream(spark, stream, existing, f"{folder}/table", f"{folder}/rejects",
                                f"{folder}/_checkpoints/sink"))
     return tables.read_text_table(spark, f"{folder}/table")
 
