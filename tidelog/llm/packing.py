@@ -10,43 +10,68 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tidelog.llm import words
+
 WINDOW = 2048
 # Lengths are matched in steps of so many tokens; what a combination has too much is cut off and packed elsewhere.
 STEP = 64
 DEPTH = 3
 # Documents are planned together until they hold so many tokens.
 PLANNED_TOKENS = 4_000_000
-# So many distinct words keep their ids in memory; others are encoded anew.
+# When more distinct words are known, all are forgotten and encoded anew.
 KEPT_WORDS = 1_000_000
+# Texts are encoded together until they hold so many characters.
+ENCODED_CHARACTERS = 4_000_000
 
 PIECES = "id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
 class WordTokenizer:
-    """Encodes texts word by word, for tokenizers that never merge across white space."""
+    """Encodes the distinct words of many texts, for tokenizers that never merge across spaces and line ends."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {"": b""}
+        self._forget()
+
+    def _forget(self) -> None:
+        self.places: dict[str, int] = {}
+        # The ids of all known words, one after another, and where those of each start.
+        self.ids, self.starts = np.zeros(0, "<u4"), np.zeros(1, np.int64)
+
+    def _known(self, distinct: list[str]) -> np.ndarray:
+        """The place of each word among the known ones, after encoding those that are new."""
+        if len(self.places) > KEPT_WORDS:
+            self._forget()
+        new = [word for word in distinct if word not in self.places]
+        if new:
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+            self.places.update(zip(new, range(len(self.places), len(self.places) + len(new))))
+            self.starts = np.append(self.starts, self.starts[-1] + np.cumsum([len(ids) for ids in found]))
+            self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(found), "<u4"))
+        return np.fromiter((self.places[word] for word in distinct), np.int64, len(distinct))
 
     def encode(self, texts: list[str], end: int) -> list[np.ndarray]:
         """The ids of each text, then ``end``."""
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        new = list({word for words in split for word in words if word not in self.known})
-        ids = {word: np.array(e.ids, "<u4").tobytes() for word, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False))}
-        if len(self.known) < KEPT_WORDS:
-            self.known |= ids
-        known, last = self.known, np.array([end], "<u4").tobytes()
-        return [np.frombuffer(b"".join([known[w] if w in known else ids[w] for w in words]) + last, "<u4") for words in split]
+        data, limits = words.text_bytes(pa.array(texts, pa.large_string()))
+        found, rows, _ = words.find_words(data, limits, (data != 32) & (data != 10), lower=False)
+        codes, distinct = words.encoded(found)
+        places = self._known(distinct.cast(pa.large_string()).to_pylist())[codes]
+        sizes, starts = np.diff(self.starts)[places], self.starts[places]
+        heads = np.cumsum(sizes) - sizes
+        ids = self.ids[np.repeat(starts - heads, sizes) + np.arange(sizes.sum())]
+        per_text = np.bincount(rows, weights=sizes, minlength=len(texts)).astype(np.int64)
+        return np.split(np.insert(ids, np.cumsum(per_text), end), np.cumsum(per_text + 1)[:-1])
 
 
 @cache
@@ -158,9 +183,10 @@ def _packer(path: str, end: int):
 
         held = 0
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.iloc[at : at + 500]
-                encoded = tokenizer.encode(part["text"].fillna("").tolist(), end)
+            batch = batch.assign(text=batch["text"].fillna(""))
+            size = batch["text"].str.len().astype("int64").cumsum()
+            for _, part in batch.groupby(size // ENCODED_CHARACTERS):
+                encoded = tokenizer.encode(part["text"].tolist(), end)
                 documents += zip((None if key is None else int(key) for key in part["id"]), encoded)
                 held += sum(map(len, encoded))
                 if held >= PLANNED_TOKENS:

@@ -67,8 +67,8 @@ def latin_letter_runs(data: np.ndarray) -> np.ndarray:
     return inside
 
 
-def find_words(data: np.ndarray, limits: np.ndarray, inside: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The words in order with A-Z in lower case, the row of each, and where it starts in ``data``.
+def find_words(data: np.ndarray, limits: np.ndarray, inside: np.ndarray, lower: bool = True) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The words in order, unless told otherwise with A-Z in lower case, the row of each, and where it starts in ``data``.
 
     ``inside`` tells which bytes belong to words. A word never runs from one text into the next.
     """
@@ -81,7 +81,7 @@ def find_words(data: np.ndarray, limits: np.ndarray, inside: np.ndarray) -> tupl
     last[tails] = inside[tails]
     starts = np.flatnonzero(first)
     offsets = np.append(0, np.cumsum(np.flatnonzero(last) + 1 - starts))
-    kept = _LOWER[data[inside]]
+    kept = _LOWER[data[inside]] if lower else data[inside]
     words = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(kept)])
     rows = np.repeat(np.arange(len(limits) - 1), np.diff(np.searchsorted(starts, limits)))
     return words, rows, starts
