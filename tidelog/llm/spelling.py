@@ -9,7 +9,7 @@ letter.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from tidelog.llm import words
 from tidelog.session import job_folder
 
+# Words are counted in pieces of so much text.
+PIECE_BYTES = 1 << 21
 # Blocks of more words are dealt over several tasks, every pair of parts to one.
 BLOCK_WORDS = 20_000
 # Rows of one product of letter counts.
@@ -28,12 +30,16 @@ TILE = 1024
 COUNTED = 32
 
 
-def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in words.pieces(batches, "text"):
-        data, limits = words.text_bytes(batch.column("text"))
-        found, *_ = words.find_words(data, limits, words.latin_letter_runs(data))
-        codes, distinct = words.encoded(found)
-        yield pa.RecordBatch.from_arrays([distinct.cast(pa.string()), pa.array(np.bincount(codes, minlength=len(distinct)))], ["word", "n"])
+def _counted(min_length: int) -> Callable:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in words.pieces(batches, "text", PIECE_BYTES):
+            data, limits = words.text_bytes(batch.column("text"))
+            found, *_ = words.find_words(data, limits, words.latin_letter_runs(data))
+            # No word has more letters than bytes.
+            codes, distinct = words.encoded(found.filter(pa.array(words.lengths(found) >= min_length)))
+            yield pa.RecordBatch.from_arrays([distinct.cast(pa.string()), pa.array(np.bincount(codes, minlength=len(distinct)))], ["word", "n"])
+
+    return run
 
 
 def word_counts(docs: DataFrame, min_length: int = 7, min_count: int = 2, text_column: str = "text") -> DataFrame:
@@ -41,7 +47,7 @@ def word_counts(docs: DataFrame, min_length: int = 7, min_count: int = 2, text_c
 
     Only words of so many letters that occur so often are returned. Null texts have none.
     """
-    found = docs.select(F.col(text_column).alias("text")).mapInArrow(_counted, "word string, n long")
+    found = docs.select(F.col(text_column).alias("text")).mapInArrow(_counted(min_length), "word string, n long")
     return found.where(F.length("word") >= min_length).groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
 
 

@@ -30,11 +30,11 @@ STEPWISE_BYTES = 64
 _BYTE_STEP = np.array([zlib.crc32(bytes([255 - byte])) ^ 0xFF000000 for byte in range(256)], np.uint32)
 
 
-def pieces(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """The batches cut into runs of rows that hold about ``PIECE_BYTES`` of text, or one longer text."""
+def pieces(batches: Iterator[pa.RecordBatch], column: str, size: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batches cut into runs of rows that hold about ``size`` bytes of text, or one longer text."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-        piece = (np.cumsum(sizes) - sizes) // PIECE_BYTES
+        piece = (np.cumsum(sizes) - sizes) // size
         cuts = [0, *(np.flatnonzero(np.diff(piece)) + 1), batch.num_rows]
         for start, end in zip(cuts, cuts[1:]):
             if end > start:
