@@ -94,12 +94,14 @@ def seconds_of(time: Column) -> Column:
     return F.when(time >= FIRST_MILLISECONDS, F.floor(time / 1000)).otherwise(time)
 
 
-def user_times(records: DataFrame, user_field: str = "user", time_field: str = "timestamp") -> DataFrame:
-    """``user_key, time`` of every record with a named user and a time after 1970, in epoch seconds."""
+def user_times(records: DataFrame, as_of: int, user_field: str = "user", time_field: str = "timestamp") -> DataFrame:
+    """``user_key, time`` of every record with a named user and a time after 1970 and up to ``as_of``, in epoch seconds."""
     read = read_named_fields(records, {user_field: "_tl_user", time_field: "_tl_time"})
     named = (F.col("body_kind") == "object") & F.col("_tl_user.kind").isin("string", "integer", "decimal")
-    times = read.select(F.when(named, F.col("_tl_user.text")).alias("user_key"), seconds_of(field_as_long(F.col("_tl_time"))).alias("time"))
-    return keep_rows(times, F.col("user_key").isNotNull() & (F.col("time") > 0))
+    # The number is a column of its own, so that its expression enters the plan once.
+    numbers = read.select(F.when(named, F.col("_tl_user.text")).alias("user_key"), field_as_long(F.col("_tl_time")).alias("_tl_number"))
+    times = numbers.select("user_key", seconds_of(F.col("_tl_number")).alias("time"))
+    return keep_rows(times, F.col("user_key").isNotNull() & F.col("time").between(1, as_of))
 
 
 def idle_spells(records: DataFrame, seconds: int, as_of: int) -> DataFrame:
@@ -112,7 +114,7 @@ def idle_spells(records: DataFrame, seconds: int, as_of: int) -> DataFrame:
     combined map-side, and a busy user has no more of them than a quiet one.
     """
     slice_number = F.floor(F.col("time") / max(seconds, 1))
-    slices = user_times(records).where(F.col("time") <= as_of).groupBy("user_key", slice_number.alias("slice")).agg(
+    slices = user_times(records, as_of).groupBy("user_key", slice_number.alias("slice")).agg(
         F.min("time").alias("first"), F.max("time").alias("idle_from"))
     returned = F.lead("first").over(Window.partitionBy("user_key").orderBy("slice"))
     spells = slices.select("user_key", "idle_from", returned.alias("returned_at"))
