@@ -23,7 +23,7 @@ from tidelog.llm.mixing import BLOCK, apportion, mix_sources
 from tidelog.llm.near_duplicates import near_duplicates
 from tidelog.llm.packing import pack_documents
 from tidelog.llm.piecewise_hash import fingerprint, likeness
-from tidelog.llm.quality import text_quality
+from tidelog.llm.quality import probabilities, text_quality
 from tidelog.llm.url_filter import filter_urls
 from tidelog.llm.warc import read_warc, write_warc
 
@@ -268,6 +268,47 @@ def test_licenses_are_told_apart():
         assert [x[0] for x in index.matches(f"Made by me. {text}", 0.8)] == [license]
 
 
+def test_quality_model(spark, tmp_path):
+    """Every probability equals that of a plain computation, also for n-grams that no text had."""
+    rng = random.Random(4)
+    learnt = Counter(tuple(rng.choices(range(1, 6), weights=(9, 5, 3, 2, 1), k=4)) for _ in range(600))
+    grams = [*learnt, *((a, b, 7, d) for a in (1, 8) for b in (2, 9) for d in (1, 7))]
+    orders = [{gram: learnt[gram] for gram in grams}]
+    while len(orders) < 4:
+        shorter = Counter({gram[1:]: 0 for gram in orders[0]})
+        shorter.update(gram[1:] for gram, n in orders[0].items() if n)
+        orders.insert(0, shorter)
+
+    def discount(counts, n):
+        seen = [sum(x == k for x in counts.values()) for k in range(1, 5)]
+        if not all(seen):
+            return (0, 0.5, 1, 1.5)[min(n, 3)]
+        share, k = seen[0] / (seen[0] + 2 * seen[1]), min(n, 3)
+        return min(max(k - (k + 1) * share * seen[k] / seen[k - 1], 0.1), k) if n else 0
+
+    def chance(gram):
+        if not gram:
+            return 1 / 0x110000
+        counts = orders[len(gram) - 1]
+        same = [n for other, n in counts.items() if other[:-1] == gram[:-1]]
+        if not sum(same):
+            return chance(gram[1:])
+        return (counts[gram] - discount(counts, counts[gram]) + sum(discount(counts, n) for n in same) * chance(gram[1:])) / sum(same)
+
+    rows = [((a << 42) | (b << 21) | c, d, learnt[a, b, c, d]) for a, b, c, d in grams]
+    found = {(r.context, r.last): r.p for r in probabilities(spark.createDataFrame(rows, "context long, last int, n long"), f"{tmp_path}/model").collect()}
+    assert found == {(context, last): pytest.approx(chance(gram)) for (context, last, _), gram in zip(rows, grams)}
+
+
+def test_quality_of_languages(spark, data_dir):
+    """Of labelled documents that the model has not seen, good ones stay in every language and poor ones go."""
+    docs, labels = (spark.read.parquet(f"{data_dir}/sf0.01/{name}.parquet") for name in ("documents", "labels"))
+    judged = text_quality(docs, labels.where("quality = 1 and doc_id % 2 = 0").select("doc_id"))
+    unseen = judged.join(labels.where("doc_id % 2 = 1"), judged.id == labels.doc_id)
+    share = {(r.language, r.quality): r.share for r in unseen.groupBy("language", "quality").agg(F.avg(F.col("accepted").cast("int")).alias("share")).collect()}
+    assert len(share) == 8 and all(accepted >= 0.95 if good else accepted <= 0.1 for (_, good), accepted in share.items())
+
+
 def test_quality(spark, docs, nothing):
     rng = random.Random(8)
     syllables = ["ka", "lo", "mi", "ren", "tos", "ul"]
@@ -281,6 +322,10 @@ def test_quality(spark, docs, nothing):
     # Documents that the model has not seen: nearly all good ones stay, all junk goes.
     assert sum(found[k] for k in range(60, 120)) >= 54
     assert not any(found[k] for k in range(120, 140))
+    # Equal rows, and rows without an id, come back once each.
+    repeated = table.union(table.where("doc_id < 3")).union(table.where("doc_id < 2").withColumn("doc_id", F.lit(None).cast("long")))
+    counts = {r.id: r["count"] for r in text_quality(repeated, trusted).groupBy("id").count().collect()}
+    assert counts == {k: 2 if k is None or k < 3 else 1 for k in [*range(len(rows)), None]}
     assert text_quality(docs, trusted.limit(0)).where("accepted").count() == docs.count()
     assert text_quality(nothing, trusted).count() == 0
 

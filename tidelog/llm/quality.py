@@ -1,158 +1,204 @@
 """Text quality by perplexity under an interpolated modified Kneser-Ney n-gram model.
 
-The model reads characters folded to 64 symbols, so its tables have a proven
-bound of 64^4 entries whatever the corpus; its counts cover all trusted text.
+The model reads characters as they are. Its n-grams are a table that grows with
+the corpus: texts are stored in pieces of some megabytes, each piece lists its
+distinct n-grams once, and counts and probabilities are joined to those lists.
+No task and no broadcast holds the model.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidelog.llm.hashing import BASE, mix, shingle_hashes, word_runs
+from tidelog.llm.words import pieces
 from tidelog.session import job_folder
 
 ORDER = 4
-BITS = 6
-SYMBOLS = 1 << BITS
-SCORES = "id long, perplexity double"
-
-
-def _symbols() -> np.ndarray:
-    """The symbol of each code point below 65,536; 0 stands before the text."""
-    table = np.zeros(1 << 16, np.uint8)
-    for code in range(1 << 16):
-        letter = chr(code)
-        if "a" <= letter <= "z":
-            table[code] = 1 + code - ord("a")
-        elif letter.isspace():
-            table[code] = 27
-        elif letter.isupper():
-            table[code] = 28
-        elif letter.isdigit():
-            table[code] = 29
-        elif letter in ".,":
-            table[code] = 30 + (letter == ",")
-        elif letter.isalpha():
-            table[code] = 32 + code % 24
-        else:
-            table[code] = 56 + code % 8
-    return table
-
+# Bits of a code point, so that the characters before the last fit a long.
+BITS = 21
+# Characters that any text may use; each has the same chance where nothing is known.
+CHARACTERS = 0x110000
+# One in so many trusted texts sets the limits and is not learnt from.
+HELD_OUT = 4
+# Runs of so many words that a text repeats tell nothing new.
+REPEATED_WORDS = 3
 
-_TABLE = _symbols()
 
+def _stored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per piece: its documents, with all texts compressed together."""
+    for batch in pieces(batches, "text"):
+        texts = [text or b"" for text in batch.column("text").cast(pa.binary()).to_pylist()]
+        columns = [pa.ListArray.from_arrays(pa.array([0, batch.num_rows], pa.int32()), batch.column(name)) for name in ("id", "language", "held_out")]
+        joined = b"".join(texts)
+        columns += [pa.array([[len(text) for text in texts]], pa.list_(pa.int32())), pa.array([len(joined)], pa.int64())]
+        yield pa.RecordBatch.from_arrays([*columns, pa.array([pa.compress(joined, "zstd", asbytes=True)], pa.binary())], ["ids", "languages", "held_out", "sizes", "bytes", "texts"])
 
-def grams(text: str) -> np.ndarray:
-    """One number per character: its symbol and the three before it, six bits each."""
-    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
-    symbols = np.concatenate((np.zeros(ORDER - 1, np.int64), _TABLE[np.minimum(codes, 0xFFFF)].astype(np.int64)))
-    found = symbols[ORDER - 1 :].copy()
-    for back in range(1, ORDER):
-        found |= symbols[ORDER - 1 - back : -back] << (BITS * back)
-    return found
 
-
-def _counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    total = np.zeros(SYMBOLS**ORDER, np.int32)
-    for batch in batches:
-        for text in batch["text"]:
-            if text:
-                found, n = np.unique(grams(text), return_counts=True)
-                total[found] += n.astype(np.int32)
-    found = np.flatnonzero(total)
-    yield pd.DataFrame({"gram": found, "n": total[found].astype(np.int64)})
+def _texts(batch: pa.RecordBatch, row: int) -> list[str]:
+    """The texts of a stored piece."""
+    joined = pa.decompress(batch.column("texts")[row].as_py(), batch.column("bytes")[row].as_py(), "zstd", asbytes=True)
+    ends = np.cumsum(batch.column("sizes")[row].values.to_numpy()).tolist()
+    return [joined[start:end].decode("utf-8", "replace") for start, end in zip([0, *ends], ends)]
 
 
-def _discounts(counts: DataFrame) -> list[float]:
-    """What modified Kneser-Ney smoothing takes off counts of one, two, and three or more."""
-    once = counts.agg(*(F.sum((F.col("n") == k).cast("double")) for k in range(1, 5))).first()
-    n = [None, *(x or 0.0 for x in once)]
-    if not all(n[1:]):
-        return [0.5, 1.0, 1.5]
-    share = n[1] / (n[1] + 2 * n[2])
-    return [min(max(k - (k + 1) * share * n[k + 1] / n[k], 0.1), k) for k in (1, 2, 3)]
+def _grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The number of each character's n-gram, the length of each text, and context and last character of each n-gram.
 
-
-def train(texts: DataFrame, folder: str) -> list[tuple[np.ndarray, ...]]:
-    """The model of a ``text`` column: for each order the kept share of each gram and the share left to shorter ones.
-
-    Counts of each order are joined with the totals of their contexts; those of
-    shorter orders count the different symbols seen before a gram.
+    N-grams are numbered as they appear, so the same texts always give the same numbers.
+    """
+    before = ORDER - 1
+    sizes = np.array([len(text) for text in texts], np.int64)
+    symbols = np.frombuffer("".join("\0" * before + text for text in texts).encode("utf-32-le", "surrogatepass"), np.uint32)
+    starts = np.cumsum(sizes + before) - sizes
+    places = np.arange(sizes.sum()) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
+    context = np.zeros(len(places), np.uint64)
+    for back in range(before, 0, -1):
+        context = (context << np.uint64(BITS)) | symbols[places - back]
+    last = symbols[places]
+    numbers = pa.array(mix(context * np.uint64(BASE) + last)).dictionary_encode().indices.to_numpy()
+    # Numbers rise by one where an n-gram is new.
+    first = np.flatnonzero(np.diff(np.maximum.accumulate(numbers), prepend=-1))
+    return numbers, sizes, context[first].astype(np.int64), last[first].astype(np.int32)
+
+
+def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct n-grams of each piece, with their counts in the texts to learn from."""
+    for batch in batches:
+        for row in range(batch.num_rows):
+            numbers, sizes, context, last = _grams(_texts(batch, row))
+            learnt = np.zeros(len(sizes), bool)
+            learnt[np.array(batch.column("learnt")[row].as_py() or [], np.int64)] = True
+            n = np.bincount(numbers[np.repeat(learnt, sizes)], minlength=len(last))
+            piece = np.full(len(last), batch.column("piece")[row].as_py())
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (piece, np.arange(len(last), dtype=np.int32), context, last, n)], ["piece", "number", "context", "last", "n"])
+
+
+def _discount(counts: DataFrame) -> Column:
+    """What modified Kneser-Ney smoothing takes off a count: one amount each for one, two, and three or more."""
+    seen = counts.agg(*(F.count_if(F.col("n") == k) for k in range(1, 5))).first()
+    amounts = [0.5, 1.0, 1.5]
+    if all(seen):
+        share = seen[0] / (seen[0] + 2 * seen[1])
+        amounts = [min(max(k - (k + 1) * share * seen[k] / seen[k - 1], 0.1), k) for k in (1, 2, 3)]
+    return F.element_at(F.array(*map(F.lit, [0.0, *amounts])), (F.least("n", F.lit(3)) + 1).cast("int"))
+
+
+def probabilities(grams: DataFrame, folder: str) -> DataFrame:
+    """The probability ``p`` of each n-gram's last character after its ``context``, from counts ``n``, which may be 0.
+
+    Each order takes a discount off its counts and shares that out by the next
+    shorter order, whose counts are the different characters seen before an n-gram.
     """
-    spark = texts.sparkSession
-    texts.select("text").mapInPandas(_counted, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/grams-{ORDER}")
-    model = []
+    spark = grams.sparkSession
     for order in range(ORDER, 0, -1):
-        counts = spark.read.parquet(f"{folder}/grams-{order}").withColumn("context", F.shiftright("gram", BITS))
-        if order > 1:
-            shorter = counts.groupBy(F.col("gram").bitwiseAND((1 << BITS * (order - 1)) - 1).alias("gram"))
-            shorter.agg(F.count("*").alias("n")).write.parquet(f"{folder}/grams-{order - 1}")
-        off = F.element_at(F.array(*map(F.lit, _discounts(counts))), F.least("n", F.lit(3)).cast("int"))
-        totals = counts.groupBy("context").agg(F.sum("n").alias("total"), F.sum(off).alias("off"))
-        shares = counts.join(totals, "context").select("gram", ((F.col("n") - off) / F.col("total")).cast("float").alias("share")).toPandas()
-        rest = totals.select("context", (F.col("off") / F.col("total")).cast("float").alias("rest")).toPandas()
-        model.append((shares["gram"].to_numpy(), shares["share"].to_numpy(), rest["context"].to_numpy(), rest["rest"].to_numpy()))
-    return model[::-1]
-
-
-def log_probabilities(model: list[tuple[np.ndarray, ...]]) -> np.ndarray:
-    """The logarithm of the probability of every gram's last symbol after the others."""
-    chances = np.full(1, 1 / SYMBOLS, np.float32)
-    for order, (gram, share, context, rest) in enumerate(model, 1):
-        left = np.ones(SYMBOLS ** (order - 1), np.float32)
-        left[context] = rest
-        if order == 1:
-            chances = np.repeat(left * chances, SYMBOLS)
+        grams.write.parquet(f"{folder}/counts-{order}")
+        shorter = F.col("context").bitwiseAND((1 << BITS * max(order - 2, 0)) - 1)
+        grams = spark.read.parquet(f"{folder}/counts-{order}").groupBy(shorter.alias("context"), "last").agg(F.count_if(F.col("n") > 0).alias("n"))
+    found = None
+    for order in range(1, ORDER + 1):
+        counts = spark.read.parquet(f"{folder}/counts-{order}")
+        # A context has one row per character that follows it, however frequent it is.
+        same = Window.partitionBy("context")
+        off = counts.withColumn("off", _discount(counts)).withColumn("total", F.sum("n").over(same)).withColumn("rest", F.sum("off").over(same))
+        seen = F.col("total") > 0
+        share, rest = F.when(seen, (F.col("n") - F.col("off")) / F.col("total")).otherwise(0.0), F.when(seen, F.col("rest") / F.col("total")).otherwise(1.0)
+        shares = off.select("context", "last", share.alias("share"), rest.alias("rest"))
+        if found is None:
+            found = shares.select("context", "last", (F.col("share") + F.col("rest") / CHARACTERS).alias("p"))
         else:
-            chances = (left.reshape(SYMBOLS, -1, 1) * chances.reshape(1, -1, SYMBOLS)).reshape(-1)
-        chances[gram] += share
-    return np.log(chances, out=chances)
-
-
-_models: dict[str, np.ndarray] = {}
-
-
-def _scorer(name: str, model: Broadcast):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        if name not in _models:
-            _models.clear()
-            _models[name] = log_probabilities(model.value)
-        table = _models[name]
-        for batch in batches:
-            scores = [float(np.exp(-table[grams(text)].mean(dtype=np.float64))) if text else None for text in batch["text"]]
-            yield pd.DataFrame({"id": batch["id"], "perplexity": pd.Series(scores, dtype="float64")})
-
-    return run
-
+            shares = shares.withColumn("shorter", F.col("context").bitwiseAND((1 << BITS * (order - 2)) - 1))
+            found = shares.join(found.withColumnRenamed("context", "shorter"), ["shorter", "last"]).select("context", "last", (F.col("share") + F.col("rest") * F.col("p")).alias("p"))
+    return found
 
-def text_quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.999, id_column: str = "doc_id", text_column: str = "text", language_column: str = "lang") -> DataFrame:
-    """One row per document: ``id, language, perplexity, threshold, accepted``.
 
-    ``trusted`` has the ids of trusted documents in its first column. A
-    document is accepted unless its perplexity exceeds the given quantile of
-    the trusted documents in its language; languages without trusted documents
-    take the quantile over all. Null and empty texts have no perplexity and are
-    accepted, as is everything when no text is trusted. Ids must be distinct; a
-    null language is a language of its own; other columns are ignored.
+def _scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per text the mean information of a character, and the same without what the text repeats."""
+    for batch in batches:
+        for row in range(batch.num_rows):
+            texts = _texts(batch, row)
+            numbers, sizes, _, _ = _grams(texts)
+            logs = batch.column("logs")[row]
+            known = logs.values.to_numpy() if logs.is_valid else np.zeros(0, np.float32)
+            sums = np.bincount(np.repeat(np.arange(len(sizes)), sizes), weights=known[numbers], minlength=len(sizes))
+            information = -sums / np.maximum(sizes, 1)
+            runs = np.array([max(len(word_runs(text)[1]) - REPEATED_WORDS + 1, 1) for text in texts])
+            new = np.array([len(shingle_hashes(text, REPEATED_WORDS)) for text in texts]) / runs
+            trusted = np.zeros(len(sizes), bool)
+            trusted[np.array(batch.column("limiting")[row].as_py() or [], np.int64)] = True
+            columns = [batch.column("ids")[row].values, batch.column("languages")[row].values, pa.array(trusted)]
+            yield pa.RecordBatch.from_arrays([*columns, *(pa.array(x, mask=sizes == 0) for x in (information, information * new))], ["id", "language", "limiting", "information", "new"])
+
+
+def _with_limits(scores: DataFrame, reach: float, folder: str) -> DataFrame:
+    """Adds ``most``, the highest information to accept, and ``least``, the lowest, by the quartiles of each language's held-out trusted texts."""
+    spark = scores.sparkSession
+
+    def quartiles(rows: DataFrame) -> DataFrame:
+        found = rows.agg(F.percentile_approx("information", [0.25, 0.5, 0.75], 10000).alias("q"), F.percentile_approx("new", 0.5, 10000).alias("usual"), F.count("*").alias("n"))
+        return found.withColumn("spread", F.col("q")[2] - F.col("q")[0])
+
+    held_out = scores.where("limiting and information is not null")
+    quartiles(held_out.groupBy("language")).write.parquet(f"{folder}/quartiles")
+    languages = spark.read.parquet(f"{folder}/quartiles")
+    # Few texts may lie close together by chance, so no language has less than the mean spread.
+    mean = languages.agg(F.sum(F.col("n") * F.col("spread")) / F.sum("n")).first()[0]
+    overall = quartiles(held_out.groupBy()).first()
+
+    def limits(middle: Column, spread: Column, usual: Column) -> list[Column]:
+        return [(middle + reach * F.greatest(spread, F.lit(mean))).alias("most"), (usual / 2).alias("least")]
+
+    known = languages.select(F.col("language").alias("of"), *limits(F.col("q")[2], F.col("spread"), F.col("usual")))
+    joined = scores.join(known, F.col("language").eqNullSafe(F.col("of")), "left")
+    if overall.n:
+        most, least = limits(F.lit(overall.q[2]), F.lit(overall.spread), F.lit(overall.usual))
+        joined = joined.withColumns({"most": F.coalesce("most", most), "least": F.coalesce("least", least)})
+    return joined
+
+
+def text_quality(docs: DataFrame, trusted: DataFrame, reach: float = 6.0, id_column: str = "doc_id", text_column: str = "text", language_column: str = "lang") -> DataFrame:
+    """One row per document: ``id, language, perplexity, threshold, new_perplexity, least, accepted``.
+
+    ``trusted`` has the ids of trusted documents in its first column. The model
+    learns from three quarters of them; the others set the limits of their
+    language, from their quartiles of log perplexity. A document is rejected if
+    its own lies more than ``reach`` times the distance between the quartiles
+    above the upper one (``threshold``), or if it repeats itself so much that
+    its new parts tell less than half of what is usual (``least``).
+    Languages without such documents take the limits over all. Null and empty
+    texts have no perplexity and are accepted, as is everything where no
+    trusted text sets limits. Ids may repeat or be null; a null id is never
+    trusted. A null language is a language of its own; other columns are ignored.
     """
     spark = docs.sparkSession
-    folder = job_folder(spark, "quality")
-    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    trusted = trusted.select(F.col(trusted.columns[0]).alias("id")).distinct()
-    # Trusted ids grow with the corpus, so they are never broadcast, whatever their number today.
-    model = spark.sparkContext.broadcast(train(texts.join(trusted.hint("merge"), "id", "left_semi"), folder))
-
-    texts.mapInPandas(_scorer(uuid.uuid4().hex, model), SCORES).write.parquet(f"{folder}/scores")
-    scores = spark.read.parquet(f"{folder}/scores").join(docs.select(F.col(id_column).alias("id"), F.col(language_column).alias("language")), "id")
-    limit = F.percentile_approx("perplexity", quantile, 10000).alias("limit")
-    known = scores.join(trusted, "id", "left_semi")
-    limits, overall = known.groupBy("language").agg(limit), known.agg(limit).first()["limit"]
-    same = F.col("scores.language").eqNullSafe(F.col("limits.language"))
-    result = scores.alias("scores").join(limits.alias("limits"), same, "left").withColumn("threshold", F.coalesce("limit", F.lit(overall).cast("double")))
-    return result.select("id", "scores.language", "perplexity", "threshold", F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True)).alias("accepted"))
+    folder, kind = job_folder(spark, "quality"), docs.schema[id_column].dataType.simpleString()
+    # Copies of a text fall on the same side.
+    held_out = F.coalesce(F.pmod(F.xxhash64(text_column), F.lit(HELD_OUT)) == 0, F.lit(False))
+    texts = docs.select(F.col(id_column).alias("id"), F.col(language_column).cast("string").alias("language"), F.col(text_column).alias("text"), held_out.alias("held_out"))
+    stored = texts.mapInArrow(_stored, f"ids array<{kind}>, languages array<string>, held_out array<boolean>, sizes array<int>, bytes long, texts binary")
+    stored.withColumn("piece", F.monotonically_increasing_id()).write.parquet(f"{folder}/texts")
+    stored = spark.read.parquet(f"{folder}/texts")
+
+    places = stored.select("piece", F.posexplode(F.arrays_zip("ids", "held_out")).alias("place", "row")).select("piece", "place", F.col("row.ids").alias("id"), F.col("row.held_out").alias("held_out"))
+    known = places.join(trusted.select(F.col(trusted.columns[0]).alias("id")).distinct(), "id", "left_semi").groupBy("piece")
+    known.agg(F.collect_list(F.when(~F.col("held_out"), F.col("place"))).alias("learnt"), F.collect_list(F.when(F.col("held_out"), F.col("place"))).alias("limiting")).write.parquet(f"{folder}/trusted")
+    known = spark.read.parquet(f"{folder}/trusted")
+
+    listed = stored.select("piece", "sizes", "bytes", "texts").join(known.select("piece", "learnt"), "piece", "left")
+    listed.mapInArrow(_listed, "piece long, number int, context long, last int, n long").write.parquet(f"{folder}/grams")
+    grams = spark.read.parquet(f"{folder}/grams")
+    chances = probabilities(grams.groupBy("context", "last").agg(F.sum("n").alias("n")), folder)
+    # A piece has one row per distinct n-gram, so a frequent one is no large group.
+    logs = grams.join(chances, ["context", "last"]).select("piece", F.struct("number", F.log("p").cast("float").alias("log")).alias("g"))
+    logs = logs.groupBy("piece").agg(F.array_sort(F.collect_list("g"))["log"].alias("logs"))
+    scored = stored.join(known.select("piece", "limiting"), "piece", "left").join(logs, "piece", "left").select("ids", "languages", "sizes", "bytes", "texts", "limiting", "logs")
+    scored.mapInArrow(_scored, f"id {kind}, language string, limiting boolean, information double, new double").write.parquet(f"{folder}/scores")
+
+    result = _with_limits(spark.read.parquet(f"{folder}/scores"), reach, folder)
+    accepted = F.coalesce((F.col("information") <= F.col("most")) & (F.col("new") >= F.col("least")), F.lit(True))
+    return result.select("id", "language", F.exp("information").alias("perplexity"), F.exp("most").alias("threshold"), F.exp("new").alias("new_perplexity"), F.exp("least").alias("least"), accepted.alias("accepted"))
