@@ -136,9 +136,11 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     work = job_folder(spark, "warc-index")
     header = F.substring_index(F.col("value").cast("string"), BREAK, 1)
     length = F.regexp_extract(header, r"(?im)^content-length:\s*(\d+)", 1).try_cast("long")
-    segments = _segments(spark, folder)
-    segments.select("file", "split", "place", "size", (F.octet_length(header) + 2 * len(BREAK) + len(MAGIC) + length).alias("length")).write.parquet(f"{work}/segments")
-    index = spark.read.parquet(f"{work}/segments")
+    # Archives are read once: another read may split them elsewhere, and number their segments differently.
+    segments = _segments(spark, folder).withColumn("length", F.octet_length(header) + 2 * len(BREAK) + len(MAGIC) + length)
+    segments.write.option("compression", "zstd").parquet(f"{work}/segments")
+    segments = spark.read.parquet(f"{work}/segments")
+    index = segments.drop("value")
 
     splits = index.groupBy("file", "split").agg(F.sum("size").alias("bytes"))
     ahead = F.sum("bytes").over(Window.partitionBy("file").orderBy("split"))
