@@ -10,6 +10,7 @@ ones such as headings from the part of the page that holds most of them.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -54,13 +55,18 @@ CLOSED_BY = {
 PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？।؟،]")
 
 
-@dataclass(eq=False)
 class Element:
-    tag: str
-    parent: Element | None
-    skipped: bool
-    doubtful: bool
-    size: int = 0
+    """An element of a page; what its ancestors say is noted when it opens, so that nothing climbs up from each block."""
+
+    def __init__(self, tag: str, parent: Element | None, doubtful: bool, path: int):
+        self.tag, self.parent, self.doubtful, self.path = tag, parent, doubtful, path
+        self.skipped = tag in SKIPPED or parent is not None and parent.skipped
+        self.linked = tag == "a" or parent is not None and parent.linked
+        self.in_article = tag in ARTICLE or parent is not None and parent.in_article
+        # The innermost element that is no part of a line.
+        self.block: Element = parent.block if tag in INLINE else self
+        # Characters of text inside, and those in blocks that pass.
+        self.size = self.passing = 0
 
 
 @dataclass
@@ -70,26 +76,22 @@ class Block:
     text: str = ""
     linked: int = 0
 
-    def ancestors(self) -> list[Element]:
-        """The elements around the block, the outermost first."""
-        found, at = [], self.element
-        while at is not None:
-            found.append(at)
-            at = at.parent
-        return found[::-1]
-
 
 class _Blocks(HTMLParser):
     """Splits a page into text blocks, tolerating unclosed and stray tags."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open = Element("", None, False, False)
+        self.open = Element("", None, False, 0)
+        # In page order, so parents come before their children.
+        self.elements = [self.open]
+        self.paths: dict[tuple[int, str], int] = {}
+        self.open_tags: Counter[str] = Counter()
         self.blocks: list[Block] = []
         self.block: Block | None = None
 
     def _doubts(self, tag: str, attributes: list[tuple[str, str | None]]) -> bool:
-        if tag in DOUBTFUL or tag == "header" and not self._inside(ARTICLE):
+        if tag in DOUBTFUL or tag == "header" and not self.open.in_article:
             return True
         if tag in ("html", "body") or tag in ARTICLE and not attributes:
             return False
@@ -103,21 +105,18 @@ class _Blocks(HTMLParser):
                         return True
         return False
 
-    def _inside(self, tags: frozenset[str]) -> bool:
-        at = self.open
-        while at is not None and at.tag not in tags:
-            at = at.parent
-        return at is not None
-
     def _close(self, tags: frozenset[str], within: frozenset[str]) -> None:
         """Close the innermost open element of ``tags``, unless one of ``within`` lies around it."""
-        at = self.open
-        while at.parent is not None and at.tag not in tags:
+        if not any(self.open_tags[tag] for tag in tags):
+            return
+        at, closed = self.open, [self.open.tag]
+        while at.tag not in tags:
             if at.tag in within:
                 return
             at = at.parent
-        if at.parent is not None:
-            self.open = at.parent
+            closed.append(at.tag)
+        self.open_tags.subtract(closed)
+        self.open = at.parent
 
     def handle_starttag(self, tag, attributes):
         if tag == "br":
@@ -131,7 +130,10 @@ class _Blocks(HTMLParser):
                 self._close(ended, frozenset("article aside body div dl form main nav ol section table ul".split()) - ended)
         if tag == "hr":
             return
-        self.open = Element(tag, self.open, self.open.skipped or tag in SKIPPED, self._doubts(tag, attributes))
+        path = self.paths.setdefault((self.open.path, tag), len(self.paths) + 1)
+        self.open = Element(tag, self.open, self._doubts(tag, attributes), path)
+        self.elements.append(self.open)
+        self.open_tags[tag] += 1
 
     def handle_startendtag(self, tag, attributes):
         self.handle_starttag(tag, attributes)
@@ -147,17 +149,14 @@ class _Blocks(HTMLParser):
         if self.open.skipped:
             return
         if self.block is None:
-            element = self.open
-            while element.tag in INLINE:
-                element = element.parent
-            self.block = Block(element)
+            self.block = Block(self.open.block)
             self.blocks.append(self.block)
         self.block.parts.append(data)
-        if self._inside(frozenset("a")):
+        if self.open.linked:
             self.block.linked += len("".join(data.split()))
 
 
-def content_scores(paths: list[str], texts: list[str], weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def content_scores(paths: list[int], texts: list[str], weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Per block, text length and punctuation of its whole tag path per block, weighed and fused: as it is, and smoothed along the page.
 
     Values above those of most text count alike, so that one very long block does not dwarf an article. Doubtful blocks are smoothed among themselves, so that they neither gain from the article nor part it.
@@ -178,12 +177,10 @@ def content_scores(paths: list[str], texts: list[str], weights: np.ndarray) -> t
     return np.sqrt(own) * weights / weights.max(), np.sqrt(fused) * weights / weights.max()
 
 
-def _trusted_elements(around: list[list[Element]]) -> set[Element]:
+def _trusted_elements(elements: list[Element]) -> set[Element]:
     """Elements that are no doubt part of the article: around most of the page's text, or around its main element."""
-    elements = {x for path in around for x in path}
-    everything = max(x.size for x in elements)
-    trusted = {x for x in elements if 2 * x.size > everything}
-    named = [x for x in elements if x.tag in ARTICLE and (x.tag == "main" or not x.doubtful)]
+    trusted = {x for x in elements if 2 * x.size > elements[0].size}
+    named = [x for x in elements if x.size and x.tag in ARTICLE and (x.tag == "main" or not x.doubtful)]
     at = max(named, key=lambda x: (x.tag == "main", x.size), default=None)
     while at is not None:
         trusted.add(at)
@@ -191,6 +188,15 @@ def _trusted_elements(around: list[list[Element]]) -> set[Element]:
     return trusted
 
 
+def _region(elements: list[Element]) -> Element:
+    """The innermost element around most of the passing text, or the article element that it belongs to."""
+    # More than half of the text lies in one element of each level at most, so these form a chain.
+    shared = [x for x in elements if x.passing >= REGION_SHARE * elements[0].passing]
+    while len(shared) > 1 and shared[-1].tag in CLOSED_BY:
+        shared.pop()
+    return next((x for x in shared if x.tag in ARTICLE), shared[-1])
+
+
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks in page order, joined by line ends.
 
@@ -211,29 +217,30 @@ def main_text(html: str | None) -> str:
             blocks.append(block)
     if not blocks:
         return ""
-    around = [block.ancestors() for block in blocks]
-    for block, path in zip(blocks, around):
-        for element in path:
-            element.size += len(block.text)
-    trusted = _trusted_elements(around)
-    doubtful = np.array([any(x.doubtful and x not in trusted for x in path) for path in around])
+    elements = parser.elements
+    for block in blocks:
+        block.element.size += len(block.text)
+    for element in elements[:0:-1]:
+        element.parent.size += element.size
+    trusted, doubted = _trusted_elements(elements), set()
+    for element in elements:
+        if element.parent in doubted or element.doubtful and element not in trusted:
+            doubted.add(element)
+    doubtful = np.array([block.element in doubted for block in blocks])
     linked = np.array([min(1.0, block.linked / len(block.text.replace(" ", ""))) for block in blocks])
     weights = np.where(doubtful, DOUBT, 1 - (1 - DOUBT) * linked)
-    own, smoothed = content_scores(["/".join(x.tag for x in path) for path in around], [block.text for block in blocks], weights)
+    own, smoothed = content_scores([block.element.path for block in blocks], [block.text for block in blocks], weights)
     limit = smoothed.std()
-    passing = [(len(block.text), path) for block, path, score in zip(blocks, around, own) if score >= limit]
-    # The innermost element around most of the passing text, or the article element that it belongs to.
-    held: dict[Element, int] = {}
-    for size, path in passing:
-        for element in path:
-            held[element] = held.get(element, 0) + size
-    least = REGION_SHARE * sum(size for size, _ in passing)
-    shared = max(([x for x in path if held[x] >= least] for _, path in passing), key=len)
-    while len(shared) > 1 and shared[-1].tag in CLOSED_BY:
-        shared.pop()
-    region = next((x for x in shared if x.tag in ARTICLE), shared[-1])
-    eased = [region in path and score >= limit / REGION_EASE for path, score in zip(around, smoothed)]
-    return "\n".join(block.text for block, score, near in zip(blocks, own, eased) if near or score >= limit)
+    for block, score in zip(blocks, own):
+        if score >= limit:
+            block.element.passing += len(block.text)
+    for element in elements[:0:-1]:
+        element.parent.passing += element.passing
+    near = {_region(elements)}
+    for element in elements:
+        if element.parent in near:
+            near.add(element)
+    return "\n".join(block.text for block, score, eased in zip(blocks, own, smoothed) if score >= limit or block.element in near and eased >= limit / REGION_EASE)
 
 
 def extract_text(pages: DataFrame, html_column: str = "html") -> DataFrame:
