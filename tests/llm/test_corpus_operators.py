@@ -223,7 +223,10 @@ def test_archives_come_back_whole(spark, tmp_path):
     try:
         # Archives are cut in the middle of records.
         spark.conf.set("spark.sql.files.maxPartitionBytes", "40000")
-        found = {int(r.record_id.rsplit(":")[-1]): r for r in read_warc(spark, f"{tmp_path}/w").collect()}
+        records = read_warc(spark, f"{tmp_path}/w")
+        # Whatever is read later would be cut elsewhere.
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "17000")
+        found = {int(r.record_id.rsplit(":")[-1]): r for r in records.collect()}
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert sorted(found) == list(range(len(payloads)))
@@ -258,6 +261,13 @@ def test_licenses_are_told_apart():
         "Licensed under the GNU Affero General Public License v3": "AGPL-3.0",
         "Released under the Mozilla Public License 2.0": "MPL-2.0",
         "Released under the ISC License": "ISC",
+        "SPDX-License-Identifier: MIT": "MIT",
+        "SPDX-License-Identifier: GPL-2.0": "GPL-2.0",
+        "SPDX-License-Identifier: MIT OR Apache-2.0": "Apache-2.0 OR MIT",
+        "licensed under MIT or Apache-2.0": "Apache-2.0 OR MIT",
+        "Licensed under the Eclipse Public License 2.0": "EPL-2.0",
+        "Released under the Boost Software License": "BSL-1.0",
+        "This is free and unencumbered software released into the public domain": "Unlicense",
     }
     for text, license in named.items():
         assert index.matches(f"Some words that is all. {text}. More words", 0.8) == [(license, 1.0, 24, 24 + len(text), text)]
@@ -268,6 +278,15 @@ def test_licenses_are_told_apart():
         assert [x[0] for x in index.matches(f"Made by me. {text}", 0.8)] == [license]
 
 
+def test_many_statements_and_deep_pages():
+    """Time grows with the length of a text or page, however many statements or open tags it has."""
+    notices = ["SPDX-License-Identifier: MIT", "Released under the ISC License"] * 2000
+    found = TemplateIndex(known_templates()).matches(" ; é, one two three four five six. ".join(notices), 0.8)
+    assert [(x[0], x[4]) for x in found] == [(("MIT", "ISC")[k % 2], text) for k, text in enumerate(notices)]
+    assert main_text("<div>" * 100_000 + "Some words, and more.") == "Some words, and more."
+    assert main_text("<div><b>" * 20_000 + "</p>Words. " * 20_000) == "\n".join(["Words."] * 20_000)
+
+
 def test_quality_model(spark, tmp_path):
     """Every probability equals that of a plain computation, also for n-grams that no text had."""
     rng = random.Random(4)

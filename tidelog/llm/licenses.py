@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from bisect import bisect_left, insort
 from collections.abc import Iterator, Mapping, Sequence
 from functools import cache
 from importlib.resources import files
@@ -26,12 +26,18 @@ NAMES = {
     "BSD-2-Clause": ("BSD 2-Clause", "2-Clause BSD", "Simplified BSD License", "FreeBSD License"),
     "BSD-3-Clause": ("BSD 3-Clause", "3-Clause BSD", "New BSD License", "Modified BSD License", "Revised BSD License"),
     "BSD-4-Clause": ("BSD 4-Clause", "4-Clause BSD", "Original BSD License"),
+    "BSL-1.0": ("Boost Software License", "Boost Software License, Version 1.0", "Boost Software License 1.0"),
     "CC0-1.0": ("CC0", "CC0 1.0", "Creative Commons Zero", "Creative Commons CC0", "Creative Commons CC0 1.0 Universal"),
+    "EPL-1.0": ("Eclipse Public License, Version 1.0", "Eclipse Public License v1.0", "Eclipse Public License 1.0", "EPL 1.0"),
+    "EPL-2.0": ("Eclipse Public License, Version 2.0", "Eclipse Public License v2.0", "Eclipse Public License v. 2.0", "Eclipse Public License 2.0", "EPL 2.0"),
     "ISC": ("ISC License", "ISC"),
     "MIT": ("MIT License", "MIT"),
     "MPL-1.1": ("Mozilla Public License, Version 1.1", "Mozilla Public License 1.1", "MPL 1.1"),
     "MPL-2.0": ("Mozilla Public License, Version 2.0", "Mozilla Public License, v. 2.0", "Mozilla Public License 2.0", "MPL 2.0"),
+    "Unlicense": ("Unlicense", "Unlicense License"),
 }
+# A choice between two licenses, as projects often offer it.
+CHOICE = ("Apache-2.0", "MIT")
 # Family, short name, name and versions.
 GNU = (
     ("GPL", "GNU General Public License", ("", "1", "2", "3")),
@@ -55,6 +61,16 @@ NOTICES = {
         'software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. '
         "See the License for the specific language governing permissions and limitations under the License.",
     ),
+    "BSL-1.0": ("Distributed under the {Boost Software License, Version 1.0}. (See accompanying file LICENSE_1_0.txt or copy at https://www.boost.org/LICENSE_1_0.txt)",),
+    "EPL-2.0": (
+        "This program and the accompanying materials are made available under the terms of the {Eclipse Public License 2.0} "
+        "which is available at https://www.eclipse.org/legal/epl-2.0/",
+    ),
+    "Unlicense": (
+        "This is {free and unencumbered software released into the public domain}. Anyone is free to copy, modify, publish, use, compile, sell, or distribute "
+        "this software, either in source code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means.",
+        "This is {free and unencumbered software released into the public domain}.",
+    ),
     "MPL-2.0": (
         "This Source Code Form is subject to the terms of the {Mozilla Public License, v. 2.0}. If a copy of the MPL was not distributed with this file, "
         "You can obtain one at https://mozilla.org/MPL/2.0/.",
@@ -63,6 +79,8 @@ NOTICES = {
 GRAM = 2
 WINNOW = 2
 BAND = 4
+# Statements found are looked up by the stretches of so many words that they touch.
+STRETCH = 64
 MATCHES = "id long, license string, coverage double, start_char long, end_char long, matched string"
 
 
@@ -98,6 +116,14 @@ def _creative_commons() -> Iterator[tuple[str, str]]:
                 yield from ((license, f"{OPENINGS[-1]} {{{name}}} {ending} License") for name in names if "Attribution" in name)
 
 
+def _choices() -> Iterator[tuple[str, str]]:
+    """Names of both licenses of a choice, in either order."""
+    for first, second in (CHOICE, CHOICE[::-1]):
+        for opening in ("Licensed under", "Licensed under the", "Licensed under either of"):
+            yield from ((" OR ".join(CHOICE), f"{opening} {{{a}}} or {{{b}}}") for a, b in product(NAMES[first], NAMES[second]))
+        yield " OR ".join(CHOICE), f"{{SPDX-License-Identifier: {first} OR {second}}}"
+
+
 @cache
 def known_templates() -> dict[str, tuple[str, ...]]:
     """The wordings of each license: whole texts, notices for source files and statements of its name.
@@ -111,6 +137,11 @@ def known_templates() -> dict[str, tuple[str, ...]]:
     notices = ((license, text) for license, texts in NOTICES.items() for text in texts)
     for license, text in (*named, *notices, *_gnu(), *_creative_commons()):
         found.setdefault(license, []).append(text)
+    for license, texts in found.items():
+        if license != "All rights reserved":
+            texts.append(f"{{SPDX-License-Identifier: {license}}}")
+    for license, text in _choices():
+        found.setdefault(license, []).append(text)
     return {license: tuple(texts) for license, texts in found.items()}
 
 
@@ -217,7 +248,8 @@ class TemplateIndex:
                     key = number, (int(at[k]) - place) // self._band(number)
                     candidates[key] = candidates.get(key, 0) + 1
         found = []
-        covered: list[tuple[int, int, int, int]] = []
+        # Statements found so far: first and end word, weight and template, under each stretch of the text that they touch.
+        covered: dict[int, list[tuple[int, int, int, int]]] = {}
         # Long templates first: what lies within their statements cannot outweigh them.
         for (number, step), agreeing in sorted(candidates.items(), key=lambda x: (-len(self.templates[x[0][0]][1]), -x[1], x[0])):
             name, template, needed, prints = self.templates[number]
@@ -227,30 +259,42 @@ class TemplateIndex:
                 continue
             begin = max(0, step * band)
             end = begin + len(template) + 2 * band
-            if any(a <= begin and end <= b and len(template) <= weight for a, b, weight, _ in covered):
+            if any(a <= begin and end <= b and len(template) <= weight for a, b, weight, _ in covered.get(begin // STRETCH, ())):
                 continue
             # Most of a long template cannot fit in without the middle, so the same statement would be found again.
-            if band > BAND and any(a <= (begin + end) // 2 < b and number == other for a, b, _, other in covered):
+            middle = (begin + end) // 2
+            if band > BAND and any(a <= middle < b and number == other for a, b, _, other in covered.get(middle // STRETCH, ())):
+                continue
+            if not all(_within(parts[part], begin, end - len(part)) for part in needed):
                 continue
             count, first, last = align(template, words[begin:end])
-            inside = all(any(begin + first <= x and x + len(part) <= begin + last + 1 for x in parts[part]) for part in needed)
-            if inside and count >= coverage * len(template):
+            first, last = begin + first, begin + last
+            if count >= coverage * len(template) and all(_within(parts[part], first, last + 1 - len(part)) for part in needed):
                 # Words between those of the template count against it.
                 weight = 2 * count - (last - first + 1)
-                covered.append((begin + first, begin + last + 1, weight, number))
-                found.append((weight, count / len(template), name, int(starts[begin + first]), int(ends[begin + last])))
-        kept: list[tuple[str, float, int, int, str]] = []
+                for stretch in range(first // STRETCH, last // STRETCH + 1):
+                    covered.setdefault(stretch, []).append((first, last + 1, weight, number))
+                found.append((weight, count / len(template), name, int(starts[first]), int(ends[last])))
+        # Characters before each byte.
+        before = np.append(0, np.cumsum((np.frombuffer(data, np.uint8) & 0xC0) != 0x80))
+        kept: list[tuple[int, int, str, float]] = []
         for _, share, name, start, end in sorted(found, key=lambda x: (-x[0], -x[1], x[3], x[2])):
-            start, size = len(data[:start].decode("utf-8", "surrogatepass")), len(data[start:end].decode("utf-8", "surrogatepass"))
-            if all(start + size <= a or b <= start for _, _, a, b, _ in kept):
-                kept.append((name, share, start, start + size, text[start : start + size]))
-        return sorted(kept, key=lambda x: x[2])
+            place = bisect_left(kept, (start,))
+            if (not place or kept[place - 1][1] <= start) and (place == len(kept) or end <= kept[place][0]):
+                insort(kept, (start, end, name, share))
+        return [(name, share, int(before[start]), int(before[end]), text[before[start] : before[end]]) for start, end, name, share in kept]
 
     def _band(self, number: int) -> int:
         """How far words may shift within a statement."""
         return max(BAND, len(self.templates[number][1]) // 8)
 
 
+def _within(places: list[int], first: int, last: int) -> bool:
+    """Whether one of the rising ``places`` lies from ``first`` to ``last``."""
+    at = bisect_left(places, first)
+    return at < len(places) and places[at] <= last
+
+
 def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
     """Whether each value is in the sorted array ``known``."""
     if not len(known):
