@@ -24,6 +24,11 @@ ORDER = 4
 BITS = 21
 # Characters that any text may use; each has the same chance where nothing is known.
 CHARACTERS = 0x110000
+# Texts are stored in pieces of about so many bytes, and so many characters are hashed at once.
+PIECE_BYTES = 1 << 24
+AT_ONCE = 1 << 20
+# Logarithms travel as whole numbers of this part, below the number of their n-gram.
+PRECISION = 1 << 24
 # One in so many trusted texts sets the limits and is not learnt from.
 HELD_OUT = 4
 # Runs of so many words that a text repeats tell nothing new.
@@ -32,7 +37,7 @@ REPEATED_WORDS = 3
 
 def _stored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per piece: its documents, with all texts compressed together."""
-    for batch in pieces(batches, "text"):
+    for batch in pieces(batches, "text", PIECE_BYTES):
         texts = [text or b"" for text in batch.column("text").cast(pa.binary()).to_pylist()]
         columns = [pa.ListArray.from_arrays(pa.array([0, batch.num_rows], pa.int32()), batch.column(name)) for name in ("id", "language", "held_out")]
         joined = b"".join(texts)
@@ -47,24 +52,42 @@ def _texts(batch: pa.RecordBatch, row: int) -> list[str]:
     return [joined[start:end].decode("utf-8", "replace") for start, end in zip([0, *ends], ends)]
 
 
+def _context(characters: list[np.ndarray]) -> np.ndarray:
+    """The characters before the last of each n-gram, as one number."""
+    context = np.zeros(len(characters[0]), np.uint64)
+    for one in characters:
+        context = (context << np.uint64(BITS)) | one
+    return context
+
+
 def _grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The number of each character's n-gram, the length of each text, and context and last character of each n-gram.
 
-    N-grams are numbered as they appear, so the same texts always give the same numbers.
+    N-grams are numbered by context and last character, so the same texts always give the same numbers.
     """
     before = ORDER - 1
     sizes = np.array([len(text) for text in texts], np.int64)
+    ends = np.cumsum(sizes)
     symbols = np.frombuffer("".join("\0" * before + text for text in texts).encode("utf-32-le", "surrogatepass"), np.uint32)
-    starts = np.cumsum(sizes + before) - sizes
-    places = np.arange(sizes.sum()) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
-    context = np.zeros(len(places), np.uint64)
-    for back in range(before, 0, -1):
-        context = (context << np.uint64(BITS)) | symbols[places - back]
-    last = symbols[places]
-    numbers = pa.array(mix(context * np.uint64(BASE) + last)).dictionary_encode().indices.to_numpy()
+    real = np.ones(len(symbols), bool)
+    for k in range(before):
+        real[ends - sizes + before * np.arange(len(sizes)) + k] = False
+    keys, done = np.empty(int(ends[-1]), np.uint64), 0
+    for start in range(0, len(symbols) - before, AT_ONCE):
+        part = symbols[start : start + AT_ONCE + before]
+        some = mix(_context([part[k : len(part) - before + k] for k in range(before)]) * np.uint64(BASE) + part[before:])[real[start + before : start + len(part)]]
+        keys[done : done + len(some)] = some
+        done += len(some)
+    numbers = pa.array(keys).dictionary_encode().indices.to_numpy()
+    del keys
     # Numbers rise by one where an n-gram is new.
-    first = np.flatnonzero(np.diff(np.maximum.accumulate(numbers), prepend=-1))
-    return numbers, sizes, context[first].astype(np.int64), last[first].astype(np.int32)
+    first = np.flatnonzero(np.diff(np.maximum.accumulate(numbers), prepend=np.int32(-1)))
+    first += before * np.searchsorted(ends, first, side="right")
+    context, last = _context([symbols[first + k] for k in range(before)]).astype(np.int64), symbols[first + before].astype(np.int32)
+    order = np.lexsort((last, context))
+    rank = np.empty(len(order), np.int32)
+    rank[order] = np.arange(len(order), dtype=np.int32)
+    return rank[numbers], sizes, context[order], last[order]
 
 
 def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,9 +147,9 @@ def _scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             texts = _texts(batch, row)
             numbers, sizes, _, _ = _grams(texts)
             logs = batch.column("logs")[row]
-            known = logs.values.to_numpy() if logs.is_valid else np.zeros(0, np.float32)
-            sums = np.bincount(np.repeat(np.arange(len(sizes)), sizes), weights=known[numbers], minlength=len(sizes))
-            information = -sums / np.maximum(sizes, 1)
+            known = np.sort(logs.values.to_numpy()) & 0xFFFFFFFF if logs.is_valid else np.zeros(0, np.int64)
+            sums = np.bincount(np.repeat(np.arange(len(sizes)), sizes), weights=(known / PRECISION).astype(np.float32)[numbers], minlength=len(sizes))
+            information = sums / np.maximum(sizes, 1)
             runs = np.array([max(len(word_runs(text)[1]) - REPEATED_WORDS + 1, 1) for text in texts])
             new = np.array([len(shingle_hashes(text, REPEATED_WORDS)) for text in texts]) / runs
             trusted = np.zeros(len(sizes), bool)
@@ -190,12 +213,12 @@ def text_quality(docs: DataFrame, trusted: DataFrame, reach: float = 6.0, id_col
     known = spark.read.parquet(f"{folder}/trusted")
 
     listed = stored.select("piece", "sizes", "bytes", "texts").join(known.select("piece", "learnt"), "piece", "left")
-    listed.mapInArrow(_listed, "piece long, number int, context long, last int, n long").write.parquet(f"{folder}/grams")
+    listed.mapInArrow(_listed, "piece long, number int, context long, last int, n long").write.option("compression", "zstd").parquet(f"{folder}/grams")
     grams = spark.read.parquet(f"{folder}/grams")
     chances = probabilities(grams.groupBy("context", "last").agg(F.sum("n").alias("n")), folder)
     # A piece has one row per distinct n-gram, so a frequent one is no large group.
-    logs = grams.join(chances, ["context", "last"]).select("piece", F.struct("number", F.log("p").cast("float").alias("log")).alias("g"))
-    logs = logs.groupBy("piece").agg(F.array_sort(F.collect_list("g"))["log"].alias("logs"))
+    logs = grams.join(chances, ["context", "last"]).select("piece", (F.shiftleft(F.col("number").cast("long"), 32) + (F.log("p") * -PRECISION).cast("long")).alias("log"))
+    logs = logs.groupBy("piece").agg(F.collect_list("log").alias("logs"))
     scored = stored.join(known.select("piece", "limiting"), "piece", "left").join(logs, "piece", "left").select("ids", "languages", "sizes", "bytes", "texts", "limiting", "logs")
     scored.mapInArrow(_scored, f"id {kind}, language string, limiting boolean, information double, new double").write.parquet(f"{folder}/scores")
 
