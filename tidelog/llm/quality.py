@@ -25,7 +25,7 @@ BITS = 21
 # Characters that any text may use; each has the same chance where nothing is known.
 CHARACTERS = 0x110000
 # Texts are stored in pieces of about so many bytes, and so many characters are hashed at once.
-PIECE_BYTES = 1 << 24
+PIECE_BYTES = 1 << 23
 AT_ONCE = 1 << 20
 # Logarithms travel as whole numbers of this part, below the number of their n-gram.
 PRECISION = 1 << 24
@@ -42,7 +42,7 @@ def _stored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns = [pa.ListArray.from_arrays(pa.array([0, batch.num_rows], pa.int32()), batch.column(name)) for name in ("id", "language", "held_out")]
         joined = b"".join(texts)
         columns += [pa.array([[len(text) for text in texts]], pa.list_(pa.int32())), pa.array([len(joined)], pa.int64())]
-        yield pa.RecordBatch.from_arrays([*columns, pa.array([pa.compress(joined, "zstd", asbytes=True)], pa.binary())], ["ids", "languages", "held_out", "sizes", "bytes", "texts"])
+        yield pa.RecordBatch.from_arrays([*columns, pa.array([pa.Codec("zstd", compression_level=3).compress(joined, asbytes=True)], pa.binary())], ["ids", "languages", "held_out", "sizes", "bytes", "texts"])
 
 
 def _texts(batch: pa.RecordBatch, row: int) -> list[str]:
@@ -148,8 +148,9 @@ def _scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             numbers, sizes, _, _ = _grams(texts)
             logs = batch.column("logs")[row]
             known = np.sort(logs.values.to_numpy()) & 0xFFFFFFFF if logs.is_valid else np.zeros(0, np.int64)
-            sums = np.bincount(np.repeat(np.arange(len(sizes)), sizes), weights=(known / PRECISION).astype(np.float32)[numbers], minlength=len(sizes))
-            information = sums / np.maximum(sizes, 1)
+            ends = np.cumsum(sizes)
+            sums = np.array([known[numbers[start:end]].sum() for start, end in zip(ends - sizes, ends)])
+            information = sums / PRECISION / np.maximum(sizes, 1)
             runs = np.array([max(len(word_runs(text)[1]) - REPEATED_WORDS + 1, 1) for text in texts])
             new = np.array([len(shingle_hashes(text, REPEATED_WORDS)) for text in texts]) / runs
             trusted = np.zeros(len(sizes), bool)
