@@ -169,13 +169,3 @@ def test_start_positions(spark):
            for r in start_positions(commits, {"main_logs": records}).collect()}
     assert got == {"g1": {"main_logs": {"0": 7, "1": 10, "2": -2}},
                    "g2": {"main_logs": {"0": -2, "1": -2, "2": 3}}}
-
-
-def test_resume_points_without_broadcast(spark, data_dir, monkeypatch):
-    """Above the size bound the positions are joined by shuffle, with the same result."""
-    from tidelog.operators import offsets
-    folder = f"{data_dir}/odd"
-    broadcast = sorted(log_plans.resume_points(spark, folder).collect())
-    monkeypatch.setattr(offsets, "BROADCAST_POSITIONS_MAX_ROWS", 0)
-    shuffled = log_plans.resume_points(spark, folder)
-    assert sorted(shuffled.collect()) == broadcast

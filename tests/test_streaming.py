@@ -16,7 +16,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tidelog.operators import activity, fields, profiles
+from tidelog.operators import activity, envelopes, fields, profiles
 from tidelog.plans.exports import split_for_export
 from tidelog.sinks import tables
 from tidelog.sources.topics import distinct_records, read_topic, topic_stream
@@ -88,6 +88,10 @@ def _two_runs(spark, staged, topics, start):
     return work
 
 
+def _pairs_unsorted(df, *cols):
+    return [tuple(r[c] for c in cols) for r in df.collect()]
+
+
 def _pairs(df, *cols):
     return sorted(tuple(r[c] for c in cols) for r in df.collect())
 
@@ -104,6 +108,16 @@ def test_drop_field_stream(spark, staged):
     assert _pairs(got, *cols) == _pairs(batch, *cols)
 
 
+def test_envelope_stream(spark, staged):
+    def start(s, work):
+        return jobs.write_topic(jobs.envelope_stream(s["user_profiles"]), f"{work}/out", f"{work}/ck")
+    work = _two_runs(spark, staged, ["user_profiles"], start)
+    batch = envelopes.schema_envelope(distinct_records(read_topic(spark, f"{staged['source']}/user_profiles.parquet")))
+    cols = ("partition_id", "record_offset", "msg_key", "msg_value")
+    text = lambda rows: [tuple(map(str, r)) for r in rows]
+    assert sorted(text(_pairs_unsorted(tables.read_batches(spark, f"{work}/out"), *cols))) == sorted(text(_pairs_unsorted(batch, *cols)))
+
+
 def test_breakaway_stream(spark, staged):
     def start(s, work):
         return jobs.breakaway_stream(spark, s["main_logs"], 21600, f"{work}/out", f"{work}/ck", 1775001600)

@@ -8,16 +8,14 @@ end of a partition is one past its largest offset in the landed topic.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidelog.operators.offset_bitmaps import block_of, count_from, offset_bitmaps, place_of
+
 COMMIT_COLUMNS = ["group_id", "topic_name", "partition_id", "committed_offset", "commit_ts",
                   "leader_epoch", "commit_metadata"]
 
-# Commit tables are sized by groups x partitions, not by data; above this
-# many rows the pending-record count is a shuffle join instead of a broadcast.
-BROADCAST_POSITIONS_MAX_ROWS = 100_000
-
 
 def current_positions(commits: DataFrame) -> DataFrame:
     """``group_id, topic_name, partition_id, position, last_commit_ts, commits``."""
@@ -62,29 +60,27 @@ def resume_from_commits(commits: DataFrame, records: DataFrame, topic: str) -> D
 
     ``resume_offset`` is the committed position, or the log end when the
     position is beyond it (``reset_to_end``).  ``pending`` counts distinct
-    records at or after ``resume_offset``.  The positions come from the
-    commit table, which is sized by groups and partitions rather than by the
-    data; after a row-count check they are broadcast to the records and
-    counted map-side, so a large partition never becomes a single task.
+    records at or after ``resume_offset``: those of all later blocks of offsets
+    from running totals, and those of the position's own block from its bitmap.
+    So no record is compared with a group, however many groups there are.
     """
-    offsets = records.select("partition_id", "record_offset").distinct()
-    positions = current_positions(commits.where(F.col("topic_name") == topic))
-    small = positions.select("group_id", "partition_id", "position")
-    if small.count() <= BROADCAST_POSITIONS_MAX_ROWS:
-        small = F.broadcast(small)
-    at_or_after = offsets.join(small, on="partition_id").where(
-        F.col("record_offset") >= F.col("position")
-    ).groupBy("group_id", "partition_id").agg(F.count(F.lit(1)).alias("_tl_pending"))
-    joined = positions.join(log_ends(offsets, topic), on=["topic_name", "partition_id"],
-                            how="left").join(at_or_after, on=["group_id", "partition_id"],
-                                             how="left")
-    log_end = F.coalesce(F.col("log_end"), F.lit(0).cast("bigint"))
+    at = F.greatest("position", F.lit(0).cast("bigint"))
+    positions = current_positions(commits.where(F.col("topic_name") == topic)).select("group_id", "partition_id", "position", block_of(at).alias("block"))
+    blocks = offset_bitmaps(records.select("partition_id", "record_offset"))
+    sizes = blocks.select("partition_id", "block", F.bitmap_count("bits").alias("n"), "last")
+    # A position may lie in a block without records.
+    sought = positions.select("partition_id", "block", F.lit(0).cast("bigint").alias("n"), F.lit(None).cast("bigint").alias("last"))
+    totals = sizes.unionByName(sought).groupBy("partition_id", "block").agg(F.sum("n").alias("n"), F.max("last").alias("last"))
+    partition = Window.partitionBy("partition_id")
+    later = F.sum("n").over(partition.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1))
+    totals = totals.select("partition_id", "block", later.alias("later"), (F.max("last").over(partition) + 1).alias("end"))
+    joined = positions.join(totals, ["partition_id", "block"]).join(blocks.drop("last"), ["partition_id", "block"], "left")
+    log_end = F.coalesce("end", F.lit(0).cast("bigint"))
     reset = F.col("position") > log_end
     return joined.select(
         "group_id", "partition_id",
-        F.least(F.col("position"), log_end).alias("resume_offset"),
+        F.least("position", log_end).alias("resume_offset"),
         log_end.alias("log_end"),
         reset.alias("reset_to_end"),
-        F.when(reset, F.lit(0).cast("bigint"))
-        .otherwise(F.coalesce(F.col("_tl_pending"), F.lit(0).cast("bigint"))).alias("pending"),
+        (F.coalesce("later", F.lit(0).cast("bigint")) + count_from(F.col("bits"), place_of(at))).alias("pending"),
     )

@@ -16,7 +16,8 @@ from tidelog.operators.scan import next_by_key, time_slice
 from tidelog.session import job_folder
 from tidelog.sinks import tables
 from tidelog.sources.topics import table_path, topic_stream
-from tidelog.streaming.jobs import once_per_offset, start_batches, wait
+from tidelog.streaming.jobs import start_batches, wait
+from tidelog.streaming.seen import once_per_record
 
 # Users are dealt over so many folders.
 FOLDERS = 128
@@ -63,7 +64,10 @@ def add_versions(spark: SparkSession, records: DataFrame, path: str, batch_id: i
 
 def profile_history_stream(spark: SparkSession, profiles: DataFrame, path: str, checkpoint: str, available_now: bool = True):
     """Keep the history at ``path`` up to date with a stream of profile records."""
-    return start_batches(once_per_offset(profiles), lambda batch, batch_id: add_versions(spark, batch, path, batch_id), checkpoint, available_now)
+    def each(batch: DataFrame, batch_id: int) -> None:
+        add_versions(spark, batch, path, batch_id)
+
+    return start_batches(profiles, once_per_record(spark, each, f"{path}-seen"), checkpoint, available_now)
 
 
 def profile_history_catch_up(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:

@@ -5,16 +5,14 @@ with the same operators as the batch jobs and writes a derived stream.  The
 query's checkpoint records what was read and written, so a restarted job
 resumes after the last committed micro-batch without loss or repeats:
 
-* derived streams of single records go to a Parquet file sink, which commits
-  each micro-batch exactly once;
 * jobs with state run the batch operator on each micro-batch, so a busy user is
   split over tasks as in the batch job; last activity carries one row per user
   to the next micro-batch, as-of enrichment every profile version;
-* those jobs, continuously updated tables and table exports are written by
+* all streams, updated tables and table exports are written by
   ``foreachBatch`` as recorded batches, which a retry never duplicates.
 
 Landed copies of a record are dropped by ``(partition_id, record_offset)``, no
-matter how far apart they arrive.
+matter how far apart they arrive (``tidelog.streaming.seen``).
 
 The ``*_catch_up`` functions run a job over everything available now
 (``trigger(availableNow=True)``) and return what it wrote, as a batch
@@ -31,14 +29,15 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidelog.operators import fields, filters
+from tidelog.operators import envelopes, fields, filters
 from tidelog.operators.activity import activity_changelog, activity_values, inactivity_alerts
 from tidelog.operators.keys import with_key
 from tidelog.operators.profiles import enrich_asof, enrich_snapshot
 from tidelog.plans.exports import export_records, sink_envelopes
 from tidelog.session import job_folder
 from tidelog.sinks import tables
-from tidelog.sources.topics import LOG_TOPIC, RECORD_COLUMNS, body_kind, table_path, topic_stream
+from tidelog.sources.topics import LOG_TOPIC, PROFILE_TOPIC, RECORD_COLUMNS, table_path, topic_stream
+from tidelog.streaming.seen import once_per_record
 
 
 
@@ -64,25 +63,21 @@ def breakaway_stream_name(seconds: int) -> str:
 
 # --- stream transformations ---------------------------------------------------------
 
-def once_per_offset(stream: DataFrame, *also: str) -> DataFrame:
-    """Drop landed copies of a record, however late they arrive.
-
-    The state is one key per record read; with the RocksDB state store it is
-    kept on disk and in the checkpoint.
-    """
-    return stream.dropDuplicates([*also, "partition_id", "record_offset"])
-
-
 def drop_field_stream(records: DataFrame, field: str) -> DataFrame:
-    out = fields.drop_field(once_per_offset(records), field, compact_others=False)
+    out = fields.drop_field(records, field, compact_others=False)
     return out.select("partition_id", "record_offset", "broker_ts", "msg_key", "msg_value")
 
 
 def filter_field_stream(records: DataFrame, field: str, op: str, literal: str) -> DataFrame:
-    out = filters.filter_field(once_per_offset(records), field, op, literal)
+    out = filters.filter_field(records, field, op, literal)
     return out.select("partition_id", "record_offset", "broker_ts", "msg_key", "msg_value")
 
 
+def envelope_stream(records: DataFrame) -> DataFrame:
+    """Each body in its schema envelope; bodies that are no objects stay as they are."""
+    return envelopes.schema_envelope(records).select("partition_id", "record_offset", "broker_ts", "msg_key", "msg_value")
+
+
 def start_batches(stream: DataFrame, each, checkpoint: str, available_now: bool, mode: str = "append"):
     """Run ``each(batch, batch_id)`` on every micro-batch."""
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(each)
@@ -109,7 +104,6 @@ def breakaway_stream(spark: SparkSession, records: DataFrame, seconds: int, path
     users = f"{path.rstrip('/')}-users"
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
         changelog, last = activity_changelog(batch), last_activity_updates(batch)
         earlier = _carried(spark, users, batch_id)
         if earlier is not None:
@@ -122,9 +116,8 @@ def breakaway_stream(spark: SparkSession, records: DataFrame, seconds: int, path
         alerts = inactivity_alerts(changelog, seconds, clock)
         tables.write_batch(spark, last, users, batch_id)
         tables.write_batch(spark, alerts, path, batch_id)
-        batch.unpersist()
 
-    return start_batches(once_per_offset(records), each, checkpoint, available_now)
+    return start_batches(records, once_per_record(spark, each, f"{path}-seen"), checkpoint, available_now)
 
 
 def enrich_stream(spark: SparkSession, logs: DataFrame, profiles: DataFrame, field: str, path: str,
@@ -141,15 +134,13 @@ def enrich_stream(spark: SparkSession, logs: DataFrame, profiles: DataFrame, fie
         profiles.select(*RECORD_COLUMNS, F.lit("profile").alias("topic")))
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
         new = batch.where("topic = 'profile' and msg_value is not null").select(*RECORD_COLUMNS)
         tables.write_batch(spark, new, versions, batch_id)
         known = tables.read_batches(spark, versions).where(F.col(tables.BATCH_COLUMN) <= batch_id)
         out = enrich_asof(batch.where("topic = 'log'").select(*RECORD_COLUMNS), known.select(*RECORD_COLUMNS), field)
         tables.write_batch(spark, out, path, batch_id)
-        batch.unpersist()
 
-    return start_batches(once_per_offset(both, "topic"), each, checkpoint, available_now)
+    return start_batches(both, once_per_record(spark, each, f"{path}-seen", ("topic",)), checkpoint, available_now)
 
 
 def snapshot_enrich_stream(logs: DataFrame, current_profiles: DataFrame, field: str) -> DataFrame:
@@ -158,17 +149,19 @@ def snapshot_enrich_stream(logs: DataFrame, current_profiles: DataFrame, field:
     A stream-static left join: the profile side is reduced to one row per
     user once per micro-batch, and no per-user state is kept.
     """
-    return enrich_snapshot(once_per_offset(logs), current_profiles, field)
+    return enrich_snapshot(logs, current_profiles, field)
 
 
 # --- sinks -------------------------------------------------------------------------
 
 def write_topic(stream: DataFrame, path: str, checkpoint: str, available_now: bool = True):
-    """Append a derived stream to a Parquet topic folder, exactly once per micro-batch."""
-    writer = stream.writeStream.format("parquet").option("path", path).option(
-        "checkpointLocation", checkpoint).outputMode("append")
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    """Append a derived stream to ``path`` as recorded batches, each record once."""
+    spark = stream.sparkSession
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        tables.write_batch(spark, batch, path, batch_id)
+
+    return start_batches(stream, once_per_record(spark, each, f"{path}-seen"), checkpoint, available_now)
 
 
 def write_kafka(stream: DataFrame, servers: str, topic: str, checkpoint: str, key: str,
@@ -212,7 +205,7 @@ def wait(query) -> None:
 def _derived(spark: SparkSession, stream: DataFrame, folder: str, name: str) -> DataFrame:
     """Bring the derived stream ``name`` up to date and return all of it."""
     wait(write_topic(stream, f"{folder}/{name}", f"{folder}/_checkpoints/{name}"))
-    return spark.read.parquet(f"{folder}/{name}").select(
+    return tables.read_batches(spark, f"{folder}/{name}").select(
         "partition_id", "record_offset", "msg_key", "msg_value")
 
 
@@ -294,7 +287,7 @@ def export_stream(spark: SparkSession, records: DataFrame, table: str, rejects:
     def each(batch: DataFrame, batch_id: int) -> None:
         export_records(spark, batch, table, rejects, batch_id)
 
-    return start_batches(once_per_offset(records), each, checkpoint, available_now)
+    return start_batches(records, once_per_record(spark, each, f"{table}-seen"), checkpoint, available_now)
 
 
 def export_topic_catch_up(spark: SparkSession, tables_dir: str, topic: str = LOG_TOPIC,
@@ -312,7 +305,7 @@ def sink_envelopes_stream(spark: SparkSession, records: DataFrame, existing: Dat
     def each(batch: DataFrame, batch_id: int) -> None:
         sink_envelopes(spark, batch, existing, table, rejects, batch_id)
 
-    return start_batches(once_per_offset(records), each, checkpoint, available_now)
+    return start_batches(records, once_per_record(spark, each, f"{table}-seen"), checkpoint, available_now)
 
 
 def sink_envelopes_catch_up(spark: SparkSession, tables_dir: str,
@@ -327,7 +320,12 @@ def sink_envelopes_catch_up(spark: SparkSession, tables_dir: str,
     return tables.read_text_table(spark, f"{folder}/table")
 
 
-def landing_stream(records: DataFrame) -> DataFrame:
-    """The landed topic once per offset, unchanged, with the kind of each body."""
-    return once_per_offset(records.select(*RECORD_COLUMNS)).withColumn(
-        "body_kind", body_kind(F.col("msg_value")))
+# Tables in which topics are landed under another name.
+LANDED_AS = {PROFILE_TOPIC: "user_profiles"}
+
+
+def envelope_topic_catch_up(spark: SparkSession, tables_dir: str, topic: str = PROFILE_TOPIC,
+                            folder: str | None = None) -> DataFrame:
+    """Bring ``<topic>_processed``, the topic in schema envelopes, up to date and return all of it."""
+    stream = envelope_stream(_topic(spark, tables_dir, LANDED_AS.get(topic, topic)))
+    return _derived(spark, stream, folder or job_folder(spark, "envelope_topic"), f"{topic}_processed")
