@@ -81,6 +81,33 @@ def enriched_body(log_kind: Column, log_fields: Column, msg_value: Column,
     return F.when(usable, render_object(with_field(log_fields, new))).otherwise(msg_value)
 
 
+def current_values(profiles: DataFrame, field: str, user_field: str = "user") -> DataFrame:
+    """``user_key, profile``: the field in each user's current profile (see ``profile_value``)."""
+    latest = latest_by_key(profiles, user_field)
+    return read_named_fields(latest, {field: "_tl_profile_field"}).select(
+        "user_key",
+        profile_value(F.col("body_kind"), F.col("_tl_profile_field"),
+                      F.col("broker_ts")).alias("profile"),
+    )
+
+
+def snapshot_matches(logs: DataFrame, profiles: DataFrame, field: str, user_field: str = "user") -> DataFrame:
+    """How far current profiles cover the logs: ``user_key, logs, matched, null_filled``.
+
+    ``matched`` counts the logs whose user has a profile, ``null_filled`` those
+    that ``enrich_snapshot`` gives a JSON null because no profile has the field.
+    Logs are counted before the join, so a busy user is one row there.
+    """
+    keyed = with_key(logs.where(F.col("msg_value").isNotNull()), user_field)
+    once = keyed.select("partition_id", "record_offset", "user_key", (F.col("body_kind") == "object").alias("is_object")).distinct()
+    counts = once.groupBy("user_key").agg(F.count("*").alias("logs"), F.count_if("is_object").alias("objects"))
+    joined = counts.join(current_values(profiles, field, user_field), "user_key", "left")
+    known, none = F.col("profile").isNotNull(), F.lit(0).cast("bigint")
+    lacking = ~known | (F.col("profile.is_object") & F.col("profile.field").isNull())
+    return joined.select("user_key", "logs", F.when(known, F.col("logs")).otherwise(none).alias("matched"),
+                         F.when(lacking, F.col("objects")).otherwise(none).alias("null_filled"))
+
+
 def enrich_snapshot(logs: DataFrame, profiles: DataFrame, field: str,
                     user_field: str = "user") -> DataFrame:
     """Set ``field`` on every log from its user's current profile.
@@ -91,12 +118,7 @@ def enrich_snapshot(logs: DataFrame, profiles: DataFrame, field: str,
     execution the profile side is broadcast when its measured size is small,
     and a hot user's partition is split when it stays a sort-merge join.
     """
-    latest = latest_by_key(profiles, user_field)
-    current = read_named_fields(latest, {field: "_tl_profile_field"}).select(
-        "user_key",
-        profile_value(F.col("body_kind"), F.col("_tl_profile_field"),
-                      F.col("broker_ts")).alias("profile"),
-    )
+    current = current_values(profiles, field, user_field)
     rows = with_key(logs.where(F.col("msg_value").isNotNull()), user_field).drop("body_kind")
     joined = parse_body(rows.join(current, on="user_key", how="left"))
     return joined.select(

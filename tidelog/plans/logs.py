@@ -182,6 +182,11 @@ def logs_with_current_profile(spark: SparkSession, tables_dir: str, field: str =
     return out.distinct()
 
 
+def snapshot_matches(spark: SparkSession, tables_dir: str, field: str = "plan") -> DataFrame:
+    """Per user, how many logs found a current profile and how many got a JSON null."""
+    return profiles.snapshot_matches(logs(spark, tables_dir), profile_records(spark, tables_dir), field)
+
+
 def logs_with_profile_as_of(spark: SparkSession, tables_dir: str, field: str = "grade") -> DataFrame:
     out = profiles.enrich_asof(logs(spark, tables_dir), profile_records(spark, tables_dir), field)
     return out.select("partition_id", "record_offset", "user_key", "profile_ts", "msg_value")
