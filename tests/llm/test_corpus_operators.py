@@ -6,6 +6,7 @@ All texts, pages and addresses here are made up for the tests.
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 from collections import Counter
@@ -213,6 +214,28 @@ def test_urls(spark):
     assert filter_urls(pages.limit(0), ["net/"], []).count() == 0
 
 
+def test_url_models_learn_from_all_decided_urls(spark):
+    """The score of an undecided URL against a plain computation over thousands of URLs, all made up for the test."""
+    urls = [f"http://{'a.net' if k % 2 else 'b.org/fr'}/{k * k:x}" for k in range(12000)]
+    pages = spark.createDataFrame([(k, url) for k, url in enumerate([*urls, "http://c.com/fa1"])], "page_id long, url string")
+    models = {"a.net": {}, "b.org": {}}
+    for row in pages.where("page_id < 12000 and pmod(xxhash64(url, 1), 5) > 0").collect():
+        url = row.url + "\n"
+        for at, letter in enumerate(url):
+            for start in range(max(0, at - 5), at + 1):
+                models[url[7:12]].setdefault(url[start:at], Counter())[letter] += 1
+
+    def chance(model, context, letter):
+        shorter = chance(model, context[1:], letter) if context else 1 / 256
+        seen = model.get(context, Counter())
+        return (seen[letter] + len(seen) * shorter) / (seen.total() + len(seen)) if seen else shorter
+
+    url = "http://c.com/fa1\n"
+    accepted, rejected = (sum(math.log(chance(models[host], url[max(0, at - 5) : at], letter)) for at, letter in enumerate(url)) for host in ("b.org", "a.net"))
+    found = filter_urls(pages, ["net/"], ["org/fr/"]).where("id = 12000").first()
+    assert found.score == pytest.approx((accepted - rejected) / len(url), abs=1e-9)
+
+
 def test_archives_come_back_whole(spark, tmp_path):
     trap = "before WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:99>\r\nContent-Length: 3\r\n\r\nabc\r\n\r\nWARC/1.1\r\nafter" + "x" * 2000
     long = "long " * 50_000
