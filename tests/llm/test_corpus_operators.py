@@ -9,13 +9,16 @@ import hashlib
 import math
 import os
 import random
+import tracemalloc
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tidelog.llm import quality
 from tidelog.llm.exact_duplicates import exact_duplicates
 from tidelog.llm.html_text import extract_text, main_text
 from tidelog.llm.jobs import tokenizer_path
@@ -27,6 +30,7 @@ from tidelog.llm.piecewise_hash import fingerprint, likeness
 from tidelog.llm.quality import probabilities, text_quality
 from tidelog.llm.url_filter import filter_urls
 from tidelog.llm.warc import read_warc, write_warc
+from tidelog.session import shared_folder
 
 DOCUMENTS = "doc_id long, text string, source string, lang string, id string, n long, label string"
 
@@ -342,6 +346,35 @@ def test_quality_model(spark, tmp_path):
     assert found == {(context, last): pytest.approx(chance(gram)) for (context, last, _), gram in zip(rows, grams)}
 
 
+def test_quality_numbers_ngrams_in_parts(monkeypatch):
+    """N-grams are numbered alike however many characters are read at once, and a piece of texts takes little memory."""
+    texts = ["abcabcabd", "", "x", "漢字🙂abc", "abcabc" * 5]
+    grams = [[tuple(map(ord, ("\0\0\0" + text)[k : k + 4])) for k in range(len(text))] for text in texts]
+    distinct = sorted({gram for text in grams for gram in text})
+    for size in (1, 7, 1 << 18):
+        monkeypatch.setattr(quality, "AT_ONCE", size)
+        numbers, sizes, context, last = quality._grams(texts)
+        assert numbers.tolist() == [distinct.index(gram) for text in grams for gram in text]
+        assert sizes.tolist() == [len(text) for text in texts]
+        assert list(zip(context.tolist(), last.tolist())) == [((a << 42) | (b << 21) | c, d) for a, b, c, d in distinct]
+    texts = [" ".join(_words(seed, 1000)) for seed in range(20)] * 60
+    tracemalloc.start()
+    quality._grams(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 16 * sum(map(len, texts))
+
+
+def test_quality_keeps_no_texts(spark, docs):
+    """What only the model needed is gone when the scores are there."""
+    folder = Path(shared_folder(spark).removeprefix("file:")) / "tidelog"
+    before = set(folder.glob("quality*/*"))
+    databases = spark.catalog.listDatabases()
+    text_quality(docs, docs.select("doc_id"))
+    assert {path.name for path in set(folder.glob("quality*/*")) - before} == {"scores", "quartiles"}
+    assert spark.catalog.listDatabases() == databases
+
+
 def test_quality_of_languages(spark, data_dir):
     """Of labelled documents that the model has not seen, good ones stay in every language and poor ones go."""
     docs, labels = (spark.read.parquet(f"{data_dir}/sf0.01/{name}.parquet") for name in ("documents", "labels"))
