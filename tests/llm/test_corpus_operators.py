@@ -12,13 +12,15 @@ import random
 import tracemalloc
 from collections import Counter
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tidelog.llm import quality
+from tidelog.llm import packing, quality
 from tidelog.llm.exact_duplicates import exact_duplicates
 from tidelog.llm.html_text import extract_text, main_text
 from tidelog.llm.jobs import tokenizer_path
@@ -405,5 +407,17 @@ def test_quality(spark, docs, nothing):
     assert text_quality(nothing, trusted).count() == 0
 
 
+def test_packing_encodes_few_texts_at_once(monkeypatch):
+    """A worker's memory does not grow with the rows of a batch, and every id is still packed."""
+    seen, encode = [], packing.WordTokenizer.encode
+    monkeypatch.setattr(packing.WordTokenizer, "encode", lambda self, texts, end: seen.append(len(texts)) or encode(self, texts, end))
+    monkeypatch.setattr(packing, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    batch = pd.DataFrame({"id": [str(k) for k in range(1000)], "text": [" ".join(_words(k, k % 7)) for k in range(1000)]})
+    pieces = pd.concat(packing._packer(tokenizer_path(), 1)(iter([batch])))
+    assert sum(seen) == 1000 and max(seen) <= packing.ENCODED_TEXTS
+    assert pieces.groupby("id")["length"].sum().to_dict() == pieces.groupby("id")["doc_tokens"].first().to_dict()
+    assert set(pieces["id"]) == set(range(1000))
+
+
 def test_tokenizer_is_named_by_the_environment():
     assert tokenizer_path().startswith(os.environ["TOKENIZER_DIR"])
