@@ -9,6 +9,7 @@ import hashlib
 import math
 import os
 import random
+import sys
 import tracemalloc
 from collections import Counter
 from pathlib import Path
@@ -419,5 +420,33 @@ def test_packing_encodes_few_texts_at_once(monkeypatch):
     assert set(pieces["id"]) == set(range(1000))
 
 
+def test_known_words_are_encoded_without_a_python_call_each():
+    """Most words of a corpus are known already, so their cost decides how long packing takes."""
+    texts, calls = [" ".join(_words(k, 500)) for k in range(20)], []
+    tokenizer = packing.WordTokenizer(tokenizer_path())
+    first = tokenizer.encode(texts, 1)
+    sys.setprofile(lambda frame, event, arg: calls.append(event))
+    try:
+        again = tokenizer.encode(texts, 1)
+    finally:
+        sys.setprofile(None)
+    assert len(tokenizer.places) > 5000 and len(calls) < 1000
+    plain = Tokenizer.from_file(tokenizer_path())
+    for text, *found in zip(texts, first, again):
+        assert found[0].tolist() == found[1].tolist() == [*plain.encode(text, add_special_tokens=False).ids, 1]
+
+
+@pytest.mark.parametrize("mark", [packing.MARK, "w", "ab-cd"])
+def test_words_encoded_together_have_the_ids_of_whole_texts(monkeypatch, mark):
+    """Also where a word holds the mark that parts words, or where the mark is more than one id."""
+    monkeypatch.setattr(packing, "MARK", mark)
+    # Made up for the test: control characters, odd white space, combining marks, special tokens.
+    odd = ["\x01", "a \x01 b\x01c", "w w. W", "ab-cd ab", "\t x\ty \u2028", "e\u0301 \u0301e ΣΑΣ", "it's 's 12.5 <|endoftext|>x", "\r\n \x00", ""]
+    texts = [*odd, " ".join(_words(4, 1000)), *odd]
+    plain = Tokenizer.from_file(tokenizer_path())
+    found = packing.WordTokenizer(tokenizer_path()).encode(texts, 1)
+    assert [ids.tolist() for ids in found] == [[*plain.encode(text, add_special_tokens=False).ids, 1] for text in texts]
+
+
 def test_tokenizer_is_named_by_the_environment():
     assert tokenizer_path().startswith(os.environ["TOKENIZER_DIR"])
